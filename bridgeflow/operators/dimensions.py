@@ -11,15 +11,27 @@ from bridgeflow.functions.text import norm_key
 MAX_BROADCAST_ROWS = 200_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, cache_key: tuple | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows.  A larger table is returned
     unmarked, so the planner falls back to a shuffle join (and adaptive
     execution may still broadcast it if its runtime size turns out small).
+    ``cache_key`` (for example the source path) lets repeated reads of the
+    same stored table in one application reuse the answer.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = None
+    if cache_key is not None:
+        key = (df.sparkSession.sparkContext.applicationId, max_rows) + tuple(cache_key)
+    small = _SIZE_CHECKS.get(key) if key else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key:
+            _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def chain_aliases(chains: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 Spark SQL has no as-of join.  ``asof_join`` expresses one with a union and a
 running ``last(..., ignorenulls)`` window, partitioned by the join key *and a
 time bucket* so that no window partition grows with the whole history of a
-busy token: a hot token spreads over as many tasks as it has buckets.  A row
-whose bucket holds no earlier right-side row takes the latest right-side row
-of an earlier bucket from a small carry-forward table (one row per key and
-bucket), so the result equals an unbucketed as-of join exactly.
+busy token: a hot token spreads over as many tasks as it has buckets.  Rows
+whose bucket holds no earlier price get the latest price of an earlier bucket
+through carry rows built from the price side, so the result equals an
+unbucketed as-of join exactly.
 """
 
 from __future__ import annotations
@@ -50,50 +50,49 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: str, right_
 
     Output: all left columns, plus ``right_time`` and ``values`` of the match
     (renamed with ``prefix``).  ``right`` must be unique on (by, right_time).
+
+    Plan: left rows, right rows and *carry* rows are unioned and windowed per
+    (by, time bucket).  A carry row holds the latest right row of the nearest
+    earlier bucket that has right rows; carry rows are made from the right
+    side alone (one per key and bucket between two right buckets), so the
+    left side is read and shuffled exactly once.  Left rows after a key's
+    last right bucket take that key's latest right row from a one-row-per-key
+    table.
     """
     match_fields = [right_time, *values]
-    match_type = F.struct(*[F.col(c) for c in match_fields])
+    match = F.struct(*[F.col(c) for c in match_fields])
     lcols = left.columns
+    taken = set(lcols)
+    for c in ["_k", "_b", "_t", "_side", "_m", "_hit", "_tk", "_tb", "_tm"]:
+        if c in taken:
+            raise ValueError(f"left side may not carry a column named {c}")
 
     lrows = left.select(
-        F.col(by).alias("_k"), _bucket(left_time, bucket_seconds).alias("_b"),
-        F.col(left_time).alias("_t"), F.lit(1).alias("_side"),
-        F.struct(*[F.col(c) for c in lcols]).alias("_row"),
-        F.lit(None).cast(right.select(match_type.alias("m")).schema["m"].dataType).alias("_m"),
-    )
+        "*", F.col(by).alias("_k"), _bucket(left_time, bucket_seconds).alias("_b"),
+        F.col(left_time).alias("_t"), F.lit(1).alias("_side"))
     rrows = right.select(
         F.col(by).alias("_k"), _bucket(right_time, bucket_seconds).alias("_b"),
-        F.col(right_time).alias("_t"), F.lit(0).alias("_side"),
-        F.lit(None).cast(left.select(F.struct(*[F.col(c) for c in lcols]).alias("r")).schema["r"].dataType).alias("_row"),
-        match_type.alias("_m"),
-    )
-    # within a bucket: right rows sort before left rows at the same instant (<=)
-    w_in = (Window.partitionBy("_k", "_b").orderBy("_t", "_side")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_bucket = (lrows.unionByName(rrows)
-                 .withColumn("_hit", F.last("_m", ignorenulls=True).over(w_in))
-                 .where(F.col("_side") == 1)
-                 .select("_k", "_b", "_row", "_hit"))
-
-    # latest right row per (key, bucket), carried forward to later buckets
-    last_in_bucket = right.groupBy(F.col(by).alias("_k"), _bucket(right_time, bucket_seconds).alias("_b")).agg(
-        F.max_by(match_type, F.col(right_time)).alias("_m"))
-    needed = left.select(F.col(by).alias("_k"), _bucket(left_time, bucket_seconds).alias("_b")).distinct()
-    w_carry = (Window.partitionBy("_k").orderBy("_b", "_side")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (needed.withColumn("_side", F.lit(0)).withColumn("_m", F.lit(None).cast(last_in_bucket.schema["_m"].dataType))
-             .unionByName(last_in_bucket.withColumn("_side", F.lit(1)))
-             .withColumn("_prev", F.last("_m", ignorenulls=True).over(w_carry))
-             .where(F.col("_side") == 0)
-             .select("_k", "_b", "_prev"))
-
-    joined = in_bucket.join(carry, ["_k", "_b"], "left")
-    match = F.coalesce(F.col("_hit"), F.col("_prev"))
-    out = joined.select(
-        *[F.col("_row")[c].alias(c) for c in lcols],
-        *[match[f].alias(prefix + f) for f in match_fields],
-    )
-    return out
+        F.col(right_time).alias("_t"), F.lit(0).alias("_side"), match.alias("_m"))
+    # latest right row per (key, bucket); small: keys x buckets with right rows
+    per_bucket = right.groupBy(F.col(by).alias("_k"), _bucket(right_time, bucket_seconds).alias("_b")).agg(
+        F.max_by(match, F.col(right_time)).alias("_m"))
+    nxt = F.lead("_b").over(Window.partitionBy("_k").orderBy("_b"))
+    carry = (per_bucket.select("_k", "_b", "_m", nxt.alias("_next"))
+             .where(F.col("_next").isNotNull())
+             .select("_k", F.explode(F.sequence(F.col("_b") + 1, F.col("_next"))).alias("_b"),
+                     F.lit(-1).alias("_side"), "_m"))
+    # carry rows (null time) sort first; right rows before left rows at one instant (<=)
+    w = (Window.partitionBy("_k", "_b").orderBy(F.col("_t").asc_nulls_first(), "_side")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    hits = (lrows.unionByName(rrows, allowMissingColumns=True).unionByName(carry, allowMissingColumns=True)
+            .withColumn("_hit", F.last("_m", ignorenulls=True).over(w))
+            .where(F.col("_side") == 1))
+    tail = per_bucket.groupBy(F.col("_k").alias("_tk")).agg(
+        F.max("_b").alias("_tb"), F.max_by("_m", "_b").alias("_tm"))
+    joined = hits.join(tail, F.col("_k") == F.col("_tk"), "left")
+    best = F.coalesce(F.col("_hit"), F.when(F.col("_b") > F.col("_tb"), F.col("_tm"))).alias("_best")
+    return joined.select(*lcols, best).select(
+        *lcols, *[F.col("_best")[f].alias(prefix + f) for f in match_fields])
 
 
 def value_transfers(valid: DataFrame, prices: DataFrame,

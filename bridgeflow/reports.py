@@ -19,8 +19,15 @@ from bridgeflow.tables import TransferData
 QUANTILE_QS = [0.25, 0.5, 0.9, 0.99]
 
 
+_DATA: dict[tuple, TransferData] = {}
+
+
 def _data(spark: SparkSession, data_dir: str) -> TransferData:
-    return TransferData(spark, data_dir)
+    """Shared lazy inputs per application and folder (plans only, no cached data)."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _DATA:
+        _DATA[key] = TransferData(spark, data_dir)
+    return _DATA[key]
 
 
 # curation -------------------------------------------------------------------

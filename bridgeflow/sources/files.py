@@ -42,18 +42,30 @@ def check_schema(stored: T.StructType, declared: T.StructType, what: str) -> Non
         raise SchemaMismatch(f"{what}: columns of another type {wrong}")
 
 
+_CHECKED: dict[tuple, frozenset] = {}
+
+
+def _stored_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType:
+    return spark.read.format(fmt).load(path).schema
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with ``schema`` after checking the files carry every column.
 
-    The stored schema comes from file metadata (a footer read, no data scan).
+    The stored schema comes from file metadata (a footer read, no data scan);
+    the check is remembered per application and path.
     Reading with the declared schema keeps column types stable across files
     and lets the scan prune unused columns and push filters down.
     """
-    stored = spark.read.format(fmt).load(path).schema
-    check_schema(stored, schema, path)
-    stamps = {f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)}
-    stored_ntz = {f.name for f in stored.fields
-                  if f.name in stamps and isinstance(f.dataType, T.TimestampNTZType)}
+    key = (spark.sparkContext.applicationId, path, fmt, schema.json())
+    stored_ntz = _CHECKED.get(key)
+    if stored_ntz is None:
+        stored = _stored_schema(spark, path, fmt)
+        check_schema(stored, schema, path)
+        stamps = {f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)}
+        stored_ntz = frozenset(f.name for f in stored.fields
+                               if f.name in stamps and isinstance(f.dataType, T.TimestampNTZType))
+        _CHECKED[key] = stored_ntz
     if not stored_ntz:
         return spark.read.format(fmt).schema(schema).load(path)
     # zone-less timestamps are UTC wall clock: read as stored, then fix the type

@@ -26,11 +26,13 @@ class TransferData:
     # raw tables -----------------------------------------------------------
     @cached_property
     def chains(self) -> DataFrame:
-        return checked_broadcast(read_raw(self.spark, self.data_dir, "chains"))
+        return checked_broadcast(read_raw(self.spark, self.data_dir, "chains"),
+                                 cache_key=(self.data_dir, "chains"))
 
     @cached_property
     def tokens(self) -> DataFrame:
-        return checked_broadcast(read_raw(self.spark, self.data_dir, "tokens"))
+        return checked_broadcast(read_raw(self.spark, self.data_dir, "tokens"),
+                                 cache_key=(self.data_dir, "tokens"))
 
     @cached_property
     def raw_transfers(self) -> DataFrame:
@@ -47,7 +49,7 @@ class TransferData:
     # derived views --------------------------------------------------------
     @cached_property
     def aliases(self) -> DataFrame:
-        return checked_broadcast(chain_aliases(self.chains))
+        return checked_broadcast(chain_aliases(self.chains), cache_key=(self.data_dir, "chain_aliases"))
 
     @cached_property
     def resolved_transfers(self) -> DataFrame:
