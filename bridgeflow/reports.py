@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bridgeflow.operators import curated, flows, messages, overview
+from bridgeflow.graph import algorithms
+from bridgeflow.graph import edges as gedges
+from bridgeflow.operators import curated, flows, messages, overview, quality, trends
 from bridgeflow.operators.quantiles import approx_quantiles, exact_quantiles
+from bridgeflow.session import work_dir
+from bridgeflow.sources import params
 from bridgeflow.tables import TransferData
 
 QUANTILE_QS = [0.25, 0.5, 0.9, 0.99]
@@ -274,3 +278,111 @@ def stack_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("message").alias("kind"), F.col("message_id").alias("ref"), F.col("called_at").alias("at"),
         "source_chain_id", "destination_chain_id", "actor")
     return t.unionByName(m, allowMissingColumns=True)
+
+
+# quality and trends ---------------------------------------------------------
+
+def data_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return quality.data_quality_daily(d.raw_transfers, d.quarantine)
+
+
+def deposit_address_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.deposit_address_reuse(_data(spark, data_dir).valid_transfers)
+
+
+def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.price_coverage(_data(spark, data_dir).valued_transfers)
+
+
+def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.volume_anomalies(volume_series_filled(spark, data_dir))
+
+
+def volume_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.trend_fit(_data(spark, data_dir).valid_transfers)
+
+
+def route_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.forecast_routes(_data(spark, data_dir).valid_transfers)
+
+
+def transfers_by_bound_parameters(spark: SparkSession, data_dir: str, src: str = "aurelis", dst: str = "dunmar",
+                                  start="2025-01-01", end="2025-07-01") -> DataFrame:
+    d = _data(spark, data_dir)
+    return params.transfers_by_route(spark, d.valid_transfers, d.aliases, src, dst, start, end)
+
+
+# graphs ---------------------------------------------------------------------
+
+def _address_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gedges.undirected_edges(_data(spark, data_dir).valid_transfers)
+
+
+def address_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gedges.degree_distribution(_address_edges(spark, data_dir))
+
+
+def address_components(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Components of the address graph; rounds are stored and a rerun resumes."""
+    d = _data(spark, data_dir)
+    if state_dir is None:
+        state_dir = work_dir(spark, algorithms._state_name("address-components", data_dir), fresh=False)
+    labels = algorithms.connected_components(
+        gedges.undirected_edges(d.valid_transfers), gedges.self_only_addresses(d.valid_transfers), state_dir)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("address"), "component", "size")
+
+
+def address_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    e = gedges.directed_edges(_data(spark, data_dir).valid_transfers)
+    return algorithms.pagerank(e).select(F.col("node").alias("address"), "rank")
+
+
+def chain_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    e = chain_edges(spark, data_dir, loops=False)
+    return algorithms.pagerank(e, weight="n").select(F.col("node").alias("chain_id"), "rank")
+
+
+def address_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = algorithms.triangles(_address_edges(spark, data_dir))
+    return t.select(F.col("node").alias("address"), "degree", "triangles", "clustering")
+
+
+def busiest_sender(valid: DataFrame) -> DataFrame:
+    """The sender_key with most valid transfers (ties to the smallest), as ``node``."""
+    per = valid.groupBy("sender_key").agg(F.count(F.lit(1)).alias("_n"))
+    return per.orderBy(F.col("_n").desc(), F.col("sender_key").asc()).limit(1).select(
+        F.col("sender_key").alias("node"))
+
+
+def address_hops(spark: SparkSession, data_dir: str, max_hops: int = 3) -> DataFrame:
+    d = _data(spark, data_dir)
+    e = gedges.directed_edges(d.valid_transfers)
+    h = algorithms.hops_from(e, busiest_sender(d.valid_transfers), max_hops)
+    return h.select(F.col("node").alias("address"), F.col("hops").cast("int"))
+
+
+def fastest_message_paths(spark: SparkSession, data_dir: str, seed: str = "aurelis") -> DataFrame:
+    d = _data(spark, data_dir)
+    stats = message_delay_stats(spark, data_dir)
+    e = stats.where(F.col("source_chain_id").isNotNull() & F.col("destination_chain_id").isNotNull()
+                    & (F.col("source_chain_id") != F.col("destination_chain_id"))
+                    & F.col("p50_seconds").isNotNull()).select(
+        F.col("source_chain_id").alias("src"), F.col("destination_chain_id").alias("dst"),
+        F.col("p50_seconds").alias("cost"))
+    seeds = d.aliases.where(F.col("alias") == F.lower(F.trim(F.lit(seed)))).select(F.col("chain_id").alias("node"))
+    p = algorithms.cheapest_paths(e, seeds)
+    return p.select(F.col("node").alias("chain_id"), "cost", F.col("hops").cast("int"))
+
+
+def address_communities(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+    labels = algorithms.label_propagation(_address_edges(spark, data_dir), rounds)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
+    return labels.join(sizes, "label").select(
+        F.col("node").alias("address"), F.col("label").alias("community"), "community_size")
+
+
+def address_k_core(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    c = algorithms.k_core(_address_edges(spark, data_dir), k)
+    return c.select(F.col("node").alias("address"), "core_degree")
