@@ -175,3 +175,7 @@ SELECT tx_hash, log_index,
        max(ingested_at) AS last_ingested_at
 FROM token_transfers GROUP BY tx_hash, log_index
 """
+
+MERGE_TRANSFER_BATCH_SQL = "WITH " + CURATED_CTE + """
+SELECT tx_hash, log_index, status, amount, source_chain_id, destination_chain_id, ingested_at FROM valid
+"""

@@ -451,3 +451,11 @@ FROM valid
 WHERE block_time >= TIMESTAMPTZ '2025-03-01 00:00:00+00' AND block_time < TIMESTAMPTZ '2025-04-01 00:00:00+00'
   AND source_chain_id IN (SELECT chain_id FROM aliases WHERE alias IN ('aurelis', 'dunmar'))
 """
+
+TRANSFERS_BY_BOUND_PARAMETERS_SQL = "WITH " + _CURATED_CTE + """
+SELECT symbol, count(*) AS transfers, sum(amount) AS amount FROM valid
+WHERE source_chain_id = (SELECT min(chain_id) FROM aliases WHERE alias = 'aurelis')
+  AND destination_chain_id = (SELECT min(chain_id) FROM aliases WHERE alias = 'dunmar')
+  AND block_time >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND block_time < TIMESTAMPTZ '2025-07-01 00:00:00+00'
+GROUP BY symbol
+"""

@@ -302,3 +302,18 @@ SELECT date_trunc('month', CAST(timezone('UTC', event_time) AS DATE)) ::DATE AS
             FILTER (WHERE event_kind = 'executed') AS BIGINT) AS gas_used
 FROM kept GROUP BY 1, 2, 3
 """
+
+
+def _stack_activity_sql() -> str:
+    from bridgeflow.operators.curated import CURATED_CTE
+    return "WITH " + CURATED_CTE + "," + KEPT_EVENTS_CTE + """
+SELECT 'transfer' AS kind, tx_hash || '-' || CAST(log_index AS VARCHAR) AS ref, block_time AS at,
+       source_chain_id, destination_chain_id, sender_key AS actor, symbol, amount FROM valid
+UNION ALL
+SELECT 'message', message_id, min(event_time), any_value(message_source_chain_id),
+       any_value(message_destination_chain_id), lower(trim(arg_min(sender, event_time))), NULL, NULL
+FROM kept WHERE event_kind = 'called' GROUP BY message_id
+"""
+
+
+STACK_ACTIVITY_SQL = _stack_activity_sql()

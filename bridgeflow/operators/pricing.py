@@ -132,3 +132,13 @@ valued AS (
 """
 
 LOAD_PRICES_SQL = "WITH " + CLEAN_PRICES_CTE + "SELECT symbol, observed_at, price_usd, n_feeds FROM prices"
+
+
+def _value_transfers_sql() -> str:
+    from bridgeflow.operators.curated import CURATED_CTE
+    return "WITH " + CURATED_CTE + "," + VALUED_CTE + """
+SELECT tx_hash, log_index, block_time, symbol, amount, price_usd, usd_value, price_age_seconds FROM valued
+"""
+
+
+VALUE_TRANSFERS_USD_SQL = _value_transfers_sql()

@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 
 from bridgeflow.graph import algorithms
 from bridgeflow.graph import edges as gedges
-from bridgeflow.operators import curated, flows, messages, overview, quality, trends
+from bridgeflow.functions.timeparts import utc_instant as utc_instant
+from bridgeflow.operators import curated, failure_model, flows, messages, overview, quality, sketches, trends
 from bridgeflow.operators.quantiles import approx_quantiles, exact_quantiles
+from bridgeflow.plans import dashboard, merge, refresh
 from bridgeflow.session import work_dir
 from bridgeflow.sources import params
+from bridgeflow.sources.files import table_path
+from bridgeflow.sources.schemas import MESSAGE_EVENTS, TOKEN_TRANSFERS
+from bridgeflow.streaming import jobs as stream_jobs
+from bridgeflow.streaming import sinks
 from bridgeflow.tables import TransferData
 
 QUANTILE_QS = [0.25, 0.5, 0.9, 0.99]
@@ -386,3 +392,144 @@ def address_communities(spark: SparkSession, data_dir: str, rounds: int = 10) ->
 def address_k_core(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     c = algorithms.k_core(_address_edges(spark, data_dir), k)
     return c.select(F.col("node").alias("address"), "core_degree")
+
+
+# sketches and models ----------------------------------------------------------
+
+def approx_top_senders(spark: SparkSession, data_dir: str, phi: float = 0.005) -> DataFrame:
+    hh = sketches.heavy_hitters(_data(spark, data_dir).valid_transfers, "sender_key", phi)
+    return hh.select(F.col("item").alias("sender"), F.col("est_count").alias("est_transfers"))
+
+
+def message_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failure_model.failure_scores(_data(spark, data_dir).kept_events)
+
+
+def chain_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per chain: flows in and out, success rate, PageRank, median message delay."""
+    d = _data(spark, data_dir)
+    net = flows.net_flow(d.valued_transfers)
+    success = d.valid_transfers.groupBy(F.col("source_chain_id").alias("chain_id")).agg(
+        (F.count_if(F.col("status") == "executed") / F.count(F.lit(1))).alias("success_rate"))
+    rank = chain_pagerank(spark, data_dir)
+    delays = messages.first_execution(d.kept_events).where(F.col("executed_at").isNotNull())
+    p50 = delays.groupBy(F.col("destination_chain_id").alias("chain_id")).agg(
+        F.percentile(F.col("delay_seconds").cast("double"), F.lit(0.5)).alias("p50_delay_seconds"))
+    return (d.chains.select("chain_id", "chain_name")
+            .join(net, "chain_id", "left").join(success, "chain_id", "left")
+            .join(rank, "chain_id", "left").join(p50, "chain_id", "left")
+            .select("chain_id", "chain_name",
+                    F.coalesce("inflow_usd", F.lit(0.0)).alias("inflow_usd"),
+                    F.coalesce("outflow_usd", F.lit(0.0)).alias("outflow_usd"),
+                    F.coalesce("net_usd", F.lit(0.0)).alias("net_usd"),
+                    "success_rate", "rank", "p50_delay_seconds"))
+
+
+# stored tables ------------------------------------------------------------------
+
+def write_curated_transfers(spark: SparkSession, data_dir: str, table: str | None = None,
+                            quarantine_table: str | None = None) -> DataFrame:
+    """Write the curated transfer and quarantine tables; return the stored curated table."""
+    d = _data(spark, data_dir)
+    base = work_dir(spark, "curated")
+    table = table or f"{base}/transfers"
+    quarantine_table = quarantine_table or f"{base}/quarantine"
+    refresh.write_curated(d.valid_transfers, d.quarantine, table, quarantine_table)
+    return spark.read.parquet(table).select(*curated.CURATED_COLUMNS)
+
+
+def write_message_events(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write the curated event table partitioned by event date; return it."""
+    table = table or f"{work_dir(spark, 'curated')}/message_events"
+    refresh.write_events(_data(spark, data_dir).kept_events, table)
+    return spark.read.parquet(table).select(*messages.KEPT_EVENT_COLUMNS)
+
+
+def merge_transfer_batch(spark: SparkSession, data_dir: str, cutoff="2025-04-01", target: str | None = None,
+                         buckets: int = 1) -> DataFrame:
+    """Curated table built from rows before ``cutoff``, then the later batch merged in."""
+    d = _data(spark, data_dir)
+    target = target or f"{work_dir(spark, 'merge')}/current_transfers"
+    t = F.col("ingested_at")
+    merge.merge_deliveries(d.raw_transfers.where(t < utc_instant(cutoff)), target, buckets)
+    merge.merge_deliveries(d.raw_transfers.where(t >= utc_instant(cutoff)), target, buckets)
+    return merged_view(spark, data_dir, target)
+
+
+def merged_view(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Valid transfers of a merge target, in the columns of the merge report."""
+    d = _data(spark, data_dir)
+    resolved = curated.resolve_transfers(merge.stored_current(spark, target), d.aliases, d.tokens)
+    return curated.valid_transfers(resolved).select(
+        "tx_hash", "log_index", "status", "amount", "source_chain_id", "destination_chain_id", "ingested_at")
+
+
+def refresh_daily_route_stats(spark: SparkSession, data_dir: str, table: str | None = None,
+                              first_up_to="2025-06-01") -> DataFrame:
+    """Build the daily route table from rows ingested up to ``first_up_to``, then refresh it."""
+    d = _data(spark, data_dir)
+    table = table or f"{work_dir(spark, 'daily-route-stats')}/table"
+    refresh.refresh_daily_route_stats(d.raw_transfers, d.aliases, d.tokens, d.clean_prices, table, first_up_to)
+    refresh.refresh_daily_route_stats(d.raw_transfers, d.aliases, d.tokens, d.clean_prices, table)
+    return spark.read.parquet(table).select(
+        "block_day", "source_chain_id", "destination_chain_id", "symbol", "transfers", "successes", "amount",
+        "usd_volume", "senders")
+
+
+def overview_dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or work_dir(spark, algorithms._state_name("dashboard", data_dir), fresh=False)
+    return dashboard.refresh_dashboard(spark, data_dir, out_dir)
+
+
+# streams ------------------------------------------------------------------------
+
+def _transfer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sinks.read_feed(spark, table_path(data_dir, "token_transfers"), TOKEN_TRANSFERS)
+
+
+def _event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sinks.read_feed(spark, table_path(data_dir, "message_events"), MESSAGE_EVENTS)
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_dir(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_daily_route_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    valid = stream_jobs.valid_first_arrivals(_transfer_feed(spark, data_dir), d.aliases, d.tokens)
+    return stream_jobs.daily_route_volume(valid, *_stream_dirs(spark, "stream-daily-route"))
+
+
+def stream_sliding_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    valid = stream_jobs.valid_first_arrivals(_transfer_feed(spark, data_dir), d.aliases, d.tokens)
+    return stream_jobs.sliding_hourly_volume(valid, *_stream_dirs(spark, "stream-sliding-hourly"))
+
+
+def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    valid = stream_jobs.valid_first_arrivals(_transfer_feed(spark, data_dir), d.aliases, d.tokens)
+    return stream_jobs.sender_sessions(valid, *_stream_dirs(spark, "stream-sessions"))
+
+
+def stream_dedup_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.dedup_deliveries(_transfer_feed(spark, data_dir), *_stream_dirs(spark, "stream-dedup"))
+
+
+def stream_latest_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-upsert")
+    target = f"{out}/current_transfers"
+    query = _transfer_feed(spark, data_dir).writeStream.foreachBatch(
+        lambda batch, _batch_id: merge.merge_deliveries(batch, target))
+    sinks.run_available(query, ckpt)
+    return merged_view(spark, data_dir, target).select("tx_hash", "log_index", "status", "amount", "ingested_at")
+
+
+def stream_message_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.message_completion(_event_feed(spark, data_dir), *_stream_dirs(spark, "stream-completion"))
+
+
+def stream_stuck_message_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.stuck_message_alerts(_event_feed(spark, data_dir), *_stream_dirs(spark, "stream-alerts"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bridgeflow.operators import curated, messages, pricing
 from bridgeflow.operators.dimensions import chain_aliases, checked_broadcast
+from bridgeflow.session import ensure_checkpoint_dir
 from bridgeflow.sources.files import read_raw
 
 
@@ -74,3 +75,17 @@ class TransferData:
     @cached_property
     def kept_events(self) -> DataFrame:
         return messages.kept_events(self.raw_events, self.aliases)
+
+    def materialize(self, names: list[str]) -> None:
+        """Compute the named views once and keep them in the checkpoint folder.
+
+        Later uses read the stored rows instead of re-reading raw tables.
+        ``valid_transfers`` is derived from ``valued_transfers`` when both are
+        asked for, so the raw transfers are read once.
+        """
+        ensure_checkpoint_dir(self.spark)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        if "valued_transfers" in names and "valid_transfers" not in names:
+            valued = self.__dict__["valued_transfers"]
+            self.__dict__["valid_transfers"] = valued.select(*curated.CURATED_COLUMNS, *curated.EXTRA_COLUMNS)
