@@ -64,7 +64,7 @@ def trend_fit(valid: DataFrame, start="2025-01-01", end="2025-06-30") -> DataFra
                       F.when(sst > 1e-12, F.lit(1.0) - sse / sst).alias("r2"))
 
 
-def forecast_routes(valid: DataFrame, horizon_days: int = 14, history_days: int = 56, min_transfers: int = 100,
+def forecast_routes(valid: DataFrame, horizon_days: int = 14, history_days: int = 56, min_transfers: int = 14,
                     end="2025-06-30") -> DataFrame:
     """Forecast daily transfers per busy route for the next ``horizon_days``.
 

@@ -111,3 +111,26 @@ def test_hll_daily_senders_within_bounds(spark, sf001):
     for r in rows:
         allowed = 3 if r.e < 60 else 0.05 * r.e
         assert abs(r.approx_senders - r.e) <= allowed
+
+
+def test_failure_model_beats_chance_on_held_out_messages(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from bridgeflow.operators import failure_model
+
+    feats = failure_model.message_features(reports._data(spark, sf001).kept_events).checkpoint(eager=True)
+    train, test = feats.randomSplit([0.7, 0.3], seed=42)
+    model = failure_model.fit_failure_model(train)
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
+    assert auc > 0.5
+    scores = failure_model.score_messages(model, feats)
+    assert scores.count() == feats.count()
+    assert scores.where((F.col("p_never_executed") < 0) | (F.col("p_never_executed") > 1)).count() == 0
+
+
+def test_forecast_is_non_negative_and_covers_horizon(spark, sf001):
+    fc = reports.route_volume_forecast(spark, sf001)
+    per_route = fc.groupBy("source_chain_id", "destination_chain_id").agg(
+        F.count(F.lit(1)).alias("days"), F.min("forecast_transfers").alias("low"), F.min("day").alias("first"))
+    rows = per_route.collect()
+    assert rows and all(r.days == 14 and r.low >= 0 and str(r.first) == "2025-07-01" for r in rows)
