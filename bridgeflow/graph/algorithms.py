@@ -39,7 +39,13 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
 
     new(v) = (1-d)/N + d * (sum_{u->v} rank(u) * w(u,v) / out_w(u) + D/N),
     with D the total rank of nodes without out-edges.  Output (node, rank).
+
+    Each round is one job: contributions are summed per target (combined
+    map-side) and joined to the node table; the per-round constant (teleport
+    plus dangling share) enters as a one-row table rather than a literal, so
+    every round runs the same generated code.  Lineage is cut every round.
     """
+    spark = edges.sparkSession
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w"))
     out_w = e.groupBy("u").agg(F.sum("w").alias("_out"))
     e = _cut(e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("_out")).alias("p")))
@@ -48,16 +54,15 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     nodes = _cut(nodes.select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     n_nodes = nodes.count()
     if n_nodes == 0:
-        return nodes.select("node", F.lit(None).cast("double").alias("rank")).limit(0)
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n_nodes).alias("rank"))
+        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
+    ranks = _cut(nodes.select("node", "has_out", F.lit(1.0 / n_nodes).alias("rank")))
     for _ in range(rounds):
+        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+        base = spark.createDataFrame([((1.0 - damping) / n_nodes + damping * dangling / n_nodes,)], "_base double")
         contrib = (e.join(ranks.select(F.col("node").alias("u"), "rank"), "u")
                    .groupBy(F.col("v").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
-        ranks = _cut(nodes.join(contrib, "node", "left").crossJoin(F.broadcast(dangling)).select(
-            "node", "has_out",
-            (F.lit((1.0 - damping) / n_nodes)
-             + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_d") / F.lit(float(n_nodes)))).alias("rank")))
+        ranks = _cut(nodes.join(contrib, "node", "left").crossJoin(F.broadcast(base)).select(
+            "node", "has_out", (F.col("_base") + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
     return ranks.select("node", "rank")
 
 
@@ -95,7 +100,7 @@ def connected_components(und: DataFrame, extra_nodes: DataFrame | None = None, s
     last = progress.agg(F.max("round").alias("r"), F.max_by("done", "round").alias("d")).first() if progress else None
     if last is not None and last["r"] is not None:
         rnd, done = last["r"], last["d"]
-        labels = spark.read.parquet(f"{state_dir}/round={rnd}")
+        labels = spark.read.parquet(f"{state_dir}/round={rnd}").select("node", "label")
     else:
         rnd, done = 0, False
         nodes = edges.select(F.col("u").alias("node"))
@@ -114,17 +119,17 @@ def connected_components(und: DataFrame, extra_nodes: DataFrame | None = None, s
         step = labels.join(nbr, "node", "left").select(
             "node", F.least("label", F.coalesce("_nl", "label")).alias("label"))
         hop = step.select(F.col("node").alias("_n2"), F.col("label").alias("_l2"))
+        old = labels.select("node", F.col("label").alias("_old"))
         jumped = step.join(hop, step["label"] == hop["_n2"], "left").select(
-            "node", F.least("label", F.coalesce("_l2", "label")).alias("label"))
+            "node", F.least("label", F.coalesce("_l2", "label")).alias("label")).join(old, "node").select(
+            "node", "label", (F.col("label") != F.col("_old")).alias("changed"))
         rnd += 1
         jumped.write.mode("overwrite").parquet(f"{state_dir}/round={rnd}")
         new = spark.read.parquet(f"{state_dir}/round={rnd}")
-        changed = (new.join(labels.select("node", F.col("label").alias("_old")), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        done = changed == 0
+        done = new.where(F.col("changed")).limit(1).count() == 0
         spark.createDataFrame([(rnd, done)], "round int, done boolean").write.mode("append").parquet(
             f"{state_dir}/progress")
-        labels = new
+        labels = new.select("node", "label")
     return labels.select("node", F.col("label").alias("component"))
 
 
