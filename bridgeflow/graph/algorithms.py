@@ -15,8 +15,6 @@ edges from lower to higher (degree, id), so a hub's out-list stays short.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -68,10 +66,6 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
 
 # Connected components ----------------------------------------------------------
 
-def _state_name(prefix: str, identity: str) -> str:
-    return f"{prefix}-{hashlib.sha1(identity.encode()).hexdigest()[:16]}"
-
-
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -20,7 +20,7 @@ from bridgeflow.operators.quantiles import approx_quantiles, exact_quantiles
 from bridgeflow.plans import dashboard, merge, refresh
 from bridgeflow.session import work_dir
 from bridgeflow.sources import params
-from bridgeflow.sources.files import table_path
+from bridgeflow.sources.files import input_fingerprint, table_path
 from bridgeflow.sources.schemas import MESSAGE_EVENTS, TOKEN_TRANSFERS
 from bridgeflow.streaming import jobs as stream_jobs
 from bridgeflow.streaming import sinks
@@ -40,6 +40,12 @@ def _data(spark: SparkSession, data_dir: str) -> TransferData:
     return _DATA[key]
 
 
+def _fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Identity of the raw input files, for state that a rerun may resume."""
+    names = ["chains", "tokens", "token_transfers", "message_events", "token_prices"]
+    return input_fingerprint(spark, [table_path(data_dir, n) for n in names])
+
+
 # curation -------------------------------------------------------------------
 
 def load_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,7 +339,7 @@ def address_components(spark: SparkSession, data_dir: str, state_dir: str | None
     """Components of the address graph; rounds are stored and a rerun resumes."""
     d = _data(spark, data_dir)
     if state_dir is None:
-        state_dir = work_dir(spark, algorithms._state_name("address-components", data_dir), fresh=False)
+        state_dir = work_dir(spark, f"address-components-{_fingerprint(spark, data_dir)}", fresh=False)
     labels = algorithms.connected_components(
         gedges.undirected_edges(d.valid_transfers), gedges.self_only_addresses(d.valid_transfers), state_dir)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
@@ -477,7 +483,7 @@ def refresh_daily_route_stats(spark: SparkSession, data_dir: str, table: str | N
 
 
 def overview_dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or work_dir(spark, algorithms._state_name("dashboard", data_dir), fresh=False)
+    out_dir = out_dir or work_dir(spark, f"dashboard-{_fingerprint(spark, data_dir)}", fresh=False)
     return dashboard.refresh_dashboard(spark, data_dir, out_dir)
 
 

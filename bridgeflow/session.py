@@ -8,7 +8,6 @@ local session without it (tests, a laptop) gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -83,12 +82,3 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
         base = conf_dir.rstrip("/")
     leaf = f"{name}-{uuid.uuid4().hex[:12]}" if fresh else name
     return f"{base}/bridgeflow/{leaf}"
-
-
-def local_path(path: str) -> str | None:
-    """The filesystem path for ``file:`` or plain paths, else None."""
-    if path.startswith("file:"):
-        return path[5:].lstrip("/") and "/" + path[5:].lstrip("/")
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

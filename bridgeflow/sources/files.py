@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -90,3 +92,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the raw tables with its declared schema."""
     return read_declared(spark, table_path(data_dir, name), RAW_SCHEMAS[name])
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short hash of the files under ``paths`` (name, size, modification time).
+
+    Restartable jobs key their stored state on it, so state written for other
+    input files is never resumed.  Only file metadata is listed (the content
+    column of the ``binaryFile`` source is not selected, so no file is read).
+    """
+    listing = (spark.read.format("binaryFile").load(sorted(paths))
+               .select("path", "length", "modificationTime").collect())
+    parts = sorted(f"{r.path}|{r.length}|{r.modificationTime}" for r in listing)
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
