@@ -459,3 +459,31 @@ WHERE source_chain_id = (SELECT min(chain_id) FROM aliases WHERE alias = 'aureli
   AND block_time >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND block_time < TIMESTAMPTZ '2025-07-01 00:00:00+00'
 GROUP BY symbol
 """
+
+
+def route_concentration(valued: DataFrame) -> DataFrame:
+    """How concentrated each source chain's outbound USD volume is, per month.
+
+    Per (month, source chain): destinations used, the Herfindahl index of the
+    destinations' volume shares (1 = all volume to one chain) and the share of
+    the largest destination.  Works on the aggregated (month, route) table.
+    """
+    per = valued.groupBy(month_start("block_day").alias("month"), *ROUTE).agg(_usd_volume())
+    w = Window.partitionBy("month", "source_chain_id")
+    shares = per.select("*", safe_ratio(F.col("usd_volume"), F.sum("usd_volume").over(w)).alias("_s"))
+    return shares.groupBy("month", "source_chain_id").agg(
+        F.count(F.lit(1)).alias("destinations"),
+        F.sum("usd_volume").alias("usd_volume"),
+        F.sum(F.col("_s") * F.col("_s")).alias("hhi"),
+        F.max("_s").alias("top_share"))
+
+
+ROUTE_CONCENTRATION_SQL = _valued_sql(""",
+per AS (SELECT CAST(date_trunc('month', block_day) AS DATE) AS month, source_chain_id, destination_chain_id,
+               coalesce(sum(usd_value), 0) AS usd_volume FROM valued GROUP BY 1, 2, 3),
+s AS (SELECT *, CASE WHEN sum(usd_volume) OVER (PARTITION BY month, source_chain_id) <> 0
+                     THEN usd_volume / sum(usd_volume) OVER (PARTITION BY month, source_chain_id) END AS sh FROM per)
+SELECT month, source_chain_id, count(*) AS destinations, sum(usd_volume) AS usd_volume, sum(sh * sh) AS hhi,
+       max(sh) AS top_share
+FROM s GROUP BY 1, 2
+""")

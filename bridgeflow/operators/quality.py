@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bridgeflow.functions.text import norm_key, safe_ratio
 from bridgeflow.functions.timeparts import MICROS_PER_DAY, utc_day
 from bridgeflow.operators.curated import CURATED_CTE
-from bridgeflow.operators.pricing import VALUED_CTE
+from bridgeflow.operators.pricing import CLEAN_PRICES_CTE, VALUED_CTE
 from bridgeflow.operators.quantiles import exact_quantiles
 
 
@@ -85,3 +85,39 @@ SELECT symbol, count(*) AS transfers, count(price_usd) AS priced, count(price_us
        max(price_age_seconds) AS max_age_seconds
 FROM valued GROUP BY symbol
 """
+
+
+def price_gaps(prices: DataFrame) -> DataFrame:
+    """Health of each token's clean price feed: observations, span, gaps between them.
+
+    Gaps are computed without a window over a token's whole history: inside
+    each (token, UTC day) a lag window gives the gaps, and the gap into a day
+    comes from a small (token, day) table of first and last observations,
+    windowed per token.  Output per token: observations, first and last
+    observed_at, longest gap and mean gap in seconds.
+    """
+    p = prices.select("symbol", "observed_at", utc_day("observed_at").alias("_d"),
+                      F.unix_micros("observed_at").alias("_us"))
+    inner = p.select("symbol", (F.col("_us") - F.lag("_us").over(
+        Window.partitionBy("symbol", "_d").orderBy("_us"))).alias("_gap"))
+    days = p.groupBy("symbol", "_d").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
+    across = days.select("symbol", (F.col("_first") - F.lag("_last").over(
+        Window.partitionBy("symbol").orderBy("_d"))).alias("_gap"))
+    gaps = inner.unionByName(across).where(F.col("_gap").isNotNull())
+    per_gap = gaps.groupBy("symbol").agg(
+        (F.max("_gap") / F.lit(1_000_000.0)).alias("max_gap_seconds"),
+        (F.avg("_gap") / F.lit(1_000_000.0)).alias("mean_gap_seconds"))
+    per = p.groupBy("symbol").agg(F.count(F.lit(1)).alias("observations"), F.min("observed_at").alias("first_at"),
+                                  F.max("observed_at").alias("last_at"))
+    return per.join(per_gap, "symbol", "left").select(
+        "symbol", "observations", "first_at", "last_at", "max_gap_seconds", "mean_gap_seconds")
+
+
+TOKEN_PRICE_GAPS_SQL = "WITH " + CLEAN_PRICES_CTE + """,
+g AS (SELECT symbol, observed_at,
+             epoch_us(observed_at) - epoch_us(lag(observed_at) OVER (PARTITION BY symbol ORDER BY observed_at)) AS gap
+      FROM prices)
+SELECT symbol, count(*) AS observations, min(observed_at) AS first_at, max(observed_at) AS last_at,
+       max(gap) / 1000000.0 AS max_gap_seconds, avg(gap) / 1000000.0 AS mean_gap_seconds
+FROM g GROUP BY symbol
+"""

@@ -307,6 +307,16 @@ def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.price_coverage(_data(spark, data_dir).valued_transfers)
 
 
+def token_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations, span and gaps of each token's clean price feed."""
+    return quality.price_gaps(_data(spark, data_dir).clean_prices)
+
+
+def route_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Destinations, Herfindahl index and top share of each chain's outbound volume per month."""
+    return flows.route_concentration(_data(spark, data_dir).valued_transfers)
+
+
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.volume_anomalies(volume_series_filled(spark, data_dir))
 

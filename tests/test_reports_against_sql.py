@@ -58,6 +58,8 @@ CASES = {
     "gas_paid_by_route": (reports.gas_paid_by_route, messages.GAS_PAID_BY_ROUTE_SQL),
     "data_quality_daily": (reports.data_quality_daily, quality.DATA_QUALITY_DAILY_SQL),
     "price_coverage": (reports.price_coverage, quality.PRICE_COVERAGE_SQL),
+    "token_price_gaps": (reports.token_price_gaps, quality.TOKEN_PRICE_GAPS_SQL),
+    "route_concentration": (reports.route_concentration, flows.ROUTE_CONCENTRATION_SQL),
     "daily_volume_anomalies": (reports.daily_volume_anomalies, trends.DAILY_VOLUME_ANOMALIES_SQL),
     "volume_trend_fit": (reports.volume_trend_fit, trends.VOLUME_TREND_FIT_SQL),
     "chain_scorecard": (reports.chain_scorecard, graph_sql.CHAIN_SCORECARD_SQL),
