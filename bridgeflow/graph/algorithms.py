@@ -40,10 +40,9 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
 
     Each round is one job: contributions are summed per target (combined
     map-side) and joined to the node table; the per-round constant (teleport
-    plus dangling share) enters as a one-row table rather than a literal, so
-    every round runs the same generated code.  Lineage is cut every round.
+    plus dangling share) is a scalar read from the previous round's stored
+    ranks.  Lineage is cut every round.
     """
-    spark = edges.sparkSession
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w"))
     out_w = e.groupBy("u").agg(F.sum("w").alias("_out"))
     e = _cut(e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("_out")).alias("p")))
@@ -56,11 +55,11 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     ranks = _cut(nodes.select("node", "has_out", F.lit(1.0 / n_nodes).alias("rank")))
     for _ in range(rounds):
         dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-        base = spark.createDataFrame([((1.0 - damping) / n_nodes + damping * dangling / n_nodes,)], "_base double")
+        base = (1.0 - damping) / n_nodes + damping * dangling / n_nodes
         contrib = (e.join(ranks.select(F.col("node").alias("u"), "rank"), "u")
                    .groupBy(F.col("v").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        ranks = _cut(nodes.join(contrib, "node", "left").crossJoin(F.broadcast(base)).select(
-            "node", "has_out", (F.col("_base") + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
+        ranks = _cut(nodes.join(contrib, "node", "left").select(
+            "node", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
     return ranks.select("node", "rank")
 
 

@@ -16,6 +16,7 @@ from bridgeflow.functions.text import norm_key, safe_ratio
 from bridgeflow.functions.timeparts import date_lit, month_start, utc_instant
 from bridgeflow.operators.curated import CURATED_CTE as _CURATED_CTE
 from bridgeflow.operators.pricing import VALUED_CTE as _VALUED_CTE
+from bridgeflow.functions.constants import constant_table
 
 ROUTE = ["source_chain_id", "destination_chain_id"]
 
@@ -249,7 +250,7 @@ def daily_by_type(valued: DataFrame, start="2025-01-01", end="2025-06-30") -> Da
 
 def _resolve_names(names: list[str], aliases: DataFrame) -> DataFrame:
     spark = aliases.sparkSession
-    wanted = spark.createDataFrame([(n,) for n in names], "name string").select(norm_key("name").alias("alias"))
+    wanted = constant_table(spark, [("name", "string")], [(n,) for n in names]).select(norm_key("name").alias("alias"))
     return wanted.join(aliases, "alias").select("chain_id").distinct()
 
 

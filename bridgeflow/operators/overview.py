@@ -25,6 +25,7 @@ from bridgeflow.functions.timeparts import (
 from bridgeflow.operators.curated import CURATED_CTE as _CURATED_CTE
 from bridgeflow.operators.pricing import VALUED_CTE as _VALUED_CTE
 from bridgeflow.operators.quantiles import exact_quantiles
+from bridgeflow.functions.constants import constant_table
 
 GRAINS = ["day", "week", "month", "quarter"]
 
@@ -223,9 +224,9 @@ def log_histogram(valued: DataFrame, lo: float = -2.0, hi: float = 8.0, n: int =
          .otherwise(F.least(F.lit(n), F.floor((x - F.lit(lo)) / F.lit(width)).cast("int") + 1)))
     counts = valued.where(F.col("usd_value") > 0).groupBy(b.cast("int").alias("bin")).agg(_transfers())
     spark = valued.sparkSession
-    bins = spark.createDataFrame(
-        [(i, None if i == 0 else lo + (i - 1) * width, None if i == n + 1 else lo + i * width) for i in range(n + 2)],
-        "bin int, bin_low double, bin_high double")
+    bins = constant_table(
+        spark, [("bin", "int"), ("bin_low", "double"), ("bin_high", "double")],
+        [(i, None if i == 0 else lo + (i - 1) * width, None if i == n + 1 else lo + i * width) for i in range(n + 2)])
     return bins.join(counts, "bin", "left").select(
         "bin", "bin_low", "bin_high", F.coalesce("transfers", F.lit(0)).cast("long").alias("transfers"))
 
@@ -244,7 +245,8 @@ def size_bands(valued: DataFrame) -> DataFrame:
     per = valued.groupBy(band.alias("band")).agg(
         _transfers(), _usd_volume(), F.count_distinct("sender_key").alias("senders"))
     names = ["unpriced"] + [b for b, _ in SIZE_BANDS]
-    all_bands = valued.sparkSession.createDataFrame([(b, i) for i, b in enumerate(names)], "band string, _o int")
+    all_bands = constant_table(valued.sparkSession, [("band", "string"), ("_o", "int")],
+                               [(b, i) for i, b in enumerate(names)])
     filled = all_bands.join(per, "band", "left").select(
         "band", "_o",
         F.coalesce("transfers", F.lit(0)).cast("long").alias("transfers"),
@@ -274,7 +276,8 @@ def weekday_hour_grid(valid: DataFrame) -> DataFrame:
     """Transfers and senders per (weekday, hour) in UTC, all 168 cells."""
     per = valid.groupBy(iso_weekday("block_day").alias("weekday"), utc_hour("block_time").alias("hour")).agg(
         _transfers(), F.count_distinct("sender_key").alias("senders"))
-    cells = valid.sparkSession.createDataFrame([(d, h) for d in range(1, 8) for h in range(24)], "weekday int, hour int")
+    cells = constant_table(valid.sparkSession, [("weekday", "int"), ("hour", "int")],
+                           [(d, h) for d in range(1, 8) for h in range(24)])
     return cells.join(per, ["weekday", "hour"], "left").select(
         "weekday", "hour",
         F.coalesce("transfers", F.lit(0)).cast("long").alias("transfers"),
