@@ -179,10 +179,11 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 def graph_summary(edges: DataFrame) -> DataFrame:
     """One row: nodes, edges, self-loops, density and mean out-degree."""
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("v")).agg(F.count_distinct("v").alias("nodes"))
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("v")).agg(F.count_distinct("v")).scalar()
     counts = edges.agg(F.count(F.lit(1)).alias("edges"), F.count_if(F.col("src") == F.col("dst")).alias("self_loops"))
+    counts = counts.select(nodes.alias("nodes"), "edges", "self_loops")
     n = F.col("nodes")
-    return nodes.crossJoin(counts).select(
+    return counts.select(
         "nodes", "edges", "self_loops",
         F.when(n >= 2, (F.col("edges") - F.col("self_loops")) / (n * (n - 1))).alias("density"),
         F.when(n > 0, F.col("edges") / n).alias("mean_out_degree"))
@@ -226,9 +227,11 @@ def sankey_links(flows: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def heatmap_cells(flows: DataFrame, chains: DataFrame) -> DataFrame:
     """Every (source, destination) chain pair with transfers, volume and log10(1+volume)."""
-    ids = chains.select("chain_id")
-    grid = ids.select(F.col("chain_id").alias("source_chain_id")).crossJoin(
-        ids.select(F.col("chain_id").alias("destination_chain_id")))
+    # every ordered pair of the (fixed, size-checked) chain list: two explodes
+    # of the id list, no join
+    ids = chains.agg(F.sort_array(F.collect_list("chain_id")).alias("_ids"))
+    grid = (ids.select(F.explode("_ids").alias("source_chain_id"), "_ids")
+            .select("source_chain_id", F.explode("_ids").alias("destination_chain_id")))
     cells = grid.join(flows.select(*ROUTE, "transfers", "usd_volume"), ROUTE, "left").select(
         *ROUTE, F.coalesce("transfers", F.lit(0)).cast("long").alias("transfers"),
         F.coalesce("usd_volume", F.lit(0.0)).alias("usd_volume"))

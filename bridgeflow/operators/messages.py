@@ -131,8 +131,8 @@ def delay_stats(pairs: DataFrame) -> DataFrame:
 def stuck_messages(events: DataFrame) -> DataFrame:
     """Messages with a call and no execution at all, with their last stage and age.
 
-    Age is measured to the greatest event_time of the whole table (a single
-    global max, computed as a one-row aggregate and joined back).
+    Age is measured to the greatest event_time of the whole table (a scalar
+    subquery over a partial-combined max).
     """
     stage_rank = F.array_position(F.array(*[F.lit(s) for s in STAGE_ORDER]), F.col("event_kind"))
     per_msg = events.groupBy("message_id").agg(
@@ -142,12 +142,12 @@ def stuck_messages(events: DataFrame) -> DataFrame:
         F.first("message_source_chain_id").alias("source_chain_id"),
         F.first("message_destination_chain_id").alias("destination_chain_id"),
     ).where(F.col("called_at").isNotNull() & (F.col("_execs") == 0))
-    end = events.agg(F.max("event_time").alias("_end"))
-    return per_msg.crossJoin(F.broadcast(end)).select(
+    end = events.agg(F.max("event_time")).scalar()
+    return per_msg.select(
         "message_id", "source_chain_id", "destination_chain_id", "called_at",
         F.col("_last.event_kind").alias("last_stage"),
         F.col("_last.event_time").alias("last_event_at"),
-        hours_between("called_at", "_end").alias("age_hours"),
+        hours_between("called_at", end).alias("age_hours"),
     )
 
 

@@ -47,9 +47,9 @@ def kpis(valued: DataFrame) -> DataFrame:
         F.avg("usd_value").alias("mean_usd"),
         safe_ratio(F.count_if(F.col("status") == "executed"), F.count(F.lit(1))).alias("success_rate"),
     )
-    median = exact_quantiles(valued, [], "usd_value", [0.5]).select(F.col("value").alias("median_usd"))
-    return base.join(median, how="left").select(
-        "transfers", "usd_volume", "senders", "routes", "mean_usd", "median_usd", "success_rate")
+    median = exact_quantiles(valued, [], "usd_value", [0.5]).select(F.max("value")).scalar()
+    return base.select(
+        "transfers", "usd_volume", "senders", "routes", "mean_usd", median.alias("median_usd"), "success_rate")
 
 
 def volume_series(valued: DataFrame, grain: str = "day") -> DataFrame:
@@ -63,9 +63,8 @@ def volume_series(valued: DataFrame, grain: str = "day") -> DataFrame:
 
 def day_calendar(chains: DataFrame, start, end) -> DataFrame:
     """Every (day, chain_id) for days start..end inclusive and all chains."""
-    days = chains.sparkSession.range(1).select(
-        F.explode(F.sequence(date_lit(start), date_lit(end))).alias("day"))
-    return days.crossJoin(chains.select(F.col("chain_id").alias("source_chain_id")))
+    return chains.select(F.col("chain_id").alias("source_chain_id"),
+                         F.explode(F.sequence(date_lit(start), date_lit(end))).alias("day"))
 
 
 def volume_series_filled(valued: DataFrame, chains: DataFrame, start="2025-01-01", end="2025-06-30") -> DataFrame:
@@ -103,9 +102,8 @@ def moving_average(series: DataFrame, n: int = 7) -> DataFrame:
 def weekly_change(valued: DataFrame, chains: DataFrame, start="2024-12-30", end="2025-06-30") -> DataFrame:
     """Weekly USD volume per chain (zero-filled) against the previous week."""
     weekly = valued.groupBy(week_start("block_day").alias("week"), "source_chain_id").agg(_usd_volume())
-    weeks = chains.sparkSession.range(1).select(
-        F.explode(F.sequence(week_start(date_lit(start)), date_lit(end), F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    cal = weeks.crossJoin(chains.select(F.col("chain_id").alias("source_chain_id")))
+    cal = chains.select(F.col("chain_id").alias("source_chain_id"), F.explode(
+        F.sequence(week_start(date_lit(start)), date_lit(end), F.expr("INTERVAL 7 DAYS"))).alias("week"))
     filled = cal.join(weekly, ["week", "source_chain_id"], "left").select(
         "week", "source_chain_id", F.coalesce("usd_volume", F.lit(0.0)).alias("usd_volume"))
     prev = F.lag("usd_volume").over(Window.partitionBy("source_chain_id").orderBy("week"))
@@ -206,12 +204,14 @@ def top_senders_share(valued: DataFrame, k: int = 20) -> DataFrame:
         F.count_distinct("source_chain_id", "destination_chain_id").alias("routes"),
         F.count_distinct("symbol").alias("tokens"),
     )
-    total = per.agg(F.sum("usd_volume").alias("_total"))
+    total = per.agg(F.sum("usd_volume")).scalar()
+    # distributed top-k (each task keeps its k best, then one merge), then rank
+    # the k survivors; no window over all senders
+    best = per.orderBy(F.col("usd_volume").desc(), F.col("sender").asc()).limit(k)
     w = Window.orderBy(F.col("usd_volume").desc(), F.col("sender").asc())
-    top = per.select("*", F.row_number().over(w).alias("rank")).where(F.col("rank") <= k)
-    top = top.crossJoin(F.broadcast(total)).select(
-        F.col("rank").cast("int"), "sender", "transfers", "usd_volume",
-        safe_ratio(F.col("usd_volume"), F.col("_total")).alias("share"), "routes", "tokens")
+    top = best.select(
+        F.row_number().over(w).cast("int").alias("rank"), "sender", "transfers", "usd_volume",
+        safe_ratio(F.col("usd_volume"), total).alias("share"), "routes", "tokens")
     cum = F.sum("share").over(Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, 0))
     return top.select("*", cum.alias("cum_share"))
 

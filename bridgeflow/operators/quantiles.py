@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgeflow.session import ensure_checkpoint_dir
-from bridgeflow.functions.constants import constant_table
 
 # Largest group that may be answered by Spark's in-memory ``percentile``
 # (its buffer holds one entry per distinct value of the group).
@@ -70,8 +69,7 @@ def sorted_quantiles(data: DataFrame, by: list[str], qs: list[float]) -> DataFra
         F.sum("_c").over(w_all).alias("_m"),
     )
     groups = parts.select(*by, "_m").distinct()
-    q_tab = constant_table(spark, [("q", "double")], [(float(q),) for q in qs])
-    targets = groups.crossJoin(F.broadcast(q_tab)).select(
+    targets = groups.select(*by, "_m", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q")).select(
         *by, "q", "_m",
         (F.col("q") * (F.col("_m") - 1)).alias("_pos"),
     ).select(

@@ -51,10 +51,9 @@ def heavy_hitters(df: DataFrame, column: str, phi: float = 0.005) -> DataFrame:
     """
     k = max(1, math.ceil(2.0 / phi) - 1)
     summaries = df.select(column).mapInPandas(_summarize(column, k), _SUMMARY_SCHEMA)
-    totals = summaries.where(F.col("kind") != "item").groupBy().agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == "decrement", F.col("cnt"))), F.lit(0)).alias("_d"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "total", F.col("cnt"))), F.lit(0)).alias("_n"))
+    summaries = summaries.checkpoint(eager=True)
+    decrements = summaries.where(F.col("kind") == "decrement").agg(F.coalesce(F.sum("cnt"), F.lit(0))).scalar()
+    total = summaries.where(F.col("kind") == "total").agg(F.coalesce(F.sum("cnt"), F.lit(0))).scalar()
     items = summaries.where(F.col("kind") == "item").groupBy("item").agg(F.sum("cnt").alias("_mg"))
-    est = items.crossJoin(F.broadcast(totals)).select(
-        "item", (F.col("_mg") + F.col("_d")).cast("long").alias("est_count"), "_n")
-    return est.where(F.col("est_count") >= F.lit(phi) * F.col("_n")).select("item", "est_count")
+    est = items.select("item", (F.col("_mg") + decrements).cast("long").alias("est_count"))
+    return est.where(F.col("est_count") >= F.lit(phi) * total).select("item", "est_count")

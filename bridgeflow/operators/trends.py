@@ -92,9 +92,7 @@ def forecast_routes(valid: DataFrame, horizon_days: int = 14, history_days: int
     per_dow = daily.groupBy(*ROUTE, dow.alias("dow")).agg(F.sum("y").alias("dow_sum"))
     days_per_dow = {d: sum(1 for t in range(n) if (t + start_d.weekday()) % 7 == d) for d in range(7)}
     dow_count = F.element_at(F.array(*[F.lit(float(days_per_dow[d])) for d in range(7)]), F.col("dow") + 1)
-    spark = valid.sparkSession
-    future = spark.range(n, n + horizon_days).select(F.col("id").cast("int").alias("t"))
-    grid = fit.crossJoin(F.broadcast(future)).select(
+    grid = fit.select("*", F.explode(F.sequence(F.lit(n), F.lit(n + horizon_days - 1))).alias("t")).select(
         "*", F.pmod(F.col("t") + F.lit(start_d.weekday()), F.lit(7)).alias("dow"))
     with_dow = grid.join(per_dow, ROUTE + ["dow"], "left")
     factor = F.when(F.col("mean") > 0,
