@@ -18,6 +18,31 @@ from bridgeflow.functions.text import norm_symbol
 from bridgeflow.functions.timeparts import MICROS_PER_SECOND, whole_seconds_between
 
 DEFAULT_BUCKET_SECONDS = 6 * 3600
+MIN_BUCKET_SECONDS = 60
+# rows of one token that one window partition of the as-of join should hold at most
+TARGET_ROWS_PER_BUCKET = 1_000_000
+# share of all rows a single token is assumed to carry at worst
+HOT_KEY_SHARE = 1 / 3
+
+
+def choose_bucket_seconds(rows: int, span_seconds: float) -> int:
+    """Bucket width for ``asof_join`` so a hot token's bucket stays near the target size.
+
+    With ``rows`` transfers over ``span_seconds`` and one token holding up to
+    a third of them, a bucket of width b holds about rows / 3 * b / span rows
+    of that token.  The width is clamped to [1 minute, 6 hours].
+    """
+    if rows <= 0 or span_seconds <= 0:
+        return DEFAULT_BUCKET_SECONDS
+    width = TARGET_ROWS_PER_BUCKET * span_seconds / (rows * HOT_KEY_SHARE)
+    return int(max(MIN_BUCKET_SECONDS, min(DEFAULT_BUCKET_SECONDS, width)))
+
+
+def bucket_seconds_for(transfers: DataFrame) -> int:
+    """Measure rows and time span of ``transfers`` (one column-pruned pass) and pick a width."""
+    row = transfers.agg(F.count(F.lit(1)).alias("n"),
+                        (F.unix_micros(F.max("block_time")) - F.unix_micros(F.min("block_time"))).alias("us")).first()
+    return choose_bucket_seconds(int(row["n"] or 0), float(row["us"] or 0) / 1e6)
 
 
 def clean_prices(raw_prices: DataFrame, tokens: DataFrame) -> DataFrame:

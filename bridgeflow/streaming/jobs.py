@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,15 +107,18 @@ SESSION_STATE = T.StructType([
 
 
 def _merge_sessions(spans: list[tuple[int, int, int]], gap_us: int) -> list[tuple[int, int, int]]:
-    """Merge (start, last, count) spans whose gap is at most ``gap_us``."""
-    merged: list[list[int]] = []
-    for start, last, count in sorted(spans):
-        if merged and start - merged[-1][1] <= gap_us:
-            merged[-1][1] = max(merged[-1][1], last)
-            merged[-1][2] += count
-        else:
-            merged.append([start, last, count])
-    return [tuple(m) for m in merged]
+    """Merge (start, last, count) spans whose gap is at most ``gap_us`` (vectorised)."""
+    if not spans:
+        return []
+    arr = np.asarray(spans, dtype=np.int64)
+    arr = arr[np.lexsort((arr[:, 1], arr[:, 0]))]
+    starts, lasts, counts = arr[:, 0], arr[:, 1], arr[:, 2]
+    reach = np.maximum.accumulate(lasts)
+    new = np.ones(len(arr), dtype=bool)
+    new[1:] = starts[1:] - reach[:-1] > gap_us
+    heads = np.flatnonzero(new)
+    return list(zip(starts[heads].tolist(), np.maximum.reduceat(lasts, heads).tolist(),
+                    np.add.reduceat(counts, heads).tolist()))
 
 
 def _session_updater(gap_us: int):
@@ -134,7 +138,8 @@ def _session_updater(gap_us: int):
             return
         new_points = []
         for pdf in batches:
-            new_points.extend((int(t), int(t), 1) for t in pdf["t_us"].tolist())
+            t = pdf["t_us"].to_numpy(dtype=np.int64)
+            new_points.extend(zip(t.tolist(), t.tolist(), [1] * len(t)))
         sessions = _merge_sessions(old + new_points, gap_us)
         old_by_start = {s[0]: s for s in old}
         new_starts = {s[0] for s in sessions}

@@ -17,12 +17,24 @@ from bridgeflow.session import ensure_checkpoint_dir
 from bridgeflow.sources.files import read_raw
 
 
+_BUCKETS: dict[tuple, int] = {}
+
+
 class TransferData:
-    def __init__(self, spark: SparkSession, data_dir: str,
-                 price_bucket_seconds: int = pricing.DEFAULT_BUCKET_SECONDS):
+    def __init__(self, spark: SparkSession, data_dir: str, price_bucket_seconds: int | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.price_bucket_seconds = price_bucket_seconds
+        self._price_bucket_seconds = price_bucket_seconds
+
+    @cached_property
+    def price_bucket_seconds(self) -> int:
+        """Time bucket of the as-of price join, sized from the raw feed unless given."""
+        if self._price_bucket_seconds:
+            return self._price_bucket_seconds
+        key = (self.spark.sparkContext.applicationId, self.data_dir)
+        if key not in _BUCKETS:
+            _BUCKETS[key] = pricing.bucket_seconds_for(self.raw_transfers)
+        return _BUCKETS[key]
 
     # raw tables -----------------------------------------------------------
     @cached_property

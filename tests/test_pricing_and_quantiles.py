@@ -108,3 +108,15 @@ def test_sorted_path_matches_in_memory_path(spark):
     assert small.keys() == big.keys()
     for k, v in small.items():
         assert big[k] == pytest.approx(v, rel=1e-12, abs=1e-12)
+
+
+def test_bucket_width_shrinks_with_volume():
+    from bridgeflow.operators.pricing import choose_bucket_seconds
+
+    half_year = 181 * 86400
+    assert choose_bucket_seconds(60_000, half_year) == 6 * 3600
+    assert choose_bucket_seconds(10**12, half_year) == 60
+    mid = choose_bucket_seconds(10**10, half_year)
+    assert 60 < mid < 6 * 3600
+    # a hot token's rows per bucket stay near the target
+    assert 10**10 / 3 * mid / half_year <= 1_000_000 * 1.01

@@ -121,3 +121,9 @@ def test_message_streams_equal_batch(spark, sf0001, event_feed, duck, tmp_path):
 def test_latest_status_upsert_equals_curated(spark, sf0001, duck):
     assert not diff(reports.stream_latest_status_upsert(spark, sf0001), duck,
                     stream_sql.STREAM_LATEST_STATUS_UPSERT_SQL)
+
+
+def test_session_merge_rule():
+    gap = 30 * 60 * 1_000_000
+    spans = [(0, 0, 1), (gap, gap, 1), (3 * gap, 3 * gap, 1), (2 * gap + 1, 2 * gap + 1, 1), (10 * gap, 11 * gap, 4)]
+    assert jobs._merge_sessions(spans, gap) == [(0, gap, 2), (2 * gap + 1, 3 * gap, 2), (10 * gap, 11 * gap, 4)]
