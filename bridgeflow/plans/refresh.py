@@ -106,3 +106,14 @@ FROM valued GROUP BY 1, 2, 3, 4
 
 
 DAILY_ROUTE_STATS_SQL = _daily_route_stats_sql()
+
+
+def write_partitioned(df: DataFrame, path: str, by: list[str], replace_only_written: bool = True) -> None:
+    """Save ``df`` partitioned by ``by``.
+
+    With ``replace_only_written`` (dynamic overwrite) only the partitions
+    present in ``df`` are replaced and all others are kept; otherwise the
+    whole table is replaced.
+    """
+    mode = "dynamic" if replace_only_written else "static"
+    df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*by).parquet(path)

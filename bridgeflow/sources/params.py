@@ -36,3 +36,13 @@ def transfers_by_route(spark: SparkSession, transfers: DataFrame, aliases: DataF
         "end": to_utc_datetime(end),
     }
     return spark.sql(ROUTE_BY_TOKEN_SQL, args=args, transfers=transfers, aliases=aliases)
+
+
+def run_bound(spark: SparkSession, sql: str, args: dict | None = None, **frames: DataFrame) -> DataFrame:
+    """Run ``sql`` with named parameters (``:name``) bound as literals.
+
+    DataFrames passed as keyword arguments are referenced in the text as
+    ``{name}``.  Values are never pasted into the text, so a value holding
+    quotes or SQL can only fail to match.
+    """
+    return spark.sql(sql, args=args or {}, **frames)
