@@ -15,7 +15,8 @@ edges from lower to higher (degree, id), so a hub's out-list stays short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -29,6 +30,19 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _pinned(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a reused table by ``key`` and keep it in executor memory/disk.
+
+    The input is a checkpointed table, so a lost cached block is rebuilt from
+    the checkpoint files, not from the whole lineage.  Joins on ``key``
+    against it then shuffle only the other side.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pinned = df.repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
+    pinned.count()
+    return pinned
+
+
 # PageRank --------------------------------------------------------------------
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "n",
@@ -45,12 +59,13 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w"))
     out_w = e.groupBy("u").agg(F.sum("w").alias("_out"))
-    e = _cut(e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("_out")).alias("p")))
+    e = _pinned(_cut(e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("_out")).alias("p"))), "u")
     nodes = e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct()
     nodes = nodes.join(out_w.select(F.col("u").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-    nodes = _cut(nodes.select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    nodes = _pinned(_cut(nodes.select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))), "node")
     n_nodes = nodes.count()
     if n_nodes == 0:
+        e.unpersist()
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     ranks = _cut(nodes.select("node", "has_out", F.lit(1.0 / n_nodes).alias("rank")))
     for _ in range(rounds):
@@ -60,6 +75,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
                    .groupBy(F.col("v").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
         ranks = _cut(nodes.join(contrib, "node", "left").select(
             "node", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
+    e.unpersist()
+    nodes.unpersist()
     return ranks.select("node", "rank")
 
 
@@ -89,6 +106,7 @@ def connected_components(und: DataFrame, extra_nodes: DataFrame | None = None, s
     if edges is None:
         both_directions(und).write.mode("overwrite").parquet(f"{state_dir}/edges")
         edges = spark.read.parquet(f"{state_dir}/edges")
+    edges = _pinned(edges, "u")
     progress = _read_or_none(spark, f"{state_dir}/progress")
     last = progress.agg(F.max("round").alias("r"), F.max_by("done", "round").alias("d")).first() if progress else None
     if last is not None and last["r"] is not None:
@@ -123,6 +141,7 @@ def connected_components(und: DataFrame, extra_nodes: DataFrame | None = None, s
         spark.createDataFrame([(rnd, done)], "round int, done boolean").write.mode("append").parquet(
             f"{state_dir}/progress")
         labels = new.select("node", "label")
+    edges.unpersist()
     return labels.select("node", F.col("label").alias("component"))
 
 
@@ -213,7 +232,7 @@ def label_propagation(und: DataFrame, rounds: int = 10) -> DataFrame:
     least label at that weight), both combined map-side, so a hub with many
     neighbours is never gathered in one place.  Output (node, label).
     """
-    e = _cut(both_directions(und, "w"))
+    e = _pinned(_cut(both_directions(und, "w")), "u")
     labels = _cut(e.select(F.col("u").alias("node")).distinct().select("node", F.col("node").alias("label")))
     for _ in range(rounds):
         votes = (e.join(labels.select(F.col("node").alias("u"), F.col("label").alias("_l")), "u")
@@ -222,6 +241,7 @@ def label_propagation(und: DataFrame, rounds: int = 10) -> DataFrame:
         pick = (votes.join(top, "node").where(F.col("_w") == F.col("_mw"))
                 .groupBy("node").agg(F.min("_l").alias("label")))
         labels = _cut(pick)
+    e.unpersist()
     return labels
 
 
