@@ -33,13 +33,25 @@ _DATA: dict[tuple, TransferData] = {}
 
 
 def _data(spark: SparkSession, data_dir: str) -> TransferData:
-    """Shared lazy inputs per application and folder (plans only, no cached data)."""
+    """Shared lazy inputs per application and folder (plans only, no cached data).
+
+    The plans keep the file listing taken when they were built; call
+    ``forget_inputs`` after new files land in ``data_dir`` so later reports
+    list the folder again.
+    """
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _DATA:
         _DATA[key] = TransferData(spark, data_dir)
     return _DATA[key]
 
 
+def forget_inputs(spark: SparkSession, data_dir: str | None = None) -> None:
+    """Drop the shared input plans (of one folder, or all) so the next report re-reads the files."""
+    app = spark.sparkContext.applicationId
+    for key in [k for k in _DATA if k[0] == app and (data_dir is None or k[1] == data_dir)]:
+        del _DATA[key]
+
+
 def _fingerprint(spark: SparkSession, data_dir: str) -> str:
     """Identity of the raw input files, for state that a rerun may resume."""
     names = ["chains", "tokens", "token_transfers", "message_events", "token_prices"]
