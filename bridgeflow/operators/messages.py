@@ -187,13 +187,13 @@ def gas_by_route(events: DataFrame) -> DataFrame:
 
 
 def called_messages(events: DataFrame) -> DataFrame:
-    """One row per message with a called event: earliest call, chains, caller."""
+    """One row per message with a called event: earliest call, chains, lower-cased caller."""
     return events.where(F.col("event_kind") == "called").groupBy("message_id").agg(
         F.min_by(F.struct("event_time", "sender"), F.col("event_time")).alias("_c"),
         F.first("message_source_chain_id").alias("source_chain_id"),
         F.first("message_destination_chain_id").alias("destination_chain_id"),
     ).select("message_id", F.col("_c.event_time").alias("called_at"), "source_chain_id",
-             "destination_chain_id", norm_key(F.col("_c.sender")).alias("actor"))
+             "destination_chain_id", F.lower(F.col("_c.sender")).alias("actor"))
 
 
 KEPT_EVENTS_CTE = """
@@ -311,7 +311,7 @@ SELECT 'transfer' AS kind, tx_hash || '-' || CAST(log_index AS VARCHAR) AS ref,
        source_chain_id, destination_chain_id, sender_key AS actor, symbol, amount FROM valid
 UNION ALL
 SELECT 'message', message_id, min(event_time), any_value(message_source_chain_id),
-       any_value(message_destination_chain_id), lower(trim(arg_min(sender, event_time))), NULL, NULL
+       any_value(message_destination_chain_id), lower(arg_min(sender, event_time)), NULL, NULL
 FROM kept WHERE event_kind = 'called' GROUP BY message_id
 """
 
