@@ -74,7 +74,7 @@ FROM fe JOIN fc USING (message_id)
 
 STREAM_STUCK_MESSAGE_ALERTS_SQL = """
 WITH ev AS (SELECT DISTINCT message_id, event_kind, tx_hash, event_time FROM message_events),
-wm AS (SELECT max(event_time) - INTERVAL 2 DAY AS w FROM ev),
+wm AS (SELECT max(event_time) - INTERVAL 48 HOUR AS w FROM ev),
 calls AS (SELECT message_id, min(event_time) AS called_at, min(event_time) + INTERVAL 6 HOUR AS deadline
           FROM ev WHERE event_kind = 'called' GROUP BY 1),
 cand AS (SELECT c.* FROM calls c, wm WHERE c.deadline <= wm.w
