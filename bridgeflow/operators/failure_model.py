@@ -75,4 +75,9 @@ def score_messages(model: PipelineModel, features: DataFrame) -> DataFrame:
 def failure_scores(events: DataFrame) -> DataFrame:
     """Fit on all called messages and score each of them."""
     feats = message_features(events).checkpoint(eager=True)
+    if feats.limit(1).count() == 0:
+        # nothing to learn from: an empty score table with the usual columns
+        return feats.select(
+            "message_id", "source_chain_id", "destination_chain_id", "sender", "payload_bytes", "gas_paid",
+            F.col("label").cast("int").alias("never_executed"), F.lit(None).cast("double").alias("p_never_executed"))
     return score_messages(fit_failure_model(feats), feats)

@@ -40,7 +40,7 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float],
     """
     data = df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     largest = data.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is not None and largest <= max_in_memory_group:
+    if largest is None or largest <= max_in_memory_group:
         agg = data.groupBy(*by).agg(
             F.percentile(F.col("_v"), F.array(*[F.lit(float(q)) for q in qs])).alias("_vals"),
             F.count(F.lit(1)).alias("n"))

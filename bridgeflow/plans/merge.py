@@ -14,11 +14,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from bridgeflow.functions.timeparts import utc_day
 from bridgeflow.operators.curated import TRANSFER_KEY, latest_per_key
 from bridgeflow.session import ensure_checkpoint_dir
+from bridgeflow.sources.files import read_stored
+from bridgeflow.sources.schemas import TOKEN_TRANSFERS
 
 PARTITIONS = ["block_day", "_bucket"]
 # above this many touched partitions the merge reads the whole table instead of a listed subset
@@ -63,6 +66,10 @@ def merge_deliveries(batch: DataFrame, target: str, buckets: int = 1) -> int:
     return len(listed)
 
 
+STORED_SCHEMA = T.StructType(TOKEN_TRANSFERS.fields + [
+    T.StructField("block_day", T.DateType()), T.StructField("_bucket", T.IntegerType())])
+
+
 def stored_current(spark: SparkSession, target: str) -> DataFrame:
-    """The stored current transfers (raw columns) of a merge target."""
-    return spark.read.parquet(target).drop("_bucket", "block_day")
+    """The stored current transfers (raw columns) of a merge target; empty if none were stored."""
+    return read_stored(spark, target, STORED_SCHEMA).drop("_bucket", "block_day")

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from bridgeflow.functions.timeparts import utc_day, utc_instant
@@ -15,6 +16,13 @@ from bridgeflow.operators.curated import CURATED_COLUMNS
 # above this many touched days a refresh recomputes the whole table
 MAX_LISTED_DAYS = 100_000
 
+DAILY_ROUTE_STATS_SCHEMA = T.StructType([
+    T.StructField("source_chain_id", T.LongType()), T.StructField("destination_chain_id", T.LongType()),
+    T.StructField("symbol", T.StringType()), T.StructField("transfers", T.LongType()),
+    T.StructField("successes", T.LongType()), T.StructField("amount", T.DoubleType()),
+    T.StructField("usd_volume", T.DoubleType()), T.StructField("senders", T.LongType()),
+    T.StructField("block_day", T.DateType())])
+
 
 def daily_route_stats(valued: DataFrame) -> DataFrame:
     """Per (block_day, route, token): transfers, successes, amount, USD volume, senders."""
@@ -73,7 +81,8 @@ def refresh_daily_route_stats(raw: DataFrame, aliases: DataFrame, tokens: DataFr
     new_mark = raw.agg(F.max("ingested_at")).first()[0]
     spark.createDataFrame([(new_mark,)], "high_water timestamp").write.mode("append").parquet(state_path)
     if day_list is None:
-        day_list = [r[0] for r in spark.read.parquet(table).select("block_day").distinct().collect()]
+        stored = _read_or_none(spark, table)
+        day_list = [] if stored is None else [r[0] for r in stored.select("block_day").distinct().collect()]
     return {"days_written": len(day_list), "high_water": new_mark}
 
 

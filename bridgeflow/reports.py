@@ -20,7 +20,8 @@ from bridgeflow.operators.quantiles import approx_quantiles, exact_quantiles
 from bridgeflow.plans import dashboard, merge, refresh
 from bridgeflow.session import work_dir
 from bridgeflow.sources import params
-from bridgeflow.sources.files import input_fingerprint, table_path
+from bridgeflow.functions.timeparts import utc_day
+from bridgeflow.sources.files import input_fingerprint, read_stored, table_path
 from bridgeflow.sources.schemas import MESSAGE_EVENTS, TOKEN_TRANSFERS
 from bridgeflow.streaming import jobs as stream_jobs
 from bridgeflow.streaming import sinks
@@ -463,14 +464,17 @@ def write_curated_transfers(spark: SparkSession, data_dir: str, table: str | Non
     table = table or f"{base}/transfers"
     quarantine_table = quarantine_table or f"{base}/quarantine"
     refresh.write_curated(d.valid_transfers, d.quarantine, table, quarantine_table)
-    return spark.read.parquet(table).select(*curated.CURATED_COLUMNS)
+    return read_stored(spark, table, d.valid_transfers.select(*curated.CURATED_COLUMNS).schema).select(
+        *curated.CURATED_COLUMNS)
 
 
 def write_message_events(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write the curated event table partitioned by event date; return it."""
     table = table or f"{work_dir(spark, 'curated')}/message_events"
-    refresh.write_events(_data(spark, data_dir).kept_events, table)
-    return spark.read.parquet(table).select(*messages.KEPT_EVENT_COLUMNS)
+    kept = _data(spark, data_dir).kept_events
+    refresh.write_events(kept, table)
+    schema = kept.select("*", utc_day("event_time").alias("event_day")).schema
+    return read_stored(spark, table, schema).select(*messages.KEPT_EVENT_COLUMNS)
 
 
 def merge_transfer_batch(spark: SparkSession, data_dir: str, cutoff="2025-04-01", target: str | None = None,
@@ -499,7 +503,7 @@ def refresh_daily_route_stats(spark: SparkSession, data_dir: str, table: str | N
     table = table or f"{work_dir(spark, 'daily-route-stats')}/table"
     refresh.refresh_daily_route_stats(d.raw_transfers, d.aliases, d.tokens, d.clean_prices, table, first_up_to)
     refresh.refresh_daily_route_stats(d.raw_transfers, d.aliases, d.tokens, d.clean_prices, table)
-    return spark.read.parquet(table).select(
+    return read_stored(spark, table, refresh.DAILY_ROUTE_STATS_SCHEMA).select(
         "block_day", "source_chain_id", "destination_chain_id", "symbol", "transfers", "successes", "amount",
         "usd_volume", "senders")
 

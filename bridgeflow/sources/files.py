@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from bridgeflow.sources.schemas import RAW_SCHEMAS
 
@@ -105,3 +106,15 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
                .select("path", "length", "modificationTime").collect())
     parts = sorted(f"{r.path}|{r.length}|{r.modificationTime}" for r in listing)
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table this library wrote, with the schema it was written with.
+
+    A partitioned write of no rows leaves no data files, and a table not
+    written yet has no folder; both read back as an empty table.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
