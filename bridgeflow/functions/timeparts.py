@@ -105,3 +105,15 @@ def utc_instant(value) -> Column:
 
 def date_lit(value) -> Column:
     return F.lit(to_date(value)).cast("date")
+
+
+def in_time_range(start, end, ts: str = "block_time", day: str = "block_day") -> Column:
+    """start <= ts < end, plus the matching bound on the UTC day column.
+
+    The day bound is implied by the time bound; it lets a table partitioned
+    by the day column skip every partition outside the range.
+    """
+    lo, hi = to_utc_datetime(start), to_utc_datetime(end)
+    last_day = (hi - dt.timedelta(microseconds=1)).date()
+    return ((F.col(ts) >= utc_instant(lo)) & (F.col(ts) < utc_instant(hi))
+            & (F.col(day) >= date_lit(lo.date())) & (F.col(day) <= date_lit(last_day)))

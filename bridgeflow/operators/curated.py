@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bridgeflow.functions.text import norm_key
 from bridgeflow.functions.timeparts import utc_day
@@ -28,6 +29,17 @@ CURATED_COLUMNS = [
 # Kept alongside the curated columns for reports that need them.
 EXTRA_COLUMNS = ["deposit_address"]
 
+# Schema of the stored curated table (partition column block_day last).
+STORED_SCHEMA = T.StructType([
+    T.StructField("tx_hash", T.StringType()), T.StructField("log_index", T.IntegerType()),
+    T.StructField("block_time", T.TimestampType()), T.StructField("source_chain_id", T.LongType()),
+    T.StructField("destination_chain_id", T.LongType()), T.StructField("sender_key", T.StringType()),
+    T.StructField("recipient", T.StringType()), T.StructField("symbol", T.StringType()),
+    T.StructField("amount", T.DoubleType()), T.StructField("fee", T.DoubleType()),
+    T.StructField("transfer_type", T.StringType()), T.StructField("status", T.StringType()),
+    T.StructField("ingested_at", T.TimestampType()), T.StructField("deposit_address", T.StringType()),
+    T.StructField("block_day", T.DateType())])
+
 QUARANTINE_COLUMNS = [
     "tx_hash", "log_index", "reason", "raw_source_chain", "raw_destination_chain", "raw_denom", "ingested_at",
 ]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgeflow.functions.text import norm_key, safe_ratio
-from bridgeflow.functions.timeparts import date_lit, month_start, utc_instant
+from bridgeflow.functions.timeparts import date_lit, in_time_range, month_start
 from bridgeflow.operators.curated import CURATED_CTE as _CURATED_CTE
 from bridgeflow.operators.pricing import VALUED_CTE as _VALUED_CTE
 from bridgeflow.functions.constants import constant_table
@@ -140,9 +140,8 @@ def fee_revenue(valued: DataFrame) -> DataFrame:
 def route_changes(valid: DataFrame, p1=("2025-01-01", "2025-04-01"), p2=("2025-04-01", "2025-07-01"),
                   min_transfers: int = 1) -> DataFrame:
     """Routes kept, gained or lost between two half-open periods."""
-    t = F.col("block_time")
-    in1 = (t >= utc_instant(p1[0])) & (t < utc_instant(p1[1]))
-    in2 = (t >= utc_instant(p2[0])) & (t < utc_instant(p2[1]))
+    in1 = in_time_range(*p1)
+    in2 = in_time_range(*p2)
     per = valid.where(in1 | in2).groupBy(*ROUTE).agg(
         F.count_if(in1).alias("transfers_1"), F.count_if(in2).alias("transfers_2"))
     a1 = F.col("transfers_1") >= min_transfers
@@ -265,8 +264,7 @@ def dashboard_filter(valid: DataFrame, aliases: DataFrame, start="2025-03-01", e
     list entries are matched case-insensitively after trimming, chain entries
     by name or alias.  The resolved id lists are tiny and join map-side.
     """
-    t = F.col("block_time")
-    df = valid.where((t >= utc_instant(start)) & (t < utc_instant(end)))
+    df = valid.where(in_time_range(start, end))
     if src:
         df = df.join(F.broadcast(_resolve_names(list(src), aliases).withColumnRenamed("chain_id", "source_chain_id")),
                      "source_chain_id", "left_semi")

@@ -9,6 +9,8 @@ with the fixed chain list; both are bounded by parameters, not by the data.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +18,11 @@ from bridgeflow.functions.text import safe_ratio
 from bridgeflow.functions.timeparts import (
     bucket_start,
     date_lit,
+    in_time_range,
     iso_weekday,
     month_start,
+    to_utc_datetime,
     utc_hour,
-    utc_instant,
     week_start,
 )
 from bridgeflow.operators.curated import CURATED_CTE as _CURATED_CTE
@@ -120,12 +123,11 @@ def kpi_delta(valued: DataFrame, as_of="2025-07-01T00:00:00", n_days: int = 30)
     A single pass with conditional aggregates; the scan only reads the two
     windows (the time filter is pushed to the source).
     """
-    end = utc_instant(as_of)
-    mid = end - F.make_dt_interval(days=F.lit(n_days))
-    start = mid - F.make_dt_interval(days=F.lit(n_days))
-    t = F.col("block_time")
-    cur = (t >= mid) & (t < end)
-    sel = valued.where((t >= start) & (t < end)).select(
+    end_at = to_utc_datetime(as_of)
+    mid_at = end_at - dt.timedelta(days=n_days)
+    start_at = mid_at - dt.timedelta(days=n_days)
+    cur = in_time_range(mid_at, end_at)
+    sel = valued.where(in_time_range(start_at, end_at)).select(
         "sender_key", "usd_value", "source_chain_id", "destination_chain_id",
         F.when(cur, F.lit("current")).otherwise(F.lit("previous")).alias("_w"))
     agg = sel.groupBy().agg(*[

@@ -11,7 +11,7 @@ from pyspark.sql.utils import AnalysisException
 
 from bridgeflow.functions.timeparts import utc_day, utc_instant
 from bridgeflow.operators import curated, pricing
-from bridgeflow.operators.curated import CURATED_COLUMNS
+from bridgeflow.operators.curated import CURATED_COLUMNS, EXTRA_COLUMNS
 
 # above this many touched days a refresh recomputes the whole table
 MAX_LISTED_DAYS = 100_000
@@ -92,8 +92,8 @@ def write_curated(valid: DataFrame, quarantine: DataFrame, table: str, quarantin
     Both are replaced as a whole, so a rerun on the same input gives the same
     tables.
     """
-    valid.select(*CURATED_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .partitionBy("block_day").parquet(table)
+    valid.select(*CURATED_COLUMNS, *EXTRA_COLUMNS).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static").partitionBy("block_day").parquet(table)
     quarantine.write.mode("overwrite").parquet(quarantine_table)
 
 

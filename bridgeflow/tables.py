@@ -14,17 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from bridgeflow.operators import curated, messages, pricing
 from bridgeflow.operators.dimensions import chain_aliases, checked_broadcast
 from bridgeflow.session import ensure_checkpoint_dir
-from bridgeflow.sources.files import read_raw
+from bridgeflow.sources.files import read_raw, read_stored
 
 
 _BUCKETS: dict[tuple, int] = {}
 
 
 class TransferData:
-    def __init__(self, spark: SparkSession, data_dir: str, price_bucket_seconds: int | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, price_bucket_seconds: int | None = None,
+                 curated_table: str | None = None):
+        """``curated_table``: a stored curated transfer table (as written by
+        ``write_curated``) to use instead of curating the raw transfers; its
+        ``block_day`` partitions let time-bounded reports skip the rest."""
         self.spark = spark
         self.data_dir = data_dir
         self._price_bucket_seconds = price_bucket_seconds
+        self.curated_table = curated_table
 
     @cached_property
     def price_bucket_seconds(self) -> int:
@@ -70,6 +75,9 @@ class TransferData:
 
     @cached_property
     def valid_transfers(self) -> DataFrame:
+        if self.curated_table:
+            return read_stored(self.spark, self.curated_table, curated.STORED_SCHEMA).select(
+                *curated.CURATED_COLUMNS, *curated.EXTRA_COLUMNS)
         return curated.valid_transfers(self.resolved_transfers)
 
     @cached_property
