@@ -128,11 +128,10 @@ def connected_components(und: DataFrame, extra_nodes: DataFrame | None = None, s
         nbr = (edges.join(labels.select(F.col("node").alias("u"), F.col("label").alias("_l")), "u")
                .groupBy(F.col("v").alias("node")).agg(F.min("_l").alias("_nl")))
         step = labels.join(nbr, "node", "left").select(
-            "node", F.least("label", F.coalesce("_nl", "label")).alias("label"))
+            "node", F.least("label", F.coalesce("_nl", "label")).alias("label"), F.col("label").alias("_old"))
         hop = step.select(F.col("node").alias("_n2"), F.col("label").alias("_l2"))
-        old = labels.select("node", F.col("label").alias("_old"))
         jumped = step.join(hop, step["label"] == hop["_n2"], "left").select(
-            "node", F.least("label", F.coalesce("_l2", "label")).alias("label")).join(old, "node").select(
+            "node", F.least("label", F.coalesce("_l2", "label")).alias("label"), "_old").select(
             "node", "label", (F.col("label") != F.col("_old")).alias("changed"))
         rnd += 1
         jumped.write.mode("overwrite").parquet(f"{state_dir}/round={rnd}")
