@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bridgeflow.functions.jsonfields import json_fields
-from bridgeflow.functions.text import norm_key
 from bridgeflow.functions.timeparts import hours_between, month_start, utc_day, whole_seconds_between
 from bridgeflow.operators.dimensions import resolve_chain
 
