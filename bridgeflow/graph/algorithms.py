@@ -82,7 +82,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
 
 # Connected components ----------------------------------------------------------
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The parquet table at ``path``, or None when nothing readable is stored there."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -102,12 +103,12 @@ def connected_components(und: DataFrame, extra_nodes: DataFrame | None = None, s
     spark = und.sparkSession
     if state_dir is None:
         state_dir = work_dir(spark, "components")
-    edges = _read_or_none(spark, f"{state_dir}/edges")
+    edges = read_or_none(spark, f"{state_dir}/edges")
     if edges is None:
         both_directions(und).write.mode("overwrite").parquet(f"{state_dir}/edges")
         edges = spark.read.parquet(f"{state_dir}/edges")
     edges = _pinned(edges, "u")
-    progress = _read_or_none(spark, f"{state_dir}/progress")
+    progress = read_or_none(spark, f"{state_dir}/progress")
     last = progress.agg(F.max("round").alias("r"), F.max_by("done", "round").alias("d")).first() if progress else None
     if last is not None and last["r"] is not None:
         rnd, done = last["r"], last["d"]

@@ -359,14 +359,24 @@ def address_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def address_components(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Components of the address graph; rounds are stored and a rerun resumes."""
+    """Components of the address graph, written as a table below ``state_dir``.
+
+    Every propagation round is stored there too, so a run stopped half way
+    resumes from its last stored round, and a finished run's table is reused.
+    """
     d = _data(spark, data_dir)
     if state_dir is None:
         state_dir = work_dir(spark, f"address-components-{_fingerprint(spark, data_dir)}", fresh=False)
+    table = f"{state_dir}/component_table"
+    stored = algorithms.read_or_none(spark, table)
+    if stored is not None:
+        return stored
     labels = algorithms.connected_components(
         gedges.undirected_edges(d.valid_transfers), gedges.self_only_addresses(d.valid_transfers), state_dir)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select(F.col("node").alias("address"), "component", "size")
+    labels.join(sizes, "component").select(F.col("node").alias("address"), "component", "size") \
+        .write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
 
 
 def address_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
