@@ -16,12 +16,12 @@ edges from lower to higher (degree, id), so a hub's out-list stays short.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from bridgeflow.graph.edges import both_directions, degree_table
 from bridgeflow.session import ensure_checkpoint_dir, work_dir
+from bridgeflow.sources.files import read_or_none
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -82,12 +82,6 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
 
 # Connected components ----------------------------------------------------------
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The parquet table at ``path``, or None when nothing readable is stored there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
 
 def connected_components(und: DataFrame, extra_nodes: DataFrame | None = None, state_dir: str | None = None,

@@ -15,12 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from bridgeflow.functions.timeparts import utc_day
 from bridgeflow.operators.curated import TRANSFER_KEY, latest_per_key
 from bridgeflow.session import ensure_checkpoint_dir
-from bridgeflow.sources.files import read_stored
+from bridgeflow.sources.files import read_or_none, read_stored
 from bridgeflow.sources.schemas import TOKEN_TRANSFERS
 
 PARTITIONS = ["block_day", "_bucket"]
@@ -28,11 +27,6 @@ PARTITIONS = ["block_day", "_bucket"]
 MAX_LISTED_PARTITIONS = 100_000
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
 
 def merge_deliveries(batch: DataFrame, target: str, buckets: int = 1) -> int:
@@ -46,7 +40,7 @@ def merge_deliveries(batch: DataFrame, target: str, buckets: int = 1) -> int:
     new = latest_per_key(batch, TRANSFER_KEY, "ingested_at").select(
         "*", utc_day("block_time").alias("block_day"),
         F.pmod(F.xxhash64(*TRANSFER_KEY), F.lit(buckets)).cast("int").alias("_bucket"))
-    existing = _read_or_none(spark, target)
+    existing = read_or_none(spark, target)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if existing is None:
         new = new.checkpoint(eager=True)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from bridgeflow.functions.timeparts import utc_day, utc_instant
 from bridgeflow.operators import curated, pricing
 from bridgeflow.operators.curated import CURATED_COLUMNS, EXTRA_COLUMNS
+from bridgeflow.sources.files import read_or_none
 
 # above this many touched days a refresh recomputes the whole table
 MAX_LISTED_DAYS = 100_000
@@ -34,11 +34,6 @@ def daily_route_stats(valued: DataFrame) -> DataFrame:
         F.count_distinct("sender_key").alias("senders"))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
 
 def refresh_daily_route_stats(raw: DataFrame, aliases: DataFrame, tokens: DataFrame, prices: DataFrame,
@@ -56,9 +51,9 @@ def refresh_daily_route_stats(raw: DataFrame, aliases: DataFrame, tokens: DataFr
     if up_to is not None:
         raw = raw.where(F.col("ingested_at") <= utc_instant(up_to))
     state_path = f"{table.rstrip('/')}_refresh_state"
-    state = _read_or_none(spark, state_path)
+    state = read_or_none(spark, state_path)
     high_water = state.agg(F.max("high_water")).first()[0] if state is not None else None
-    existing = _read_or_none(spark, table)
+    existing = read_or_none(spark, table)
     scope = raw
     day_list = None
     if existing is not None and high_water is not None:
@@ -81,7 +76,7 @@ def refresh_daily_route_stats(raw: DataFrame, aliases: DataFrame, tokens: DataFr
     new_mark = raw.agg(F.max("ingested_at")).first()[0]
     spark.createDataFrame([(new_mark,)], "high_water timestamp").write.mode("append").parquet(state_path)
     if day_list is None:
-        stored = _read_or_none(spark, table)
+        stored = read_or_none(spark, table)
         day_list = [] if stored is None else [r[0] for r in stored.select("block_day").distinct().collect()]
     return {"days_written": len(day_list), "high_water": new_mark}
 

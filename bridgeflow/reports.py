@@ -21,7 +21,7 @@ from bridgeflow.plans import dashboard, merge, refresh
 from bridgeflow.session import work_dir
 from bridgeflow.sources import params
 from bridgeflow.functions.timeparts import utc_day
-from bridgeflow.sources.files import input_fingerprint, read_stored, table_path
+from bridgeflow.sources.files import input_fingerprint, read_or_none, read_stored, table_path
 from bridgeflow.sources.schemas import MESSAGE_EVENTS, TOKEN_TRANSFERS
 from bridgeflow.streaming import jobs as stream_jobs
 from bridgeflow.streaming import sinks
@@ -368,7 +368,7 @@ def address_components(spark: SparkSession, data_dir: str, state_dir: str | None
     if state_dir is None:
         state_dir = work_dir(spark, f"address-components-{_fingerprint(spark, data_dir)}", fresh=False)
     table = f"{state_dir}/component_table"
-    stored = algorithms.read_or_none(spark, table)
+    stored = read_or_none(spark, table)
     if stored is not None:
         return stored
     labels = algorithms.connected_components(

@@ -118,3 +118,11 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The parquet table at ``path``, or None when nothing readable is stored there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
