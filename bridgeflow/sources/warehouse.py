@@ -1,6 +1,6 @@
 """Reading tables or query results from a remote SQL warehouse over JDBC.
 
-The dashboard's data lived in a SQL warehouse.  ``read_warehouse`` reads a
+Transfer data is often kept in a SQL warehouse.  ``read_warehouse`` reads a
 table or a query through Spark's JDBC source: filters and column selections
 applied to the returned DataFrame are pushed into the remote statement, and
 a numeric or date column can split the read into parallel range queries.

@@ -12,7 +12,7 @@ from bridgeflow import reports
 from bridgeflow.sources.files import read_raw
 from bridgeflow.sources.schemas import MESSAGE_EVENTS, TOKEN_TRANSFERS
 from bridgeflow.streaming import jobs
-from bridgeflow.streaming import reference_sql as stream_sql
+from bridgeflow.streaming import duckdb_statements as stream_sql
 from bridgeflow.streaming.sinks import read_feed
 from compare import diff, duck_connection
 
