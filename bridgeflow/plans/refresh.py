@@ -37,7 +37,7 @@ def daily_route_stats(valued: DataFrame) -> DataFrame:
 
 
 def refresh_daily_route_stats(raw: DataFrame, aliases: DataFrame, tokens: DataFrame, prices: DataFrame,
-                              table: str, up_to=None) -> dict:
+                              table: str, up_to=None, bucket_seconds: int | None = None) -> dict:
     """Build or refresh the daily route table at ``table``.
 
     The first run builds every day.  Later runs look only at raw rows that
@@ -45,7 +45,8 @@ def refresh_daily_route_stats(raw: DataFrame, aliases: DataFrame, tokens: DataFr
     recompute and rewrite just the block days those rows belong to; the
     partitions of other days are left untouched.  ``up_to`` limits the rows
     considered to those ingested at or before it (a snapshot time).
-    Returns {"days_written": n, "high_water": timestamp}.
+    ``bucket_seconds`` is the time bucket of the as-of price join (sized from
+    the rows in scope when not given).  Returns {"days_written": n, "high_water": timestamp}.
     """
     spark = raw.sparkSession
     if up_to is not None:
@@ -69,7 +70,8 @@ def refresh_daily_route_stats(raw: DataFrame, aliases: DataFrame, tokens: DataFr
                               & (F.col("block_time") < utc_instant(hi + dt.timedelta(days=1))))
             scope = scope.where(utc_day("block_time").isin(day_list))
     resolved = curated.resolve_transfers(curated.current_transfers(scope), aliases, tokens)
-    valued = pricing.value_transfers(curated.valid_transfers(resolved), prices)
+    width = bucket_seconds or pricing.bucket_seconds_for(scope)
+    valued = pricing.value_transfers(curated.valid_transfers(resolved), prices, width)
     stats = daily_route_stats(valued)
     (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("block_day").parquet(table))

@@ -511,8 +511,10 @@ def refresh_daily_route_stats(spark: SparkSession, data_dir: str, table: str | N
     """Build the daily route table from rows ingested up to ``first_up_to``, then refresh it."""
     d = _data(spark, data_dir)
     table = table or f"{work_dir(spark, 'daily-route-stats')}/table"
-    refresh.refresh_daily_route_stats(d.raw_transfers, d.aliases, d.tokens, d.clean_prices, table, first_up_to)
-    refresh.refresh_daily_route_stats(d.raw_transfers, d.aliases, d.tokens, d.clean_prices, table)
+    width = d.price_bucket_seconds
+    refresh.refresh_daily_route_stats(d.raw_transfers, d.aliases, d.tokens, d.clean_prices, table, first_up_to,
+                                      width)
+    refresh.refresh_daily_route_stats(d.raw_transfers, d.aliases, d.tokens, d.clean_prices, table, None, width)
     return read_stored(spark, table, refresh.DAILY_ROUTE_STATS_SCHEMA).select(
         "block_day", "source_chain_id", "destination_chain_id", "symbol", "transfers", "successes", "amount",
         "usd_volume", "senders")
