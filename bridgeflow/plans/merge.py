@@ -44,7 +44,8 @@ def merge_deliveries(batch: DataFrame, target: str, buckets: int = 1) -> int:
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if existing is None:
         new = new.checkpoint(eager=True)
-        new.write.mode("overwrite").options(**writer_opts).partitionBy(*PARTITIONS).parquet(target)
+        new.hint("rebalance", *PARTITIONS).write.mode("overwrite").options(**writer_opts) \
+            .partitionBy(*PARTITIONS).parquet(target)
         return new.select(*PARTITIONS).distinct().count()
     touched = new.select(*PARTITIONS).distinct()
     listed = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
@@ -56,7 +57,8 @@ def merge_deliveries(batch: DataFrame, target: str, buckets: int = 1) -> int:
     merged = latest_per_key(old.unionByName(new), TRANSFER_KEY, "ingested_at")
     # materialise first: the write below replaces partitions this plan reads
     merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").options(**writer_opts).partitionBy(*PARTITIONS).parquet(target)
+    merged.hint("rebalance", *PARTITIONS).write.mode("overwrite").options(**writer_opts) \
+        .partitionBy(*PARTITIONS).parquet(target)
     return len(listed)
 
 

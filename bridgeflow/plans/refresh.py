@@ -73,7 +73,7 @@ def refresh_daily_route_stats(raw: DataFrame, aliases: DataFrame, tokens: DataFr
     width = bucket_seconds or pricing.bucket_seconds_for(scope)
     valued = pricing.value_transfers(curated.valid_transfers(resolved), prices, width)
     stats = daily_route_stats(valued)
-    (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (stats.hint("rebalance", "block_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("block_day").parquet(table))
     new_mark = raw.agg(F.max("ingested_at")).first()[0]
     spark.createDataFrame([(new_mark,)], "high_water timestamp").write.mode("append").parquet(state_path)
@@ -86,18 +86,22 @@ def refresh_daily_route_stats(raw: DataFrame, aliases: DataFrame, tokens: DataFr
 def write_curated(valid: DataFrame, quarantine: DataFrame, table: str, quarantine_table: str) -> None:
     """Write the curated transfer table (partitioned by block_day) and the quarantine table.
 
+    Partitioned writes rebalance rows by the partition column first, so each
+    day is written by few tasks (a busy day is split, quiet days combined)
+    instead of every task writing a small file into every day.
+
     Both are replaced as a whole, so a rerun on the same input gives the same
     tables.
     """
-    valid.select(*CURATED_COLUMNS, *EXTRA_COLUMNS).write.mode("overwrite") \
+    valid.select(*CURATED_COLUMNS, *EXTRA_COLUMNS).hint("rebalance", "block_day").write.mode("overwrite") \
         .option("partitionOverwriteMode", "static").partitionBy("block_day").parquet(table)
     quarantine.write.mode("overwrite").parquet(quarantine_table)
 
 
 def write_events(kept: DataFrame, table: str) -> None:
     """Write the curated event table partitioned by the UTC date of event_time."""
-    kept.select("*", utc_day("event_time").alias("event_day")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "static").partitionBy("event_day").parquet(table)
+    kept.select("*", utc_day("event_time").alias("event_day")).hint("rebalance", "event_day").write \
+        .mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_day").parquet(table)
 
 
 def _daily_route_stats_sql() -> str:
@@ -122,4 +126,5 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], replace_only_writ
     whole table is replaced.
     """
     mode = "dynamic" if replace_only_written else "static"
-    df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*by).parquet(path)
+    df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", mode) \
+        .partitionBy(*by).parquet(path)
