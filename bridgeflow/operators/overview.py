@@ -41,7 +41,14 @@ def _usd_volume(name: str = "usd_volume"):
 
 
 def kpis(valued: DataFrame) -> DataFrame:
-    """One row of headline figures; the median is exact and skew-safe."""
+    """One row of headline figures; the median is exact and skew-safe.
+
+    The five columns the figures need are materialised once (reliable
+    checkpoint), so the upstream curation and pricing run once although the
+    figures and the median read them in separate passes.
+    """
+    valued = valued.select("usd_value", "sender_key", "source_chain_id", "destination_chain_id", "status") \
+        .checkpoint(eager=True)
     base = valued.agg(
         F.count(F.lit(1)).alias("transfers"),
         _usd_volume(),

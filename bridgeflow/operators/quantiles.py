@@ -38,7 +38,10 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float],
     more pass; otherwise the sort-based plan below runs, which never gathers
     a group in one task.
     """
-    data = df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    ensure_checkpoint_dir(df.sparkSession)
+    # the projection is stored once: the size check and the answer both read it
+    data = (df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v"))
+            .where(F.col("_v").isNotNull()).checkpoint(eager=True))
     largest = data.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
     if largest is None or largest <= max_in_memory_group:
         agg = data.groupBy(*by).agg(
