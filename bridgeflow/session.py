@@ -26,6 +26,8 @@ DEFAULT_CONF = {
     # tasks on large inputs; adaptive execution still splits skewed partitions
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # let Spark delete checkpoint files of rounds nothing refers to any more
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
