@@ -15,6 +15,8 @@ edges from lower to higher (degree, id), so a hub's out-list stays short.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +32,19 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+ROWS_PER_PINNED_PARTITION = 1_000_000
+
+
 def _pinned(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition a reused table by ``key`` and keep it in executor memory/disk.
 
     The input is a checkpointed table, so a lost cached block is rebuilt from
     the checkpoint files, not from the whole lineage.  Joins on ``key``
-    against it then shuffle only the other side.
+    against it then shuffle only the other side.  The partition count follows
+    the table's size (about a million rows each), not a fixed setting.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.count()
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_PINNED_PARTITION))
     pinned = df.repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
     pinned.count()
     return pinned
