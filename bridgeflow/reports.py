@@ -95,172 +95,211 @@ def load_message_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # overview -------------------------------------------------------------------
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures: transfers, USD volume, senders, routes, mean and exact median value, success rate."""
     return overview.kpis(_data(spark, data_dir).valued_transfers)
 
 
 def volume_series(spark: SparkSession, data_dir: str, grain: str = "day") -> DataFrame:
+    """Transfers, USD volume and senders per calendar bucket (day, week, month or quarter) and source chain."""
     return overview.volume_series(_data(spark, data_dir).valued_transfers, grain)
 
 
 def volume_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily transfers and USD volume for every day of the range and every chain, zero where nothing moved."""
     d = _data(spark, data_dir)
     return overview.volume_series_filled(d.valued_transfers, d.chains)
 
 
 def cumulative_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals of transfers and USD volume per source chain over the gap-free daily series."""
     return overview.cumulative(volume_series_filled(spark, data_dir))
 
 
 def moving_average_volume(spark: SparkSession, data_dir: str, n: int = 7) -> DataFrame:
+    """Trailing n-day mean of daily USD volume per source chain, null until n days exist."""
     return overview.moving_average(volume_series_filled(spark, data_dir), n)
 
 
 def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly USD volume per source chain against the previous week, absolute and relative."""
     d = _data(spark, data_dir)
     return overview.weekly_change(d.valued_transfers, d.chains)
 
 
 def kpi_period_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers, USD volume, senders and routes in the last 30 days against the 30 days before."""
     return overview.kpi_delta(_data(spark, data_dir).valued_transfers)
 
 
 def breakdown_by_chain_token(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers, USD volume, senders and mean value per source chain and token."""
     return overview.breakdown(_data(spark, data_dir).valued_transfers, ["source_chain_id", "symbol"])
 
 
 def volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's share of USD volume within its source chain and overall."""
     return overview.volume_share(_data(spark, data_dir).valued_transfers)
 
 
 def top_chains_with_other(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Top k destination chains by USD volume plus one 'Other' row for the rest."""
     d = _data(spark, data_dir)
     return overview.top_destinations_with_other(d.valued_transfers, d.chains, k)
 
 
 def top_tokens_per_chain(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k tokens with the most USD volume leaving each source chain."""
     return overview.top_tokens_per_chain(_data(spark, data_dir).valued_transfers, k)
 
 
 def top_senders_share(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Largest senders by USD volume, their share of all volume, routes and tokens used."""
     return overview.top_senders_share(_data(spark, data_dir).valued_transfers, k)
 
 
 def usd_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of transfer USD values in fixed-width log10 bins, open-ended at both sides."""
     return overview.log_histogram(_data(spark, data_dir).valued_transfers)
 
 
 def size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers, volume, senders and volume share per named size band of USD value."""
     return overview.size_bands(_data(spark, data_dir).valued_transfers)
 
 
 def usd_quantiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact continuous quantiles of transfer USD value per destination chain."""
     return exact_quantiles(_data(spark, data_dir).valued_transfers, ["destination_chain_id"], "usd_value", QUANTILE_QS)
 
 
 def usd_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles (rank error below 1 %) of transfer USD value per destination chain."""
     return approx_quantiles(_data(spark, data_dir).valued_transfers, ["destination_chain_id"], "usd_value",
                             QUANTILE_QS)
 
 
 def status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per status and success rate per month and source chain."""
     return overview.status_mix(_data(spark, data_dir).valid_transfers)
 
 
 def activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers and senders per UTC weekday and hour, all 168 cells."""
     return overview.weekday_hour_grid(_data(spark, data_dir).valid_transfers)
 
 
 def new_returning_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active, new and returning senders per Monday week."""
     return overview.new_returning(_data(spark, data_dir).valid_transfers)
 
 
 def sender_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders grouped by first month and how many are active again k months later."""
     return overview.cohort_retention(_data(spark, data_dir).valid_transfers)
 
 
 def approx_daily_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct senders per day and chain, per chain and overall, from mergeable sketches."""
     return overview.approx_senders(_data(spark, data_dir).valid_transfers)
 
 
 # flows ----------------------------------------------------------------------
 
 def route_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers, successes, USD volume and distinct senders per directed chain route."""
     return flows.route_flows(_data(spark, data_dir).valued_transfers)
 
 
 def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """USD volume per source chain split by the destination chain's ecosystem, zero-filled."""
     d = _data(spark, data_dir)
     return flows.route_matrix(d.valued_transfers, d.chains)
 
 
 def route_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """USD volume and transfers rolled up over ecosystem, source chain and token, with a level marker."""
     d = _data(spark, data_dir)
     return flows.route_subtotals(d.valued_transfers, d.chains)
 
 
 def enrich_chain_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route flows with names, ecosystems and activity flags of both chains."""
     d = _data(spark, data_dir)
     return flows.enrich_flows(flows.route_flows(d.valued_transfers), d.chains)
 
 
 def chain_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inflow, outflow, net USD and imbalance per chain, self-routes excluded."""
     return flows.net_flow(_data(spark, data_dir).valued_transfers)
 
 
 def chain_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-chain net-flow metrics as (chain, metric, value) rows for faceted charts."""
     return flows.chain_metrics_long(chain_net_flow(spark, data_dir))
 
 
 def token_bridge_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token amounts moved into and out of each chain, showing where bridged supply accumulates."""
     d = _data(spark, data_dir)
     return flows.bridge_balance(d.valid_transfers, d.tokens)
 
 
 def fee_revenue_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gateway fees in USD per month and route, with the volume they were charged on and the fee rate."""
     return flows.fee_revenue(_data(spark, data_dir).valued_transfers)
 
 
 def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes kept, gained and lost between two periods."""
     return flows.route_changes(_data(spark, data_dir).valid_transfers)
 
 
 def chain_edges(spark: SparkSession, data_dir: str, loops: bool = False, min_transfers: int = 1) -> DataFrame:
+    """Weighted directed chain-to-chain edges from route flows (optionally with self-loops, busy routes only)."""
     return flows.chain_edges(route_flows(spark, data_dir), loops, min_transfers)
 
 
 def chain_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In, out and total degree and weighted degree per chain."""
     return flows.degrees(chain_edges(spark, data_dir))
 
 
 def chain_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: nodes, edges, self-loops, density and mean out-degree of the chain graph."""
     return flows.graph_summary(chain_edges(spark, data_dir, loops=True, min_transfers=1))
 
 
 def route_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic both ways per chain pair and the share of directed edges that are answered."""
     return flows.reciprocity(chain_edges(spark, data_dir))
 
 
 def sankey_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow-diagram nodes: source and target side of every chain, dense 0-based ids."""
     d = _data(spark, data_dir)
     return flows.sankey_nodes(flows.route_flows(d.valued_transfers), d.chains)
 
 
 def sankey_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow-diagram links: source node, target node, USD value and transfers per route."""
     d = _data(spark, data_dir)
     f = flows.route_flows(d.valued_transfers)
     return flows.sankey_links(f, flows.sankey_nodes(f, d.chains))
 
 
 def route_heatmap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source x destination chain pair with transfers, USD volume and log10(1 + volume)."""
     d = _data(spark, data_dir)
     return flows.heatmap_cells(flows.route_flows(d.valued_transfers), d.chains)
 
 
 def daily_volume_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily USD volume with one column per transfer type, every day present."""
     return flows.daily_by_type(_data(spark, data_dir).valued_transfers)
 
 
 def dashboard_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid transfers in a time range, restricted by include-lists of chains, tokens and statuses."""
     d = _data(spark, data_dir)
     return flows.dashboard_filter(d.valid_transfers, d.aliases)
 
@@ -268,26 +307,32 @@ def dashboard_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 # messages -------------------------------------------------------------------
 
 def message_detail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed fields from the JSON details of message events; bad JSON gives nulls."""
     return messages.detail_fields(_data(spark, data_dir).kept_events)
 
 
 def message_first_execution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each called message with its first execution within 24 hours and the delivery delay."""
     return messages.first_execution(_data(spark, data_dir).kept_events)
 
 
 def message_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route: calls, matched, match rate, median and 95th percentile delivery delay."""
     return messages.delay_stats(message_first_execution(spark, data_dir))
 
 
 def stuck_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Called messages never executed, with their last stage and age at the end of the data."""
     return messages.stuck_messages(_data(spark, data_dir).kept_events)
 
 
 def orphan_executions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Executed messages whose call never appears, counted per destination chain."""
     return messages.orphan_executions(_data(spark, data_dir).kept_events)
 
 
 def gas_paid_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepaid gas, payments, executions and gas used per month and route."""
     return messages.gas_by_route(_data(spark, data_dir).kept_events)
 
 
@@ -308,15 +353,18 @@ def stack_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 # quality and trends ---------------------------------------------------------
 
 def data_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingest day: raw rows, exact repeats, status updates, late rows and quarantined transfers."""
     d = _data(spark, data_dir)
     return quality.data_quality_daily(d.raw_transfers, d.quarantine)
 
 
 def deposit_address_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposit addresses used for more than one transfer, with senders and first and last use."""
     return quality.deposit_address_reuse(_data(spark, data_dir).valid_transfers)
 
 
 def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per token: share of transfers priced and median and maximum age of the price used."""
     return quality.price_coverage(_data(spark, data_dir).valued_transfers)
 
 
@@ -331,19 +379,23 @@ def route_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose USD volume per source chain is three or more deviations from the trailing four weeks."""
     return trends.volume_anomalies(volume_series_filled(spark, data_dir))
 
 
 def volume_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares linear trend of daily transfers per route, with r2."""
     return trends.trend_fit(_data(spark, data_dir).valid_transfers)
 
 
 def route_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily transfer forecast for the next 14 days per busy route (trend times weekday factor)."""
     return trends.forecast_routes(_data(spark, data_dir).valid_transfers)
 
 
 def transfers_by_bound_parameters(spark: SparkSession, data_dir: str, src: str = "aurelis", dst: str = "dunmar",
                                   start="2025-01-01", end="2025-07-01") -> DataFrame:
+    """Transfers and amount per token on one route and time range, parameters bound (never pasted)."""
     d = _data(spark, data_dir)
     return params.transfers_by_route(spark, d.valid_transfers, d.aliases, src, dst, start, end)
 
@@ -355,6 +407,7 @@ def _address_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many addresses have each number of distinct counterparties."""
     return gedges.degree_distribution(_address_edges(spark, data_dir))
 
 
@@ -380,16 +433,19 @@ def address_components(spark: SparkSession, data_dir: str, state_dir: str | None
 
 
 def address_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted PageRank of addresses on the sender-to-recipient graph."""
     e = gedges.directed_edges(_data(spark, data_dir).valid_transfers)
     return algorithms.pagerank(e).select(F.col("node").alias("address"), "rank")
 
 
 def chain_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted PageRank of chains on the route graph, weighted by transfer count."""
     e = chain_edges(spark, data_dir, loops=False)
     return algorithms.pagerank(e, weight="n").select(F.col("node").alias("chain_id"), "rank")
 
 
 def address_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triangles and local clustering coefficient per address."""
     t = algorithms.triangles(_address_edges(spark, data_dir))
     return t.select(F.col("node").alias("address"), "degree", "triangles", "clustering")
 
@@ -402,6 +458,7 @@ def busiest_sender(valid: DataFrame) -> DataFrame:
 
 
 def address_hops(spark: SparkSession, data_dir: str, max_hops: int = 3) -> DataFrame:
+    """Fewest directed hops from the busiest sender to every address within three hops."""
     d = _data(spark, data_dir)
     e = gedges.directed_edges(d.valid_transfers)
     h = algorithms.hops_from(e, busiest_sender(d.valid_transfers), max_hops)
@@ -409,6 +466,7 @@ def address_hops(spark: SparkSession, data_dir: str, max_hops: int = 3) -> DataF
 
 
 def fastest_message_paths(spark: SparkSession, data_dir: str, seed: str = "aurelis") -> DataFrame:
+    """Least total median delivery delay from one chain to every other, over multi-hop routes."""
     d = _data(spark, data_dir)
     stats = message_delay_stats(spark, data_dir)
     e = stats.where(F.col("source_chain_id").isNotNull() & F.col("destination_chain_id").isNotNull()
@@ -422,6 +480,7 @@ def fastest_message_paths(spark: SparkSession, data_dir: str, seed: str = "aurel
 
 
 def address_communities(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+    """Address communities by repeatable weighted label propagation, with community sizes."""
     labels = algorithms.label_propagation(_address_edges(spark, data_dir), rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "label").select(
@@ -429,6 +488,7 @@ def address_communities(spark: SparkSession, data_dir: str, rounds: int = 10) ->
 
 
 def address_k_core(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Addresses of the 3-core of the address graph and their degree inside it."""
     c = algorithms.k_core(_address_edges(spark, data_dir), k)
     return c.select(F.col("node").alias("address"), "core_degree")
 
@@ -436,11 +496,13 @@ def address_k_core(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 # sketches and models ----------------------------------------------------------
 
 def approx_top_senders(spark: SparkSession, data_dir: str, phi: float = 0.005) -> DataFrame:
+    """Senders with at least 0.5 % of transfers, found in one pass with bounded memory."""
     hh = sketches.heavy_hitters(_data(spark, data_dir).valid_transfers, "sender_key", phi)
     return hh.select(F.col("item").alias("sender"), F.col("est_count").alias("est_transfers"))
 
 
 def message_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that a called message never executes, learnt from route, caller, payload and gas."""
     return failure_model.failure_scores(_data(spark, data_dir).kept_events)
 
 
@@ -521,6 +583,7 @@ def refresh_daily_route_stats(spark: SparkSession, data_dir: str, table: str | N
 
 
 def overview_dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild every chart table of the dashboard; a rerun skips tables already stored."""
     out_dir = out_dir or work_dir(spark, f"dashboard-{_fingerprint(spark, data_dir)}", fresh=False)
     return dashboard.refresh_dashboard(spark, data_dir, out_dir)
 
@@ -541,28 +604,33 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_daily_route_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming daily transfers and amount per route from the raw feed."""
     d = _data(spark, data_dir)
     valid = stream_jobs.valid_first_arrivals(_transfer_feed(spark, data_dir), d.aliases, d.tokens)
     return stream_jobs.daily_route_volume(valid, *_stream_dirs(spark, "stream-daily-route"))
 
 
 def stream_sliding_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming one-hour windows every 15 minutes: transfers and senders per source chain."""
     d = _data(spark, data_dir)
     valid = stream_jobs.valid_first_arrivals(_transfer_feed(spark, data_dir), d.aliases, d.tokens)
     return stream_jobs.sliding_hourly_volume(valid, *_stream_dirs(spark, "stream-sliding-hourly"))
 
 
 def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming sessions per sender: bursts separated by more than 30 minutes of silence."""
     d = _data(spark, data_dir)
     valid = stream_jobs.valid_first_arrivals(_transfer_feed(spark, data_dir), d.aliases, d.tokens)
     return stream_jobs.sender_sessions(valid, *_stream_dirs(spark, "stream-sessions"))
 
 
 def stream_dedup_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming removal of re-deliveries within a day of the last emitted one."""
     return stream_jobs.dedup_deliveries(_transfer_feed(spark, data_dir), *_stream_dirs(spark, "stream-dedup"))
 
 
 def stream_latest_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming upsert of the latest delivery per transfer into the stored table."""
     out, ckpt = _stream_dirs(spark, "stream-upsert")
     target = f"{out}/current_transfers"
     query = _transfer_feed(spark, data_dir).writeStream.foreachBatch(
@@ -572,8 +640,10 @@ def stream_latest_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_message_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming pairing of calls with executions within a day, with delivery delays."""
     return stream_jobs.message_completion(_event_feed(spark, data_dir), *_stream_dirs(spark, "stream-completion"))
 
 
 def stream_stuck_message_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming alerts for calls without execution six hours later, by event time."""
     return stream_jobs.stuck_message_alerts(_event_feed(spark, data_dir), *_stream_dirs(spark, "stream-alerts"))
