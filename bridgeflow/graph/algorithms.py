@@ -109,11 +109,14 @@ def connected_components(und: DataFrame, extra_nodes: DataFrame | None = None, s
         both_directions(und).write.mode("overwrite").parquet(f"{state_dir}/edges")
         edges = spark.read.parquet(f"{state_dir}/edges")
     edges = _pinned(edges, "u")
-    progress = read_or_none(spark, f"{state_dir}/progress")
-    last = progress.agg(F.max("round").alias("r"), F.max_by("done", "round").alias("d")).first() if progress else None
-    if last is not None and last["r"] is not None:
-        rnd, done = last["r"], last["d"]
-        labels = spark.read.parquet(f"{state_dir}/round={rnd}").select("node", "label")
+    # the latest round stored completely (an interrupted write leaves no readable table)
+    rnd = -1
+    while read_or_none(spark, f"{state_dir}/round={rnd + 1}") is not None:
+        rnd += 1
+    if rnd >= 0:
+        stored = spark.read.parquet(f"{state_dir}/round={rnd}")
+        done = rnd > 0 and stored.where(F.col("changed")).limit(1).count() == 0
+        labels = stored.select("node", "label")
     else:
         rnd, done = 0, False
         nodes = edges.select(F.col("u").alias("node"))
@@ -121,8 +124,6 @@ def connected_components(und: DataFrame, extra_nodes: DataFrame | None = None, s
             nodes = nodes.union(extra_nodes.select(F.col("address").alias("node")))
         nodes.distinct().select("node", F.col("node").alias("label")).write.mode("overwrite").parquet(
             f"{state_dir}/round=0")
-        spark.createDataFrame([(0, False)], "round int, done boolean").write.mode("append").parquet(
-            f"{state_dir}/progress")
         labels = spark.read.parquet(f"{state_dir}/round=0")
     while not done:
         if rnd >= max_rounds:
@@ -139,8 +140,6 @@ def connected_components(und: DataFrame, extra_nodes: DataFrame | None = None, s
         jumped.write.mode("overwrite").parquet(f"{state_dir}/round={rnd}")
         new = spark.read.parquet(f"{state_dir}/round={rnd}")
         done = new.where(F.col("changed")).limit(1).count() == 0
-        spark.createDataFrame([(rnd, done)], "round int, done boolean").write.mode("append").parquet(
-            f"{state_dir}/progress")
         labels = new.select("node", "label")
     edges.unpersist()
     return labels.select("node", F.col("label").alias("component"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 import pytest
@@ -41,9 +42,10 @@ def test_components_resume_from_stored_rounds(spark, tmp_path):
     chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(40)]
     state = str(tmp_path / "state")
     first = algorithms.connected_components(und(spark, chain), state_dir=state, max_rounds=200)
-    rounds = spark.read.parquet(f"{state}/progress").count()
+    stamps = {d: os.path.getmtime(f"{state}/{d}") for d in os.listdir(state) if d.startswith("round=")}
     again = algorithms.connected_components(und(spark, chain), state_dir=state)
-    assert spark.read.parquet(f"{state}/progress").count() == rounds
+    # a finished run is not redone: no round is added or rewritten
+    assert {d: os.path.getmtime(f"{state}/{d}") for d in os.listdir(state) if d.startswith("round=")} == stamps
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
     assert {r.component for r in again.collect()} == {"n000"}
 
@@ -144,3 +146,18 @@ def test_address_k_core_invariant(spark, sf001):
 def test_address_pagerank_sums_to_one(spark, sf001):
     total = reports.address_pagerank(spark, sf001).agg(F.sum("rank")).first()[0]
     assert total == pytest.approx(1.0, abs=1e-9)
+
+
+def test_components_resume_after_a_stop(spark, tmp_path):
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(40)]
+    state = str(tmp_path / "state")
+    # a run stopped after three rounds: the stored rounds are all that remain of it
+    algorithms.connected_components(und(spark, chain), state_dir=state, max_rounds=200)
+    last = max(int(d.split("=")[1]) for d in os.listdir(state) if d.startswith("round="))
+    partial = str(tmp_path / "partial")
+    os.makedirs(partial)
+    for d in ["edges"] + [f"round={k}" for k in range(min(3, last) + 1)]:
+        os.symlink(f"{state}/{d}", f"{partial}/{d}")
+    resumed = algorithms.connected_components(und(spark, chain), state_dir=partial)
+    assert {r.component for r in resumed.collect()} == {"n000"}
+    assert resumed.count() == 41
