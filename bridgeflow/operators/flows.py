@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgeflow.functions.text import norm_key, safe_ratio
-from bridgeflow.functions.timeparts import date_lit, in_time_range, month_start
+from bridgeflow.functions.timeparts import date_lit, in_time_range, month_start, week_start
 from bridgeflow.operators.curated import CURATED_CTE as _CURATED_CTE
 from bridgeflow.operators.pricing import VALUED_CTE as _VALUED_CTE
 from bridgeflow.functions.constants import constant_table
@@ -489,3 +489,24 @@ SELECT month, source_chain_id, count(*) AS destinations, sum(usd_volume) AS usd_
        max(sh) AS top_share
 FROM s GROUP BY 1, 2
 """)
+
+
+def stable_share_by_route(valued: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per route and Monday week: USD volume, the part carried by stable tokens, and its share."""
+    stable = tokens.select(F.col("symbol").alias("_sym"), F.col("is_stable").alias("_stable"))
+    df = valued.join(stable, F.col("symbol") == F.col("_sym"), "left")
+    per = df.groupBy(week_start("block_day").alias("week"), *ROUTE).agg(
+        _usd_volume(),
+        F.coalesce(F.sum(F.when(F.col("_stable"), F.col("usd_value"))), F.lit(0.0)).alias("stable_usd"))
+    return per.select("week", *ROUTE, "usd_volume", "stable_usd",
+                      safe_ratio(F.col("stable_usd"), F.col("usd_volume")).alias("stable_share"))
+
+
+STABLECOIN_ROUTE_SHARE_SQL = _valued_sql(""",
+s AS (SELECT v.*, t.is_stable FROM valued v LEFT JOIN tokens t ON t.symbol = v.symbol),
+per AS (SELECT CAST(date_trunc('week', block_day) AS DATE) AS week, source_chain_id, destination_chain_id,
+               coalesce(sum(usd_value), 0) AS usd_volume,
+               coalesce(sum(usd_value) FILTER (WHERE is_stable), 0) AS stable_usd
+        FROM s GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN usd_volume <> 0 THEN stable_usd / usd_volume END AS stable_share FROM per
+""")

@@ -378,6 +378,12 @@ def route_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.route_concentration(_data(spark, data_dir).valued_transfers)
 
 
+def stablecoin_route_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and week: USD volume, the part carried by stable tokens, and its share."""
+    d = _data(spark, data_dir)
+    return flows.stable_share_by_route(d.valued_transfers, d.tokens)
+
+
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose USD volume per source chain is three or more deviations from the trailing four weeks."""
     return trends.volume_anomalies(volume_series_filled(spark, data_dir))

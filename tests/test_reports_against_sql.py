@@ -60,6 +60,7 @@ CASES = {
     "price_coverage": (reports.price_coverage, quality.PRICE_COVERAGE_SQL),
     "token_price_gaps": (reports.token_price_gaps, quality.TOKEN_PRICE_GAPS_SQL),
     "route_concentration": (reports.route_concentration, flows.ROUTE_CONCENTRATION_SQL),
+    "stablecoin_route_share": (reports.stablecoin_route_share, flows.STABLECOIN_ROUTE_SHARE_SQL),
     "daily_volume_anomalies": (reports.daily_volume_anomalies, trends.DAILY_VOLUME_ANOMALIES_SQL),
     "volume_trend_fit": (reports.volume_trend_fit, trends.VOLUME_TREND_FIT_SQL),
     "chain_scorecard": (reports.chain_scorecard, graph_sql.CHAIN_SCORECARD_SQL),
