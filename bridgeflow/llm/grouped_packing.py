@@ -56,7 +56,7 @@ def best_configuration(sizes: np.ndarray, values: np.ndarray, capacity: int) ->
     return chosen
 
 
-def configuration_mix(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
+def configuration_mix(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
     """How often to use which configuration, so that few sequences meet the demand.
 
     Simplex with columns made on demand; amounts are rounded down, so a few
@@ -74,7 +74,7 @@ def configuration_mix(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> l
         leaving = int(ratio.argmin())
         amounts = np.maximum(amounts - ratio[leaving] * direction, 0)
         amounts[leaving], basis[:, leaving] = ratio[leaving], column
-    return [(basis[:, j].astype(int), int(amounts[j] + 1e-6)) for j in range(len(sizes))]
+    return [(basis[:, j].astype(int).tolist(), int(amounts[j] + 1e-6)) for j in range(len(sizes))]
 
 
 def pack_by_groups(counts: dict[int, int], capacity: int, groups: int = 96, small: float = 0.45) -> Sequences:
