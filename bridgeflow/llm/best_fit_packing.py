@@ -1,158 +1,88 @@
 """Pack token sequences by best-fit-decreasing and write id matrices for training.
 
-Pieces of one length are interchangeable, so the packing is worked out on the
-driver over the number of pieces of each length, which is as small for 100 TB
-as for 1 MB.  Its outcome says where the n-th piece of each length goes; the
-pieces are numbered and moved by Spark.
+Each task packs its own documents in blocks of a few million tokens.  A block
+leaves at most a few of its thousands of sequences partly empty, and no ids
+ever cross the network.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
-from bridgeflow.llm.common import read_documents, stored, tokenizer_file
+from bridgeflow.llm.common import read_documents, tokenizer_file
+from bridgeflow.llm.sequences import Sequences
 from bridgeflow.llm.tokens import token_pieces
 
-
-class CapacityTree:
-    """Segment tree over free capacities: which of them do open sequences have?"""
-
-    def __init__(self, capacity: int):
-        self.leaves = 1 << capacity.bit_length()
-        self.any = [False] * (2 * self.leaves)
-
-    def set(self, free: int, present: bool) -> None:
-        node = free + self.leaves
-        self.any[node] = present
-        while node > 1:
-            node //= 2
-            self.any[node] = self.any[2 * node] or self.any[2 * node + 1]
-
-    def smallest_from(self, least: int) -> int | None:
-        """The smallest present capacity that is at least ``least``."""
-        node = least + self.leaves
-        while not self.any[node]:
-            while node & 1:  # a right child: its parent has nothing larger
-                node //= 2
-            if not node:
-                return None
-            node += 1
-        while node < self.leaves:
-            node = 2 * node if self.any[2 * node] else 2 * node + 1
-        return node - self.leaves
-
-
-class Sequences:
-    """Open sequences as runs that share a free capacity, and what was put where."""
-
-    def __init__(self, capacity: int):
-        self.capacity, self.count = capacity, 0
-        self.runs: dict[int, list[tuple[int, int]]] = defaultdict(list)  # free capacity: (first sequence, how many)
-        self.tree = CapacityTree(capacity)
-        self.placed: dict[int, int] = defaultdict(int)  # pieces of each length placed so far
-        self.rows: list[tuple[int, int, int, int, int, int]] = []
-
-    def open(self, how_many: int) -> int:
-        self.count += how_many
-        return self.count - how_many
-
-    def add_run(self, free: int, first: int, how_many: int) -> None:
-        if free and how_many:
-            self.runs[free].append((first, how_many))
-            self.tree.set(free, True)
-
-    def put(self, length: int, first: int, how_many: int, each: int, offset: int) -> None:
-        """Place ``how_many * each`` pieces: ``each`` in a row from ``offset`` on in every sequence."""
-        self.rows.append((length, self.placed[length], how_many * each, each, first, offset))
-        self.placed[length] += how_many * each
-
-    def best_fit(self, length: int, pieces: int) -> None:
-        """Put each piece where the least room is left, opening sequences as needed."""
-        while pieces:
-            free = self.tree.smallest_from(length)
-            if free is None:
-                free, how_many = self.capacity, -(-pieces // (self.capacity // length))
-                first = self.open(how_many)
-            else:
-                first, how_many = self.runs[free].pop()
-                self.tree.set(free, bool(self.runs[free]))
-            each = min(free // length, pieces)
-            full = min(how_many, pieces // each)
-            self.put(length, first, full, each, self.capacity - free)
-            self.add_run(free - each * length, first, full)
-            self.add_run(free, first + full, how_many - full)
-            pieces -= full * each
+MATRICES = ("sequence_id long, ids binary, segment_ends array<int>, positions binary, "
+            "doc_ids array<long>, pieces array<int>")
 
 
 def best_fit_decreasing(counts: dict[int, int], capacity: int) -> Sequences:
+    """Longest pieces first, each into the sequence where the least room is left."""
     sequences = Sequences(capacity)
     for length in sorted(counts, reverse=True):
         sequences.best_fit(length, counts[length])
     return sequences
 
 
-PLACES = "length int, first_rank long, pieces long, each long, first_sequence long, first_offset long"
-
-
-def place_pieces(pieces: DataFrame, sequences: Sequences, bucket_rows: int = 100_000) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces by their number within their length.
-
-    Numbers come from hash buckets of about ``bucket_rows`` pieces, each
-    numbered by itself after the pieces of earlier buckets, so that no length,
-    however common, is sorted in one task.
-    """
-    buckets = sum(sequences.placed.values()) // bucket_rows + 1
-    bucketed = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(buckets)))
-    before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = bucketed.groupBy("length", "bucket").agg(F.count("*").alias("n")).select(
-        "length", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    own = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "ids_crc32"))
-    ranked = bucketed.withColumn("own", own).join(starts, ["length", "bucket"]).withColumn(
-        "rank", F.col("earlier") + F.col("own") - 1)
-    # a few rows for each of at most ``capacity`` lengths
-    places = F.broadcast(pieces.sparkSession.createDataFrame(sequences.rows, PLACES))
-    n = F.col("rank") - F.col("first_rank")
-    return ranked.join(places, "length").where((n >= 0) & (n < F.col("pieces"))).withColumns({
-        "sequence_id": F.col("first_sequence") + F.floor(n / F.col("each")),
-        "offset": F.col("first_offset") + n % F.col("each") * F.col("length"),
-    }).select(*pieces.columns, "sequence_id", "offset")
-
-
-def length_counts(pieces: DataFrame) -> dict[int, int]:
-    """Pieces of each length: at most as many rows as a sequence has tokens."""
-    return {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-
-
-def packed_matrices(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """One row per sequence: ids, segment bounds and positions.
-
-    ``ids`` is a matrix row of ``capacity`` little-endian unsigned 32-bit ids,
-    padded with ``pad_id``; ``segment_ends`` starts with 0 and adds up segment
-    lengths; ``positions`` restarts at 0 with each segment.
-    """
-    segments = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
-    rows = placed.groupBy("sequence_id").agg(segments.alias("segments"))
-    ids = F.expr("aggregate(segments, X'', (all, s) -> concat(all, s.ids))")
-    return rows.select(
-        "sequence_id",
-        F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
-        F.expr("concat(array(0), transform(segments, s -> int(s.offset + s.length)))").alias("segment_ends"),
-        F.expr("flatten(transform(segments, s -> sequence(0, s.length - 1)))").alias("positions"),
-        F.col("segments.doc_id").alias("doc_ids"), F.col("segments.piece").alias("pieces"))
-
-
-def pack_documents(docs: DataFrame, tokenizer: bytes, capacity: int = 2048, end_id: int = 50256) -> DataFrame:
-    """Packed id matrices of all documents; overlong ones are split without loss.
+def packed_block(pieces: list[tuple[int, int, bytes]], capacity: int, pad_id: int, first_id: int) -> pa.RecordBatch:
+    """Matrix rows of the given ``(doc_id, piece, ids)``."""
+    by_length = defaultdict(list)
+    for piece in pieces:
+        by_length[len(piece[2]) // 4].append(piece)
+    packing = best_fit_decreasing({length: len(own) for length, own in by_length.items()}, capacity)
+    ids = np.full((packing.count, capacity), pad_id, "<u4")
+    positions = np.zeros((packing.count, capacity), "<u4")
+    segments: list[list[tuple]] = [[] for _ in range(packing.count)]
+    for length, rank, count, each, first, offset in packing.rows:
+        for n, (doc_id, piece, data) in enumerate(by_length[length][rank:rank + count]):
+            row, start = first + n // each, offset + n % each * length
+            ids[row, start:start + length] = np.frombuffer(data, "<u4")
+            positions[row, start:start + length] = np.arange(length)
+            segments[row].append((start + length, doc_id, piece))
+    for own in segments:
+        own.sort(key=lambda s: s[0])
+    return pa.record_batch({
+        "sequence_id": pa.array(range(first_id, first_id + packing.count), pa.int64()),
+        "ids": pa.array([row.tobytes() for row in ids], pa.binary()),
+        "segment_ends": pa.array([[0, *(s[0] for s in own)] for own in segments], pa.list_(pa.int32())),
+        "positions": pa.array([row.tobytes() for row in positions], pa.binary()),
+        "doc_ids": pa.array([[s[1] for s in own] for own in segments], pa.list_(pa.int64())),
+        "pieces": pa.array([[s[2] for s in own] for own in segments], pa.list_(pa.int32()))})
+
+
+def pack_documents(docs: DataFrame, tokenizer: bytes, capacity: int = 2048, end_id: int = 50256,
+                   block_tokens: int = 4_000_000) -> DataFrame:
+    """All documents as packed matrix rows of ``capacity`` ids; overlong ones are split without loss.
+
+    ``ids`` and ``positions`` are rows of little-endian unsigned 32-bit numbers;
+    unused room holds ``end_id``, and positions restart at 0 with each segment.
+    ``segment_ends`` starts with 0 and adds up the segments' lengths;
+    ``doc_ids`` and ``pieces`` name them.
 
     Null texts count as empty, an empty table gives no sequence, and repeated
     rows are packed as often as they occur.
     """
-    pieces = stored(docs.sparkSession, token_pieces(docs, tokenizer, capacity, end_id, keep_ids=True), "token-pieces")
-    sequences = best_fit_decreasing(length_counts(pieces), capacity)
-    return packed_matrices(place_pieces(pieces, sequences), capacity, end_id)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_id = TaskContext.get().partitionId() << 40
+        block, tokens = [], 0
+        for batch in batches:
+            for piece in zip(*(batch[name].to_pylist() for name in ("doc_id", "piece", "ids"))):
+                block.append(piece)
+                tokens += len(piece[2]) // 4
+                if tokens >= block_tokens:
+                    yield (out := packed_block(block, capacity, end_id, next_id))
+                    next_id, block, tokens = next_id + len(out), [], 0
+        if block:
+            yield packed_block(block, capacity, end_id, next_id)
+
+    return token_pieces(docs, tokenizer, capacity, end_id, keep_ids=True).mapInArrow(pack, MATRICES)
 
 
 def packed_ids_report(spark: SparkSession, data_dir: str) -> DataFrame:

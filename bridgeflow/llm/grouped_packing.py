@@ -16,8 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bridgeflow.llm.best_fit_packing import Sequences, length_counts, place_pieces
 from bridgeflow.llm.common import read_documents, stored, tokenizer_file
+from bridgeflow.llm.sequences import Sequences, length_counts, place_pieces
 from bridgeflow.llm.tokens import token_pieces
 
 

@@ -12,9 +12,10 @@ import pytest
 from textdata import documents
 from tokenizers import Tokenizer
 
-from bridgeflow.llm.best_fit_packing import CapacityTree, best_fit_decreasing, pack_documents
+from bridgeflow.llm.best_fit_packing import best_fit_decreasing, pack_documents
 from bridgeflow.llm.common import tokenizer_file
 from bridgeflow.llm.grouped_packing import pack_by_groups, pack_into_sequences
+from bridgeflow.llm.sequences import CapacityTree
 from bridgeflow.llm.tokens import byte_level_encoding
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -127,11 +128,12 @@ def test_grouped_pieces_of_odd_texts(spark, odd_texts):
 def test_matrices_give_the_documents_back(spark, odd_texts):
     ids = expected_ids(odd_texts, 50256)
     found = defaultdict(dict)
-    for r in pack_documents(documents(spark, odd_texts), tokenizer_file(VOCABULARY), capacity=512).collect():
+    for r in pack_documents(documents(spark, odd_texts), tokenizer_file(VOCABULARY), capacity=512,
+                            block_tokens=3000).collect():
         row = np.frombuffer(r.ids, "<u4")
         assert len(row) == 512 and (row[r.segment_ends[-1]:] == 50256).all()
         bounds = list(zip(r.segment_ends, r.segment_ends[1:]))
-        assert r.positions == [i for a, b in bounds for i in range(b - a)]
+        assert np.frombuffer(r.positions, "<u4")[:r.segment_ends[-1]].tolist() == [i for a, b in bounds for i in range(b - a)]
         for (a, b), doc_id, piece in zip(bounds, r.doc_ids, r.pieces):
             found[doc_id][piece] = row[a:b].tolist()
     assert {i: sum((p[k] for k in sorted(p)), []) for i, p in found.items()} == dict(enumerate(ids))
