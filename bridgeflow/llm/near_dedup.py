@@ -10,7 +10,8 @@ Similar texts share most of their sketches, so only the rarest names of each
 sketch need a list: passages and phrases that many unrelated documents share
 drop out.  In each list every text is first compared with one central text.
 Texts that end up in another component than the bulk of a list are then
-compared with all of its members, so no link between components is missed.
+compared with all members that share enough with anything, so no link between
+components is missed.
 """
 
 from __future__ import annotations
@@ -95,6 +96,21 @@ def confirmed(pairs: DataFrame, texts: DataFrame, k: int, similarity: float) ->
         100 * common >= round(100 * similarity) * (F.size("names_a") + F.size("names_b") - common)).select("a", "b")
 
 
+def most_in_common(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """``id, common``: how many shingles each text shares with any other of the given texts.
+
+    No pair has more in common than that, which rules out most comparisons
+    among texts that were edited apart from one original.
+    """
+    names = texts.join(ids, texts["doc_id"] == ids["id"], "left_semi").select(
+        F.col("doc_id").alias("id"), shingle_names(F.col("text")).alias("names"))
+    alone = (names.select("id", F.explode("names").alias("name")).groupBy("name")
+             .agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+             .groupBy("id").agg(F.count("*").alias("alone")))
+    return names.join(alone, "id", "left").groupBy("id").agg(
+        F.max(F.size("names") - F.coalesce("alone", F.lit(0))).alias("common"))
+
+
 def near_duplicates(docs: DataFrame, k: int = 128, similarity: float = 0.8) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row.
 
@@ -121,8 +137,8 @@ def near_duplicates(docs: DataFrame, k: int = 128, similarity: float = 0.8) -> D
     alone = F.least("size", F.lit(k)) - F.size("names")
     first = F.least("size", F.lit(k)) - shared_least(F.col("size"), k, similarity) + 1 - alone
     lists = stored(spark, shared.where(first > 0).select(
-        "id", "size", "weight", F.explode(F.slice("names", 1, first)).alias("entry")).select(
-        "id", "size", "weight", "entry.name"), "lists")
+        "id", "size", "weight", F.posexplode("names").alias("place", "entry"), first.alias("first")).select(
+        "id", "size", "weight", "entry.name", (F.col("place") < F.col("first")).alias("rare")), "lists")
 
     # the text whose names are the most common is closest to all others of its kind
     centre = lists.groupBy("name").agg(F.max_by("id", F.struct("weight", "id")).alias("centre"),
@@ -135,14 +151,18 @@ def near_duplicates(docs: DataFrame, k: int = 128, similarity: float = 0.8) -> D
     links = stored(spark, confirmed(stored(spark, pairs, "pairs"), texts, k, similarity), "confirmed")
 
     found = components(links)
-    placed = stored(spark, lists.join(found, "id", "left").select(
+    placed = stored(spark, lists.where("rare").join(found, "id", "left").select(
         "name", "id", "size", F.coalesce("component", "id").alias("component")), "placed")
     bulk = placed.groupBy("name", "component").agg(F.count("*").alias("n")).groupBy("name").agg(
         F.max_by("component", F.struct("n", "component")).alias("bulk"), F.count("*").alias("components"))
-    apart = placed.join(bulk.where("components > 1"), "name").where("component != bulk")
-    others = placed.withColumnsRenamed({"id": "other", "size": "other_size", "component": "other_component"})
-    open_pairs = (apart.join(others, "name").where("component != other_component").where(alike)
-                  .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    open_lists = placed.join(bulk.where("components > 1"), "name")
+    common = most_in_common(open_lists.select("id").distinct(), texts)
+    members = stored(spark, open_lists.join(common, "id").where(F.col("common") >= similarity * F.col("size")), "open-lists")
+    apart = members.where("component != bulk")
+    others = members.select("name", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "component", "common")))
+    possible = F.least("common", "other_common") * (1 + similarity) >= similarity * (F.col("size") + F.col("other_size"))
+    open_pairs = (apart.join(others, "name").where("component != other_component").where(possible)
+                  .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
     late = confirmed(stored(spark, open_pairs, "open-pairs"), texts, k, similarity)
     found = components(links.union(late))
 
