@@ -40,8 +40,9 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_chars: int
         entries.join(repeated, ["h1", "h2"])
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("doc_id", "text_key").agg(F.collect_set("pos").alias("dropped")))
-    joined = join_by_row(rows, dropped).select(
-        "row", "doc_id", "text", lines.alias("lines"), "dropped")
+    joined = join_by_row(rows.select("row", "doc_id", "text_key"), dropped).select(
+        "row", "doc_id", "dropped", F.coalesce("row.text", F.lit("")).alias("text")).select(
+        "*", lines.alias("lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     text = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
     return joined.select(
