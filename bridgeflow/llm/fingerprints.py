@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bridgeflow.llm.common import read_documents
+from bridgeflow.operators.dimensions import checked_broadcast
 
 ONE = np.uint64(1)
 FACTOR = 0x9E3779B97F4A7C15
@@ -94,7 +95,7 @@ def with_next(docs: DataFrame, width: int = 2_000) -> DataFrame:
     tops = ranged.groupBy("range").agg(F.max("order").alias("top"))
     every = Window.orderBy("range")  # one row for each range
     above = tops.select("top", F.coalesce(F.lead("range").over(every), F.min("range").over(every)).alias("above"))
-    guests = ranged.join(above, F.col("order") == F.col("top")).select(
+    guests = ranged.join(checked_broadcast(above), F.col("order") == F.col("top")).select(
         "order", "doc_id", "text", F.col("above").alias("range"), F.lit(True).alias("guest"))
     return ranged.withColumn("guest", F.lit(False)).union(guests).repartition("range").sortWithinPartitions(
         "range", "guest", F.desc("order"), "text")
