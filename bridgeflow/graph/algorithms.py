@@ -91,8 +91,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
 
 
 
-def connected_components(und: DataFrame, extra_nodes: DataFrame | None = None, state_dir: str | None = None,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(und: DataFrame, extra_nodes: DataFrame | None = None, state_dir: str | None = None) -> DataFrame:
     """Weakly connected components; each node labelled by the smallest node id.
 
     ``und`` holds (a, b) edges; ``extra_nodes`` (column ``address``) adds
@@ -126,8 +125,6 @@ def connected_components(und: DataFrame, extra_nodes: DataFrame | None = None, s
             f"{state_dir}/round=0")
         labels = spark.read.parquet(f"{state_dir}/round=0")
     while not done:
-        if rnd >= max_rounds:
-            raise RuntimeError(f"components did not settle in {max_rounds} rounds")
         nbr = (edges.join(labels.select(F.col("node").alias("u"), F.col("label").alias("_l")), "u")
                .groupBy(F.col("v").alias("node")).agg(F.min("_l").alias("_nl")))
         step = labels.join(nbr, "node", "left").select(
@@ -195,16 +192,14 @@ def hops_from(edges: DataFrame, seeds: DataFrame, max_hops: int = 3, src: str =
     return visited
 
 
-def cheapest_paths(edges: DataFrame, seeds: DataFrame, cost: str = "cost", src: str = "src", dst: str = "dst",
-                   max_rounds: int = 1000) -> DataFrame:
+def cheapest_paths(edges: DataFrame, seeds: DataFrame, cost: str = "cost", src: str = "src", dst: str = "dst") -> DataFrame:
     """Least total cost (non-negative costs) from the seeds, fewest hops among ties.
 
-    Bellman-Ford relaxation on (cost, hops) until no node improves; fails
-    loudly if it has not settled after ``max_rounds``.  Output (node, cost, hops).
+    Bellman-Ford relaxation on (cost, hops) until no node improves.  Output (node, cost, hops).
     """
     e = _cut(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(cost).cast("double").alias("c")))
     best = _cut(seeds.select("node").distinct().select("node", F.lit(0.0).alias("cost"), F.lit(0).alias("hops")))
-    for _ in range(max_rounds):
+    while True:
         cand = (e.join(best.select(F.col("node").alias("u"), F.col("cost").alias("_bc"), F.col("hops").alias("_bh")),
                        "u")
                 .select(F.col("v").alias("node"), (F.col("_bc") + F.col("c")).alias("cost"),
@@ -218,7 +213,6 @@ def cheapest_paths(edges: DataFrame, seeds: DataFrame, cost: str = "cost", src:
         best = new
         if improved == 0:
             return best
-    raise RuntimeError(f"paths did not settle in {max_rounds} rounds")
 
 
 # Communities -------------------------------------------------------------------
@@ -247,10 +241,10 @@ def label_propagation(und: DataFrame, rounds: int = 10) -> DataFrame:
 
 # k-core ------------------------------------------------------------------------
 
-def k_core(und: DataFrame, k: int = 3, max_rounds: int = 10_000) -> DataFrame:
+def k_core(und: DataFrame, k: int = 3) -> DataFrame:
     """Nodes of the k-core (each with >= k neighbours inside it) and their core degree."""
     e = _cut(und.select("a", "b"))
-    for _ in range(max_rounds):
+    while True:
         deg = degree_table(e)
         weak = deg.where(F.col("degree") < k).select(F.col("address").alias("_x"))
         if weak.limit(1).count() == 0:
@@ -258,4 +252,3 @@ def k_core(und: DataFrame, k: int = 3, max_rounds: int = 10_000) -> DataFrame:
         weak_b = weak.select(F.col("_x").alias("_y"))
         e = _cut(e.join(weak, F.col("a") == F.col("_x"), "left_anti")
                  .join(weak_b, F.col("b") == F.col("_y"), "left_anti"))
-    raise RuntimeError(f"k-core did not settle in {max_rounds} rounds")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bridgeflow.operators.dimensions import checked_broadcast
 from bridgeflow.functions.text import norm_symbol
 from bridgeflow.functions.timeparts import MICROS_PER_SECOND, whole_seconds_between
 
@@ -114,7 +115,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: str, right_
             .where(F.col("_side") == 1))
     tail = per_bucket.groupBy(F.col("_k").alias("_tk")).agg(
         F.max("_b").alias("_tb"), F.max_by("_m", "_b").alias("_tm"))
-    joined = hits.join(tail, F.col("_k") == F.col("_tk"), "left")
+    joined = hits.join(checked_broadcast(tail), F.col("_k") == F.col("_tk"), "left")
     best = F.coalesce(F.col("_hit"), F.when(F.col("_b") > F.col("_tb"), F.col("_tm"))).alias("_best")
     return joined.select(*lcols, best).select(
         *lcols, *[F.col("_best")[f].alias(prefix + f) for f in match_fields])

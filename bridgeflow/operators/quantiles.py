@@ -20,40 +20,17 @@ from pyspark.sql import functions as F
 
 from bridgeflow.session import ensure_checkpoint_dir
 
-# Largest group that may be answered by Spark's in-memory ``percentile``
-# (its buffer holds one entry per distinct value of the group).
-MAX_IN_MEMORY_GROUP = 1_000_000
-
-
-def exact_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float],
-                    max_in_memory_group: int = MAX_IN_MEMORY_GROUP) -> DataFrame:
+def exact_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float]) -> DataFrame:
     """Continuous quantiles (linear interpolation) of ``value`` per group.
 
     For m sorted values v[0..m-1] and position p = q (m - 1):
     v[floor p] + (p - floor p) (v[ceil p] - v[floor p]).  Null values are
     ignored; groups without values give no rows.  Output: ``by``, q, value, n.
 
-    One small aggregation first finds the largest group.  When it is at most
-    ``max_in_memory_group`` rows, Spark's exact ``percentile`` answers in one
-    more pass; otherwise the sort-based plan below runs, which never gathers
-    a group in one task.
+    Rows are range-partitioned by group and value, so a group of any size
+    spreads over many tasks.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    # the projection is stored once: the size check and the answer both read it
-    data = (df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v"))
-            .where(F.col("_v").isNotNull()).checkpoint(eager=True))
-    largest = data.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= max_in_memory_group:
-        agg = data.groupBy(*by).agg(
-            F.percentile(F.col("_v"), F.array(*[F.lit(float(q)) for q in qs])).alias("_vals"),
-            F.count(F.lit(1)).alias("n"))
-        return agg.select(*by, F.posexplode("_vals").alias("_i", "value"), "n").select(
-            *by, F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1).alias("q"), "value", "n")
-    return sorted_quantiles(data, by, qs)
-
-
-def sorted_quantiles(data: DataFrame, by: list[str], qs: list[float]) -> DataFrame:
-    """Exact quantiles of column ``_v`` by range partitioning; any group size."""
+    data = df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     spark = data.sparkSession
     ensure_checkpoint_dir(spark)
     ordered = data.repartitionByRange(*by, "_v").sortWithinPartitions(*by, "_v")

@@ -8,6 +8,8 @@ rows: they add nothing to the sums of y, t*y and y^2.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,8 +51,9 @@ def trend_fit(valid: DataFrame, start="2025-01-01", end="2025-06-30") -> DataFra
     st = n * (n - 1) / 2.0
     stt = (n - 1) * n * (2 * n - 1) / 6.0
     t = _day_index(start)
-    daily = (valid.where((F.col("block_day") >= date_lit(start)) & (F.col("block_day") <= date_lit(end)))
-             .groupBy(*ROUTE, t.alias("t")).agg(F.count(F.lit(1)).cast("double").alias("y")))
+    inside = (F.col("block_day") >= date_lit(start)) & (F.col("block_day") <= date_lit(end))
+    # routes whose transfers all lie outside the range stay, as a line of zeros
+    daily = valid.groupBy(*ROUTE, t.alias("t")).agg(F.count_if(inside).cast("double").alias("y"))
     sums = daily.groupBy(*ROUTE).agg(
         F.sum("y").alias("sy"), F.sum(F.col("t") * F.col("y")).alias("sty"), F.sum(F.col("y") * F.col("y")).alias("syy"))
     slope = (F.lit(n) * F.col("sty") - F.lit(st) * F.col("sy")) / F.lit(n * stt - st * st)
@@ -64,23 +67,23 @@ def trend_fit(valid: DataFrame, start="2025-01-01", end="2025-06-30") -> DataFra
                       F.when(sst > 1e-12, F.lit(1.0) - sse / sst).alias("r2"))
 
 
-def forecast_routes(valid: DataFrame, horizon_days: int = 14, history_days: int = 56, min_transfers: int = 14,
-                    end="2025-06-30") -> DataFrame:
+def forecast_routes(valid: DataFrame, horizon_days: int = 14, min_transfers: int = 14) -> DataFrame:
     """Forecast daily transfers per busy route for the next ``horizon_days``.
 
-    Model per route: a least-squares trend over the last ``history_days``
-    days times a day-of-week factor (mean of that weekday / overall mean
-    over the same history), floored at zero.  Busy routes are those with at
+    The history reaches from the first to the last day in the data, and the
+    forecast starts on the day after.  Model per route: a least-squares trend
+    times a day-of-week factor (mean of that weekday / overall mean), floored
+    at zero.  Busy routes are those with at
     least ``min_transfers`` transfers in the history.  Everything is an
     aggregation over route x day, so it scales with routes, not transfers.
     """
-    end_d = to_date(end)
-    start_d = end_d.fromordinal(end_d.toordinal() - history_days + 1)
-    n = history_days
+    start_d, end_d = valid.agg(F.min("block_day"), F.max("block_day")).first()
+    if start_d is None:
+        start_d = end_d = dt.date(1970, 1, 1)  # no transfers, no routes to forecast
+    n = max((end_d - start_d).days + 1, 2)
     st = n * (n - 1) / 2.0
     stt = (n - 1) * n * (2 * n - 1) / 6.0
-    hist = valid.where((F.col("block_day") >= date_lit(start_d)) & (F.col("block_day") <= date_lit(end_d)))
-    daily = hist.groupBy(*ROUTE, _day_index(start_d).alias("t")).agg(F.count(F.lit(1)).cast("double").alias("y"))
+    daily = valid.groupBy(*ROUTE, _day_index(start_d).alias("t")).agg(F.count(F.lit(1)).cast("double").alias("y"))
     sums = daily.groupBy(*ROUTE).agg(F.sum("y").alias("sy"), F.sum(F.col("t") * F.col("y")).alias("sty"))
     busy = sums.where(F.col("sy") >= min_transfers)
     slope = (F.lit(n) * F.col("sty") - F.lit(st) * F.col("sy")) / F.lit(n * stt - st * st)

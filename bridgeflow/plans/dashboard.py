@@ -14,10 +14,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from bridgeflow.graph import algorithms
 from bridgeflow.operators import flows, messages, overview
+from bridgeflow.sources.files import is_complete
 from bridgeflow.tables import TransferData
 
 
@@ -43,19 +43,11 @@ def chart_builders(d: TransferData) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def _stored(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(f"{path}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
-
-
 def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write every chart table below ``out_dir``; return (name, rows) per table."""
     d = TransferData(spark, data_dir)
     builders = chart_builders(d)
-    pending = [name for name in builders if not _stored(spark, f"{out_dir}/{name}")]
+    pending = [name for name in builders if not is_complete(spark, f"{out_dir}/{name}")]
     if pending:
         d.materialize(["valued_transfers", "kept_events"])
     for name in pending:

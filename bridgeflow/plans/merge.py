@@ -1,13 +1,11 @@
 """Upserting raw deliveries into the stored table of current transfers.
 
-The stored table holds the latest delivery of every transfer (valid or
-not), partitioned by ``block_day`` and a hash bucket of the key.  A merge
-reads only the partitions its batch touches, keeps the latest delivery per
-key over old and new rows, and rewrites just those partitions (dynamic
-partition overwrite).  Merging is idempotent: replaying a batch, or
-re-running after a stop half way, leaves the same table.  The curated view
-(valid transfers only) is derived from it with the usual resolution rules,
-so a transfer whose latest delivery is invalid disappears from the view.
+A merge only ever adds files: the latest delivery of each transfer in the
+batch.  Reading keeps the latest delivery per transfer over all batches, so a
+later delivery wins wherever its block day lies, and replaying a batch or
+running it again after a stop changes nothing.  The curated view (valid
+transfers only) is derived with the usual resolution rules, so a transfer whose
+latest delivery is invalid disappears from the view.
 """
 
 from __future__ import annotations
@@ -18,48 +16,18 @@ from pyspark.sql import types as T
 
 from bridgeflow.functions.timeparts import utc_day
 from bridgeflow.operators.curated import TRANSFER_KEY, latest_per_key
-from bridgeflow.session import ensure_checkpoint_dir
-from bridgeflow.sources.files import read_or_none, read_stored
+from bridgeflow.sources.files import read_stored
 from bridgeflow.sources.schemas import TOKEN_TRANSFERS
 
 PARTITIONS = ["block_day", "_bucket"]
-# above this many touched partitions the merge reads the whole table instead of a listed subset
-MAX_LISTED_PARTITIONS = 100_000
 
 
-
-
-def merge_deliveries(batch: DataFrame, target: str, buckets: int = 1) -> int:
-    """Merge raw deliveries into the current-transfer table at ``target``.
-
-    A stored row is replaced only by a delivery with a later ingested_at.
-    Returns the number of partitions written.
-    """
-    spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
-    new = latest_per_key(batch, TRANSFER_KEY, "ingested_at").select(
+def merge_deliveries(batch: DataFrame, target: str, buckets: int = 1) -> None:
+    """Add raw deliveries to the current-transfer table at ``target``."""
+    latest_per_key(batch, TRANSFER_KEY, "ingested_at").select(
         "*", utc_day("block_time").alias("block_day"),
-        F.pmod(F.xxhash64(*TRANSFER_KEY), F.lit(buckets)).cast("int").alias("_bucket"))
-    existing = read_or_none(spark, target)
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if existing is None:
-        new = new.checkpoint(eager=True)
-        new.hint("rebalance", *PARTITIONS).write.mode("overwrite").options(**writer_opts) \
-            .partitionBy(*PARTITIONS).parquet(target)
-        return new.select(*PARTITIONS).distinct().count()
-    touched = new.select(*PARTITIONS).distinct()
-    listed = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
-    old = existing.select(*new.columns)
-    if len(listed) <= MAX_LISTED_PARTITIONS:
-        days = sorted({r["block_day"] for r in listed})
-        bkts = sorted({r["_bucket"] for r in listed})
-        old = old.where(F.col("block_day").isin(days) & F.col("_bucket").isin(bkts))
-    merged = latest_per_key(old.unionByName(new), TRANSFER_KEY, "ingested_at")
-    # materialise first: the write below replaces partitions this plan reads
-    merged = merged.checkpoint(eager=True)
-    merged.hint("rebalance", *PARTITIONS).write.mode("overwrite").options(**writer_opts) \
-        .partitionBy(*PARTITIONS).parquet(target)
-    return len(listed)
+        F.pmod(F.xxhash64(*TRANSFER_KEY), F.lit(buckets)).cast("int").alias("_bucket")).hint(
+        "rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(target)
 
 
 STORED_SCHEMA = T.StructType(TOKEN_TRANSFERS.fields + [
@@ -67,5 +35,6 @@ STORED_SCHEMA = T.StructType(TOKEN_TRANSFERS.fields + [
 
 
 def stored_current(spark: SparkSession, target: str) -> DataFrame:
-    """The stored current transfers (raw columns) of a merge target; empty if none were stored."""
-    return read_stored(spark, target, STORED_SCHEMA).drop("_bucket", "block_day")
+    """The stored current transfers (raw columns) of a merge target."""
+    stored = read_stored(spark, target, STORED_SCHEMA).drop("_bucket", "block_day")
+    return latest_per_key(stored, TRANSFER_KEY, "ingested_at")

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bridgeflow.functions.timeparts import utc_day, utc_instant
 from bridgeflow.operators import curated, pricing
-from bridgeflow.operators.curated import CURATED_COLUMNS, EXTRA_COLUMNS
-from bridgeflow.sources.files import read_or_none
-
-# above this many touched days a refresh recomputes the whole table
-MAX_LISTED_DAYS = 100_000
+from bridgeflow.operators.curated import CURATED_COLUMNS, EXTRA_COLUMNS, TRANSFER_KEY
+from bridgeflow.operators.dimensions import checked_broadcast
+from bridgeflow.session import ensure_checkpoint_dir
+from bridgeflow.sources.files import read_or_none, read_stored
 
 DAILY_ROUTE_STATS_SCHEMA = T.StructType([
     T.StructField("source_chain_id", T.LongType()), T.StructField("destination_chain_id", T.LongType()),
@@ -42,45 +39,48 @@ def refresh_daily_route_stats(raw: DataFrame, aliases: DataFrame, tokens: DataFr
 
     The first run builds every day.  Later runs look only at raw rows that
     arrived (ingested_at) after the previous run's high-water mark, and
-    recompute and rewrite just the block days those rows belong to; the
+    recompute and rewrite just the old and new block days of their transfers; the
     partitions of other days are left untouched.  ``up_to`` limits the rows
     considered to those ingested at or before it (a snapshot time).
     ``bucket_seconds`` is the time bucket of the as-of price join (sized from
     the rows in scope when not given).  Returns {"days_written": n, "high_water": timestamp}.
     """
     spark = raw.sparkSession
+    ensure_checkpoint_dir(spark)
     if up_to is not None:
         raw = raw.where(F.col("ingested_at") <= utc_instant(up_to))
     state_path = f"{table.rstrip('/')}_refresh_state"
     state = read_or_none(spark, state_path)
     high_water = state.agg(F.max("high_water")).first()[0] if state is not None else None
-    existing = read_or_none(spark, table)
-    scope = raw
-    day_list = None
-    if existing is not None and high_water is not None:
-        arrived = raw.where(F.col("ingested_at") > F.lit(high_water))
-        days = arrived.select(utc_day("block_time").alias("d")).distinct().limit(MAX_LISTED_DAYS + 1).collect()
-        if not days:
+    mark = raw.agg(F.max("ingested_at")).first()[0]
+    scope, days = raw, None
+    if high_water is not None:
+        arrived = raw.where(F.col("ingested_at") > F.lit(high_water)).select(*TRANSFER_KEY).distinct()
+        # old and new days of the arrived transfers, and every delivery that bears on these days
+        day = utc_day("block_time")
+        days = raw.join(arrived, TRANSFER_KEY, "left_semi").select(day.alias("block_day")).distinct().checkpoint()
+        concerned = raw.join(checked_broadcast(days), day == F.col("block_day"), "left_semi").select(*TRANSFER_KEY).distinct()
+        scope = raw.join(concerned, TRANSFER_KEY, "left_semi")
+        if days.isEmpty():
             return {"days_written": 0, "high_water": high_water}
-        if len(days) <= MAX_LISTED_DAYS:
-            day_list = sorted(r["d"] for r in days)
-            lo, hi = day_list[0], day_list[-1]
-            # the range bound reaches the scan; the list keeps only touched days
-            scope = raw.where((F.col("block_time") >= utc_instant(lo))
-                              & (F.col("block_time") < utc_instant(hi + dt.timedelta(days=1))))
-            scope = scope.where(utc_day("block_time").isin(day_list))
     resolved = curated.resolve_transfers(curated.current_transfers(scope), aliases, tokens)
     width = bucket_seconds or pricing.bucket_seconds_for(scope)
-    valued = pricing.value_transfers(curated.valid_transfers(resolved), prices, width)
-    stats = daily_route_stats(valued)
+    stats = daily_route_stats(pricing.value_transfers(curated.valid_transfers(resolved), prices, width))
+    if days is not None:
+        stats = stats.join(days, "block_day", "left_semi").checkpoint()
+        # a day that lost its last transfer gets a row without transfers in place of its old ones
+        emptied = days.join(stats, "block_day", "left_anti").withColumn("transfers", F.lit(0).cast("long"))
+        stats = stats.unionByName(emptied, allowMissingColumns=True)
     (stats.hint("rebalance", "block_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("block_day").parquet(table))
-    new_mark = raw.agg(F.max("ingested_at")).first()[0]
-    spark.createDataFrame([(new_mark,)], "high_water timestamp").write.mode("append").parquet(state_path)
-    if day_list is None:
-        stored = read_or_none(spark, table)
-        day_list = [] if stored is None else [r[0] for r in stored.select("block_day").distinct().collect()]
-    return {"days_written": len(day_list), "high_water": new_mark}
+    spark.createDataFrame([(mark,)], "high_water timestamp").write.mode("append").parquet(state_path)
+    written = stats if days is None else days
+    return {"days_written": written.select("block_day").distinct().count(), "high_water": mark}
+
+
+def stored_daily_route_stats(spark: SparkSession, table: str) -> DataFrame:
+    """The stored daily route table."""
+    return read_stored(spark, table, DAILY_ROUTE_STATS_SCHEMA).where("transfers > 0")
 
 
 def write_curated(valid: DataFrame, quarantine: DataFrame, table: str, quarantine_table: str) -> None:

@@ -30,27 +30,9 @@ from bridgeflow.tables import TransferData
 QUANTILE_QS = [0.25, 0.5, 0.9, 0.99]
 
 
-_DATA: dict[tuple, TransferData] = {}
-
-
 def _data(spark: SparkSession, data_dir: str) -> TransferData:
-    """Shared lazy inputs per application and folder (plans only, no cached data).
-
-    The plans keep the file listing taken when they were built; call
-    ``forget_inputs`` after new files land in ``data_dir`` so later reports
-    list the folder again.
-    """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _DATA:
-        _DATA[key] = TransferData(spark, data_dir)
-    return _DATA[key]
-
-
-def forget_inputs(spark: SparkSession, data_dir: str | None = None) -> None:
-    """Drop the shared input plans (of one folder, or all) so the next report re-reads the files."""
-    app = spark.sparkContext.applicationId
-    for key in [k for k in _DATA if k[0] == app and (data_dir is None or k[1] == data_dir)]:
-        del _DATA[key]
+    """Lazy inputs of one report; files are listed anew each time."""
+    return TransferData(spark, data_dir)
 
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> str:
@@ -583,7 +565,7 @@ def refresh_daily_route_stats(spark: SparkSession, data_dir: str, table: str | N
     refresh.refresh_daily_route_stats(d.raw_transfers, d.aliases, d.tokens, d.clean_prices, table, first_up_to,
                                       width)
     refresh.refresh_daily_route_stats(d.raw_transfers, d.aliases, d.tokens, d.clean_prices, table, None, width)
-    return read_stored(spark, table, refresh.DAILY_ROUTE_STATS_SCHEMA).select(
+    return refresh.stored_daily_route_stats(spark, table).select(
         "block_day", "source_chain_id", "destination_chain_id", "symbol", "transfers", "successes", "amount",
         "usd_volume", "senders")
 

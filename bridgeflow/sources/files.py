@@ -99,30 +99,48 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short hash of the files under ``paths`` (name, size, modification time).
 
     Restartable jobs key their stored state on it, so state written for other
-    input files is never resumed.  Only file metadata is listed (the content
-    column of the ``binaryFile`` source is not selected, so no file is read).
+    input files is never resumed.  Only file metadata is read, and only one row
+    comes back however many files there are.
     """
-    listing = (spark.read.format("binaryFile").load(sorted(paths))
-               .select("path", "length", "modificationTime").collect())
-    parts = sorted(f"{r.path}|{r.length}|{r.modificationTime}" for r in listing)
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+    files = spark.read.format("binaryFile").load(sorted(paths))
+    total = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{total[0]}|{total[1]}".encode()).hexdigest()[:16]
+
+
+def _is_missing(error: AnalysisException) -> bool:
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to the end (its success marker is there)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException as error:
+        if _is_missing(error):
+            return False
+        raise
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table this library wrote, with the schema it was written with.
 
-    A partitioned write of no rows leaves no data files, and a table not
-    written yet has no folder; both read back as an empty table.
+    A write of no rows leaves a folder without data files, which reads as an
+    empty table.  A path that does not exist is an error.
     """
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The parquet table at ``path``, or None when nothing readable is stored there."""
+def read_stream_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a stream has written to ``path`` so far; nothing before its first output."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if _is_missing(error):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The parquet table at ``path``, or None unless it was written to the end."""
+    return spark.read.parquet(path) if is_complete(spark, path) else None

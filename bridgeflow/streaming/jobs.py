@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from bridgeflow.sources.files import read_stream_output
 from bridgeflow.functions.text import norm_key
 from bridgeflow.functions.timeparts import MICROS_PER_SECOND
 from bridgeflow.operators.dimensions import resolve_chain
@@ -230,10 +231,7 @@ def dedup_deliveries(feed: DataFrame, output: str, checkpoint: str, window: str
     out = prepared.groupBy("tx_hash", "log_index").applyInPandasWithState(
         _dedup_updater(window_us), DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     run_available(out.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
-    try:
-        stored = spark.read.parquet(output)
-    except Exception:
-        stored = spark.createDataFrame([], DEDUP_OUT)
+    stored = read_stream_output(spark, output, DEDUP_OUT)
     return stored.select("tx_hash", "log_index", "status", F.timestamp_micros("ing_us").alias("ingested_at"))
 
 
@@ -276,12 +274,8 @@ def message_completion(feed: DataFrame, output: str, checkpoint: str, limit: str
                   .format("parquet").option("path", f"{output}/pairs"), f"{checkpoint}/pairs")
     run_available(calls.writeStream.outputMode("append").format("parquet").option("path", f"{output}/calls"),
                   f"{checkpoint}/calls")
-    try:
-        p = spark.read.parquet(f"{output}/pairs")
-        c = spark.read.parquet(f"{output}/calls")
-    except Exception:
-        p = spark.createDataFrame([], COMPLETION_SCHEMA)
-        c = spark.createDataFrame([], T.StructType(COMPLETION_SCHEMA.fields[0:2]))
+    p = read_stream_output(spark, f"{output}/pairs", COMPLETION_SCHEMA)
+    c = read_stream_output(spark, f"{output}/calls", T.StructType(COMPLETION_SCHEMA.fields[0:2]))
     first_exec = p.groupBy("message_id").agg(F.min("executed_at").alias("executed_at"))
     first_call = c.groupBy("message_id").agg(F.min("called_at").alias("called_at"))
     return first_exec.join(first_call, "message_id").select(
@@ -360,10 +354,7 @@ def stuck_message_alerts(feed: DataFrame, output: str, checkpoint: str, deadline
     out = prepared.groupBy("message_id").applyInPandasWithState(
         _alert_updater(deadline_us), ALERT_OUT, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     run_available(out.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
-    try:
-        stored = spark.read.parquet(output)
-    except Exception:
-        return spark.createDataFrame([], ALERTS_SCHEMA)
+    stored = read_stream_output(spark, output, ALERT_OUT)
     return stored.select("message_id", F.timestamp_micros("called_us").alias("called_at"),
                          F.timestamp_micros("deadline_us").alias("deadline"), "last_kind_before_deadline")
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bridgeflow.sources.files import read_stream_output
 
 def read_feed(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None,
               fmt: str = "parquet") -> DataFrame:
@@ -44,12 +45,9 @@ def upsert_sink(output_path: str):
 
 def read_upserts(spark: SparkSession, output_path: str, key: list[str], schema: T.StructType | None = None) -> DataFrame:
     """Latest row per key over all stored micro-batches, tombstones removed."""
-    try:
-        df = spark.read.parquet(output_path)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    df = spark.read.parquet(output_path) if schema is None else read_stream_output(spark, output_path, schema)
+    if "batch_id" not in df.columns:  # no batch stored yet
+        return df
     w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
     latest = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
     if "_deleted" in latest.columns:

@@ -41,7 +41,7 @@ def test_components_two_parts_and_isolated(spark, tmp_path):
 def test_components_resume_from_stored_rounds(spark, tmp_path):
     chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(40)]
     state = str(tmp_path / "state")
-    first = algorithms.connected_components(und(spark, chain), state_dir=state, max_rounds=200)
+    first = algorithms.connected_components(und(spark, chain), state_dir=state)
     stamps = {d: os.path.getmtime(f"{state}/{d}") for d in os.listdir(state) if d.startswith("round=")}
     again = algorithms.connected_components(und(spark, chain), state_dir=state)
     # a finished run is not redone: no round is added or rewritten
@@ -152,7 +152,7 @@ def test_components_resume_after_a_stop(spark, tmp_path):
     chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(40)]
     state = str(tmp_path / "state")
     # a run stopped after three rounds: the stored rounds are all that remain of it
-    algorithms.connected_components(und(spark, chain), state_dir=state, max_rounds=200)
+    algorithms.connected_components(und(spark, chain), state_dir=state)
     last = max(int(d.split("=")[1]) for d in os.listdir(state) if d.startswith("round="))
     partial = str(tmp_path / "partial")
     os.makedirs(partial)

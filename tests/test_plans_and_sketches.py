@@ -58,7 +58,7 @@ def test_refresh_rewrites_only_touched_days(spark, sf0001, duck, tmp_path):
     for part, files in before.items():
         if part not in touched:
             assert after[part] == files, part
-    stored = spark.read.parquet(table)
+    stored = refresh.stored_daily_route_stats(spark, table)
     assert not diff(stored.select("block_day", "source_chain_id", "destination_chain_id", "symbol", "transfers",
                                   "successes", "amount", "usd_volume", "senders"), duck,
                     refresh.DAILY_ROUTE_STATS_SQL)

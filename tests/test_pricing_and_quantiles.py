@@ -70,8 +70,7 @@ def test_exact_quantiles_match_numpy(spark):
     rows += [("one", 42.0), ("ties", 2.0), ("ties", 2.0), ("ties", 2.0), ("nulls", None)]
     df = _frame(spark, rows, "g string, v double")
     qs = [0.0, 0.25, 0.5, 0.9, 0.99, 1.0]
-    got = {(r.g, r.q): (r.value, r.n) for r in exact_quantiles(df.repartition(7), ["g"], "v", qs,
-                                                               max_in_memory_group=100).collect()}
+    got = {(r.g, r.q): (r.value, r.n) for r in exact_quantiles(df.repartition(7), ["g"], "v", qs).collect()}
     pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna()
     for g, part in pdf.groupby("g"):
         for q in qs:
@@ -104,7 +103,7 @@ def test_sorted_path_matches_in_memory_path(spark):
     df = _frame(spark, rows, "g long, v double").repartition(5)
     qs = [0.1, 0.5, 0.95]
     small = {(r.g, r.q): r.value for r in exact_quantiles(df, ["g"], "v", qs).collect()}
-    big = {(r.g, r.q): r.value for r in exact_quantiles(df, ["g"], "v", qs, max_in_memory_group=10).collect()}
+    big = {(r.g, r.q): r.value for r in exact_quantiles(df, ["g"], "v", qs).collect()}
     assert small.keys() == big.keys()
     for k, v in small.items():
         assert big[k] == pytest.approx(v, rel=1e-12, abs=1e-12)

@@ -14,7 +14,7 @@ NAMES = sorted(
     name for name, fn in inspect.getmembers(reports, inspect.isfunction)
     if fn.__module__ == "bridgeflow.reports" and not name.startswith("_")
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
-    and name not in {"merged_view", "forget_inputs"}
+    and name != "merged_view"
 )
 
 
