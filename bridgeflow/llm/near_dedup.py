@@ -17,6 +17,7 @@ components is missed.
 from __future__ import annotations
 
 import math
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from bridgeflow.llm.common import ascii_lower, read_documents, stored
 
 SHINGLE_WORDS = 4
+#: Groups of names that are counted apart to bound what two texts have in common.
+GROUPS = 32
 
 
 def shingle_names(text: Column) -> Column:
@@ -37,8 +40,9 @@ def shingle_names(text: Column) -> Column:
                 .when(F.size(words) < SHINGLE_WORDS, F.array(F.xxhash64(words)))
                 .otherwise(F.sort_array(F.array_distinct(windows))))
 
-    # binds the words once: a one-element array whose element is used many times
-    return F.get(F.transform(F.array(words), names), F.lit(0))
+    # binds the words once: a one-element array whose element is used many times;
+    # never null, or Spark would compute the names once more in a null filter at the scan
+    return F.coalesce(F.get(F.transform(F.array(words), names), F.lit(0)), F.array().cast("array<bigint>"))
 
 
 def shared_least(size: Column, k: int, similarity: float) -> Column:
@@ -96,19 +100,24 @@ def confirmed(pairs: DataFrame, texts: DataFrame, k: int, similarity: float) ->
         100 * common >= round(100 * similarity) * (F.size("names_a") + F.size("names_b") - common)).select("a", "b")
 
 
-def most_in_common(ids: DataFrame, texts: DataFrame) -> DataFrame:
+def names_in_common(ids: DataFrame, texts: DataFrame) -> DataFrame:
     """``id, common``: how many shingles each text shares with any other of the given texts.
 
-    No pair has more in common than that, which rules out most comparisons
+    Counted apart for each of ``GROUPS`` groups of names.  Two texts have no more
+    in common than the smaller counts add up to, which rules out most comparisons
     among texts that were edited apart from one original.
     """
     names = texts.join(ids, texts["doc_id"] == ids["id"], "left_semi").select(
         F.col("doc_id").alias("id"), shingle_names(F.col("text")).alias("names"))
-    alone = (names.select("id", F.explode("names").alias("name")).groupBy("name")
+    alone = (names.select("id", F.explode_outer("names").alias("name")).groupBy("name")
              .agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
-             .groupBy("id").agg(F.count("*").alias("alone")))
-    return names.join(alone, "id", "left").groupBy("id").agg(
-        F.max(F.size("names") - F.coalesce("alone", F.lit(0))).alias("common"))
+             .groupBy("id").agg(F.collect_list("name").alias("alone")))  # one text's names at most
+    shared = names.join(alone, "id", "left").select("id", F.when(F.col("alone").isNull(), F.col("names")).otherwise(
+        F.array_except("names", "alone")).alias("names"))
+    counts = shared.select("id", F.transform(F.sequence(F.lit(0), F.lit(GROUPS - 1)), lambda g: F.size(
+        F.filter("names", lambda name: F.pmod(name, F.lit(GROUPS)) == g))).alias("common"))
+    # rows may share an id: the largest count of each group holds for all of them
+    return counts.groupBy("id").agg(F.array(*(F.max(F.get("common", F.lit(g))) for g in range(GROUPS))).alias("common"))
 
 
 def near_duplicates(docs: DataFrame, k: int = 128, similarity: float = 0.8) -> DataFrame:
@@ -122,8 +131,9 @@ def near_duplicates(docs: DataFrame, k: int = 128, similarity: float = 0.8) -> D
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     named = texts.select("doc_id", shingle_names(F.col("text")).alias("names"))
-    sets = named.select("doc_id", F.size("names").alias("size"), F.xxhash64("names").alias("h1"),
-                        F.xxhash64(F.lit(1), "names").alias("h2"), F.slice("names", 1, k).alias("sketch"))
+    sets = stored(spark, named.select(
+        "doc_id", F.size("names").alias("size"), F.xxhash64("names").alias("h1"),
+        F.xxhash64(F.lit(1), "names").alias("h2"), F.slice("names", 1, k).alias("sketch")), "sets")
     # equal sets are one class, which its smallest id stands for
     classes = stored(spark, sets.where("size > 0 and doc_id is not null").groupBy("h1", "h2").agg(
         F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")), "classes")
@@ -156,12 +166,20 @@ def near_duplicates(docs: DataFrame, k: int = 128, similarity: float = 0.8) -> D
     bulk = placed.groupBy("name", "component").agg(F.count("*").alias("n")).groupBy("name").agg(
         F.max_by("component", F.struct("n", "component")).alias("bulk"), F.count("*").alias("components"))
     open_lists = placed.join(bulk.where("components > 1"), "name")
-    common = most_in_common(open_lists.select("id").distinct(), texts)
-    members = stored(spark, open_lists.join(common, "id").where(F.col("common") >= similarity * F.col("size")), "open-lists")
+    common = names_in_common(open_lists.select("id").distinct(), texts)
+    members = open_lists.join(common.withColumn("total", F.aggregate("common", F.lit(0), add)), "id").where(
+        F.col("total") >= similarity * F.col("size"))
+    own_lists = members.groupBy("id").agg(F.sort_array(F.collect_set("name")).alias("names"))  # k at most
+    members = stored(spark, members.join(own_lists, "id").withColumn(
+        "earlier", F.expr("slice(names, 1, int(array_position(names, name)) - 1)")).drop("names"), "open-lists")
     apart = members.where("component != bulk")
-    others = members.select("name", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "component", "common")))
-    possible = F.least("common", "other_common") * (1 + similarity) >= similarity * (F.col("size") + F.col("other_size"))
-    open_pairs = (apart.join(others, "name").where("component != other_component").where(possible)
+    others = members.select("name", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "component", "total", "common", "earlier")))
+    # two texts meet in the first list that they share, not in each one
+    first_shared = ~F.arrays_overlap("earlier", "other_earlier")
+    most = F.aggregate(F.zip_with("common", "other_common", lambda a, b: F.least(a, b)), F.lit(0), add)
+    needed = similarity / (1 + similarity) * (F.col("size") + F.col("other_size")) - 1e-6
+    open_pairs = (apart.join(others, "name").where("component != other_component")
+                  .where(F.least("total", "other_total") >= needed).where(first_shared).where(most >= needed)  # cheapest first
                   .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
     late = confirmed(stored(spark, open_pairs, "open-pairs"), texts, k, similarity)
     found = components(links.union(late))
