@@ -186,7 +186,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     anchors = stored(spark, anchors, "anchors")
     alike = anchors.groupBy("name", "around").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "place")).alias("one"))
-    several = alike.groupBy("name").agg(F.count("*").alias("kinds"), F.max("n").alias("most")).where("kinds > 1 or most > 1")
+    # counting "one" asks for the same columns as the join below, so both share one shuffle
+    several = alike.groupBy("name").agg(F.count("one").alias("kinds"), F.max("n").alias("most")).where("kinds > 1 or most > 1")
     alike = stored(spark, alike.join(several.select("name", "kinds"), "name"), "alike")
     # equal surroundings: every string around the anchor occurs again
     whole = anchors.join(alike.where("n > 1").select("name", "around"), ["name", "around"]).select(
