@@ -3,9 +3,13 @@
 Two places that start the same 200 bytes choose the same anchor inside them:
 the 16-byte string with the smallest hash.  So only anchors, about one in a
 hundred bytes, are compared.  Anchors whose whole surroundings are equal are
-counted by hash.  For the others (next to an edit, or where a passage begins or
-ends), the text after and before the anchor is sorted as suffixes, and common
-prefixes of neighbours tell which 200-byte strings occur again.
+counted by hash.  The others (next to an edit, or where a passage begins or
+ends) are grouped twice, with those that have the same 92 bytes before them and
+with those that have the same 108 bytes from them on, since each 200-byte
+string around an anchor holds one of the two.  In each group the text after and
+before the anchor is sorted as suffixes, and common prefixes of neighbours tell
+which 200-byte strings occur again.  A phrase that very many texts share makes
+large groups; their 200-byte strings are counted by hash, in many tasks.
 
 Sorting is deep-shallow: multikey quicksort to a shallow depth, then a blind
 trie for each group that still has a common prefix.
@@ -156,19 +160,22 @@ def repeated_offsets(names: list[int], befores: list[bytes], afters: list[bytes]
     return found
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 200, sorted_most: int = 20_000) -> DataFrame:
     """``row``, ``doc_id``, ``kept`` (UTF-8 bytes), ``n_bytes``, ``n_removed``, ``n_spans`` for every row.
 
     All occurrences go, also those within one text and in repeated rows.
     Matches are judged on the input.  A null text is an empty one; texts
     shorter than ``length`` have nothing to remove; an empty table stays empty.
+    Groups of more than ``sorted_most`` anchors are counted by hash, not sorted.
     """
     spark, before = docs.sparkSession, length - ANCHOR
+    left = before // 2
+    right = length - left
     rows = with_row_key(docs)
 
     def find(batches):
         for batch in batches:
-            out = [[], [], [], [], []]
+            out = [[], [], [], [], [], [], []]
             for doc_id, key, text in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), batch["text"]):
                 data = text.as_buffer().to_pybytes()
                 if len(data) >= length:
@@ -179,32 +186,48 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
                     out[3] += names.tolist()
                     out[4] += [xxhash.xxh3_64_intdigest(data[max(0, p - before):p + length], min(p, before)) >> 1
                                for p in places.tolist()]
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in out], ["doc_id", "text_key", "place", "name", "around"])
+                    # short hashes do: a group may hold more than it must; -1 where the text is too short
+                    out[5] += [xxhash.xxh32_intdigest(data[p - left:p]) >> 1 if p >= left else -1 for p in places.tolist()]
+                    out[6] += [xxhash.xxh32_intdigest(data[p:p + right]) >> 1 if p + right <= len(data) else -1
+                               for p in places.tolist()]
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in out[:5]] + [pa.array(c, pa.int32()) for c in out[5:]],
+                                  ["doc_id", "text_key", "place", "name", "around", "left", "right"])
 
     anchors = rows.select(F.col("doc_id").cast("long"), "text_key", "text").mapInArrow(
-        find, "doc_id long, text_key long, place long, name long, around long")
+        find, "doc_id long, text_key long, place long, name long, around long, left int, right int")
     anchors = stored(spark, anchors, "anchors")
-    alike = anchors.groupBy("name", "around").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "place")).alias("one"))
-    # counting "one" asks for the same columns as the join below, so both share one shuffle
-    several = alike.groupBy("name").agg(F.count("one").alias("kinds"), F.max("n").alias("most")).where("kinds > 1 or most > 1")
-    alike = stored(spark, alike.join(several.select("name", "kinds"), "name"), "alike")
+    # most names occur once; the counts are combined before the shuffle, so a common name is no large task
+    again = anchors.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
+    anchors = stored(spark, anchors.join(again, "name"), "repeated-anchors")
+    alike = stored(spark, anchors.groupBy("name", "around").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "place", "left", "right")).alias("one")), "alike")
     # equal surroundings: every string around the anchor occurs again
     whole = anchors.join(alike.where("n > 1").select("name", "around"), ["name", "around"]).select(
         "doc_id", "text_key", F.greatest(F.col("place") - before, F.lit(0)).alias("start"),
         (F.col("place") + length).alias("end"))
 
-    places = alike.where("kinds > 1").select("one.*", "name").groupBy("doc_id", "text_key").agg(
-        F.collect_list(F.struct("place", "name")).alias("places"))
-    sides = join_by_row(rows.select("doc_id", "text_key", "text"), places, "inner").select(
-        "doc_id", "text_key", F.col("text").cast("binary").alias("data"), F.explode("places").alias("at")).select(
-        "doc_id", "text_key", "at.*",
-        F.expr(f"substring(data, int(greatest(at.place - {before}, 0)) + 1, int(least(at.place, {before})))").alias("before"),
-        F.expr(f"substring(data, int(at.place) + 1, {length})").alias("after"))
+    members = alike.select("one.*", "name").select("doc_id", "text_key", "place", F.explode(F.array(
+        F.struct(F.lit(True).alias("is_left"), F.col("left").alias("half"), F.xxhash64("name", F.lit(0), "left").alias("group")),
+        F.struct(F.lit(False).alias("is_left"), F.col("right").alias("half"), F.xxhash64("name", F.lit(1), "right").alias("group")),
+    )).alias("at")).where("at.half >= 0").select("doc_id", "text_key", "place", "at.is_left", "at.group")
+    groups = members.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(spark, members.join(groups.select("group", (F.col("n") > sorted_most).alias("large")), "group"), "members")
+
+    def sides(members: DataFrame) -> DataFrame:
+        """The text before and after each anchor, as far as the strings of its group reach."""
+        places = members.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("place", "is_left", "group")).alias("places"))
+        return join_by_row(rows.select("doc_id", "text_key", "text"), places, "inner").select(
+            "doc_id", "text_key", F.col("text").cast("binary").alias("data"), F.explode("places").alias("at")).select(
+            "doc_id", "text_key", "at.place", "at.group",
+            F.expr(f"least(at.place, if(at.is_left, {before}, {left - 1}))").alias("reach"),
+            F.expr(f"if(at.is_left, {length - left}, {length})").alias("ahead"), "data").select(
+            "doc_id", "text_key", "place", "group",
+            F.expr("substring(data, int(place - reach) + 1, int(reach))").alias("before"),
+            F.expr("substring(data, int(place) + 1, ahead)").alias("after"))
 
     def compare(batches):
         def spans(rows: list[dict]) -> pa.RecordBatch:
-            found = repeated_offsets([r["name"] for r in rows], [r["before"][::-1] for r in rows],
+            found = repeated_offsets([r["group"] for r in rows], [r["before"][::-1] for r in rows],
                                      [r["after"] for r in rows], length)
             edges = np.diff(np.pad(found.astype(np.int8), ((0, 0), (1, 1))), axis=1)
             (at, first), (_, past) = np.nonzero(edges == 1), np.nonzero(edges == -1)
@@ -216,16 +239,37 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
         held: list[dict] = []
         for batch in batches:
             held += batch.to_pylist()
-            last = held[-1]["name"] if held else None
-            cut = next((i for i in range(len(held), 0, -1) if held[i - 1]["name"] != last), 0)
+            last = held[-1]["group"] if held else None
+            cut = next((i for i in range(len(held), 0, -1) if held[i - 1]["group"] != last), 0)
             if cut >= 20_000:  # whole groups only
                 yield spans(held[:cut])
                 held = held[cut:]
         if held:
             yield spans(held)
 
-    partial = sides.repartition("name").sortWithinPartitions("name").mapInArrow(
+    partial = sides(members.where("not large")).repartition("group").sortWithinPartitions("group").mapInArrow(
         compare, "doc_id long, text_key long, start long, end long")
+
+    def strings(batches):
+        for batch in batches:
+            for a in range(0, len(batch), 500):
+                out = [[], [], [], [], []]
+                for r in batch.slice(a, 500).to_pylist():
+                    data, reach = r["before"] + r["after"], len(r["before"])
+                    starts = range(len(data) - length + 1)
+                    for column, value in zip(out, (r["doc_id"], r["text_key"], r["group"])):
+                        column += [value] * len(starts)
+                    out[3] += [r["place"] - reach + i for i in starts]
+                    # with the place of the anchor, or a string with two equal anchors would count twice
+                    out[4] += [xxhash.xxh3_64_intdigest(data[i:i + length], reach - i) >> 1 for i in starts]
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in out], ["doc_id", "text_key", "group", "start", "string"])
+
+    if not members.where("large").isEmpty():
+        found = stored(spark, sides(members.where("large")).mapInArrow(
+            strings, "doc_id long, text_key long, group long, start long, string long"), "strings")
+        twice = found.groupBy("group", "string").agg(F.count("*").alias("n")).where("n > 1").select("group", "string")
+        partial = partial.union(found.join(twice, ["group", "string"]).select(
+            "doc_id", "text_key", "start", (F.col("start") + length).alias("end")))
     removed = whole.union(partial).distinct().groupBy("doc_id", "text_key").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 

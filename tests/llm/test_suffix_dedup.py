@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from textdata import documents
 
+from bridgeflow.llm import suffix_dedup
 from bridgeflow.llm.suffix_dedup import common_length, deep_shallow_sort, remove_repeated_passages
 
 
@@ -52,6 +53,29 @@ def test_equals_plain_version(spark, length, seed):
     assert result(remove_repeated_passages(documents(spark, texts), length)) == expected(texts, length)
 
 
+@pytest.mark.parametrize("sorted_most", [1, 4])
+def test_large_groups_are_counted(spark, sorted_most):
+    texts = [*patched_texts(3), "z" * 90, "ab" * 60]
+    assert result(remove_repeated_passages(documents(spark, texts), 40, sorted_most)) == expected(texts, 40)
+
+
+def test_a_common_phrase_does_not_gather_its_surroundings(spark, monkeypatch):
+    rng = random.Random(4)
+    noise = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    phrase = noise(60)
+    texts = [noise(300) + phrase + noise(300) for _ in range(300)]
+    texts[7] = texts[7][:200] + texts[8][200:450] + texts[7][450:]
+
+    # tasks get this version with their code
+    def few_at_once(names, befores, afters, length, compare=suffix_dedup.repeated_offsets):
+        if len(names) > 40:
+            raise ValueError(f"{len(names)} surroundings in one task")
+        return compare(names, befores, afters, length)
+
+    monkeypatch.setattr(suffix_dedup, "repeated_offsets", few_at_once)
+    assert result(suffix_dedup.remove_repeated_passages(documents(spark, texts))) == expected(texts, 200)
+
+
 def test_odd_texts_with_production_length(spark, odd_texts):
     texts = [*odd_texts, "z" * 450, "ab" * 300, odd_texts[-6]]
     docs = documents(spark, texts).withColumnRenamed("lang", "place").withColumnRenamed("source", "spans")
