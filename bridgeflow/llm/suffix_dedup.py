@@ -160,13 +160,15 @@ def repeated_offsets(names: list[int], befores: list[bytes], afters: list[bytes]
     return found
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 200, sorted_most: int = 20_000) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 200, sorted_most: int = 20_000,
+                             whole_characters: bool = False) -> DataFrame:
     """``row``, ``doc_id``, ``kept`` (UTF-8 bytes), ``n_bytes``, ``n_removed``, ``n_spans`` for every row.
 
     All occurrences go, also those within one text and in repeated rows.
     Matches are judged on the input.  A null text is an empty one; texts
     shorter than ``length`` have nothing to remove; an empty table stays empty.
     Groups of more than ``sorted_most`` anchors are counted by hash, not sorted.
+    With ``whole_characters``, characters that a run holds in part go whole.
     """
     spark, before = docs.sparkSession, length - ANCHOR
     left = before // 2
@@ -279,10 +281,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, sorted_most: in
             for data, spans in zip(batch["data"], batch["spans"].to_pylist()):
                 data, parts, end, n = data.as_buffer().to_pybytes(), [], 0, 0
                 for span in spans or []:
-                    if span["start"] > end or not n:
-                        parts.append(data[end:span["start"]])
+                    start, past = span["start"], min(span["end"], len(data))
+                    if whole_characters:
+                        while start > 0 and data[start] & 0xC0 == 0x80:
+                            start -= 1
+                        while past < len(data) and data[past] & 0xC0 == 0x80:
+                            past += 1
+                    if start > end or not n:
+                        parts.append(data[end:start])
                         n += 1
-                    end = max(end, min(span["end"], len(data)))
+                    end = max(end, past)
                 kept.append(b"".join([*parts, data[end:]]))
                 counts.append(len(data) - len(kept[-1]))
                 runs.append(n)
