@@ -162,6 +162,17 @@ def identify(docs: DataFrame, network: ByteGru | None) -> DataFrame:
     return rows.mapInArrow(predict, schema)
 
 
+def least_score(docs: DataFrame, network: ByteGru, sample_rows: int = 2_000) -> float:
+    """Lowest score of a right answer on at most ``sample_rows`` labelled documents that are never learned from.
+
+    0 without such documents.
+    """
+    labelled = docs.where(held_out()).where("lang is not null and doc_id is not null")
+    ids = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).distinct()
+    found = identify(labelled.join(F.broadcast(ids), "doc_id", "left_semi"), network)
+    return found.where("lang_pred = row.lang").agg(F.min("score")).first()[0] or 0.0
+
+
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document."""
     docs = read_documents(spark, data_dir)
