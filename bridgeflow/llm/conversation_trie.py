@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bridgeflow.llm.common import stored
+from bridgeflow.llm.common import join_busy_keys, stored
 
 #: Turns of one conversation, and conversations with one end, that are handled together.
 PART = 10_000
@@ -94,18 +94,11 @@ def end_lists(ends: DataFrame) -> DataFrame:
 
 
 def with_parent(nodes: DataFrame) -> DataFrame:
-    """Add ``parent_conv_id``; the children of a node that has very many are spread over tasks."""
-    many = max(PART, nodes.count() // 10_000)  # no more than 10,000 nodes can have more children
-    busy = F.broadcast(nodes.where(F.col("n_children") > many).select(
-        *NODE, F.ceil(F.col("n_children") / many).alias("copies")))
-    parents = nodes.join(busy, NODE, "left").select(
-        *NODE, F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))).alias("copy"),
-        F.col("conv_id").alias("parent_conv_id"))
+    """Add ``parent_conv_id``, the smallest conversation that passes the node before."""
     up = {"depth": "up_depth", "x": "up_x", "y": "up_y"}
-    children = nodes.withColumn("up_depth", F.col("depth") - 1).join(busy.withColumnsRenamed(up), list(up.values()), "left")
-    children = children.withColumn("copy", F.pmod("x", F.coalesce("copies", F.lit(1))) + 1)
-    return children.join(parents.withColumnsRenamed(up), [*up.values(), "copy"], "left").select(
-        *nodes.columns, "parent_conv_id")
+    parents = nodes.where("n_children > 0").select(
+        *NODE, F.col("conv_id").alias("parent_conv_id"), F.col("n_children").alias("n")).withColumnsRenamed(up)
+    return join_busy_keys(nodes.withColumn("up_depth", F.col("depth") - 1), parents.drop("n"), list(up.values()), parents, "left")
 
 
 def prefix_trie(conversations: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
