@@ -26,7 +26,7 @@ from bridgeflow.session import ensure_checkpoint_dir, work_dir
 from bridgeflow.sources.files import read_or_none
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and drop its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -66,21 +66,21 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w"))
     out_w = e.groupBy("u").agg(F.sum("w").alias("_out"))
-    e = _pinned(_cut(e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("_out")).alias("p"))), "u")
+    e = _pinned(cut(e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("_out")).alias("p"))), "u")
     nodes = e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct()
     nodes = nodes.join(out_w.select(F.col("u").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-    nodes = _pinned(_cut(nodes.select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))), "node")
+    nodes = _pinned(cut(nodes.select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))), "node")
     n_nodes = nodes.count()
     if n_nodes == 0:
         e.unpersist()
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    ranks = _cut(nodes.select("node", "has_out", F.lit(1.0 / n_nodes).alias("rank")))
+    ranks = cut(nodes.select("node", "has_out", F.lit(1.0 / n_nodes).alias("rank")))
     for _ in range(rounds):
         dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n_nodes + damping * dangling / n_nodes
         contrib = (e.join(ranks.select(F.col("node").alias("u"), "rank"), "u")
                    .groupBy(F.col("v").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        ranks = _cut(nodes.join(contrib, "node", "left").select(
+        ranks = cut(nodes.join(contrib, "node", "left").select(
             "node", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
     e.unpersist()
     nodes.unpersist()
@@ -160,7 +160,7 @@ def triangles(und: DataFrame) -> DataFrame:
     a_first = (F.col("_da") < F.col("_db")) | ((F.col("_da") == F.col("_db")) & (F.col("a") < F.col("b")))
     oriented = e.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
                         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"))
-    oriented = _cut(oriented)
+    oriented = cut(oriented)
     higher = oriented.groupBy("u").agg(F.collect_set("v").alias("_hi"))
     hu = higher.select(F.col("u"), F.col("_hi").alias("_hu"))
     hv = higher.select(F.col("u").alias("v"), F.col("_hi").alias("_hv"))
@@ -179,15 +179,15 @@ def triangles(und: DataFrame) -> DataFrame:
 def hops_from(edges: DataFrame, seeds: DataFrame, max_hops: int = 3, src: str = "src", dst: str = "dst") -> DataFrame:
     """Fewest directed edges from any seed (column ``node``), up to ``max_hops``."""
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct()
-    visited = _cut(seeds.select("node").distinct().select("node", F.lit(0).alias("hops")))
+    visited = cut(seeds.select("node").distinct().select("node", F.lit(0).alias("hops")))
     frontier = visited
     for h in range(1, max_hops + 1):
         nxt = (e.join(frontier.select(F.col("node").alias("u")), "u").select(F.col("v").alias("node")).distinct()
                .join(visited, "node", "left_anti"))
-        nxt = _cut(nxt.select("node", F.lit(h).alias("hops")))
+        nxt = cut(nxt.select("node", F.lit(h).alias("hops")))
         if nxt.limit(1).count() == 0:
             break
-        visited = _cut(visited.unionByName(nxt))
+        visited = cut(visited.unionByName(nxt))
         frontier = nxt
     return visited
 
@@ -197,15 +197,15 @@ def cheapest_paths(edges: DataFrame, seeds: DataFrame, cost: str = "cost", src:
 
     Bellman-Ford relaxation on (cost, hops) until no node improves.  Output (node, cost, hops).
     """
-    e = _cut(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(cost).cast("double").alias("c")))
-    best = _cut(seeds.select("node").distinct().select("node", F.lit(0.0).alias("cost"), F.lit(0).alias("hops")))
+    e = cut(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(cost).cast("double").alias("c")))
+    best = cut(seeds.select("node").distinct().select("node", F.lit(0.0).alias("cost"), F.lit(0).alias("hops")))
     while True:
         cand = (e.join(best.select(F.col("node").alias("u"), F.col("cost").alias("_bc"), F.col("hops").alias("_bh")),
                        "u")
                 .select(F.col("v").alias("node"), (F.col("_bc") + F.col("c")).alias("cost"),
                         (F.col("_bh") + 1).alias("hops")))
         merged = best.unionByName(cand).groupBy("node").agg(F.min(F.struct("cost", "hops")).alias("_b"))
-        new = _cut(merged.select("node", F.col("_b.cost").alias("cost"), F.col("_b.hops").cast("int").alias("hops")))
+        new = cut(merged.select("node", F.col("_b.cost").alias("cost"), F.col("_b.hops").cast("int").alias("hops")))
         improved = (new.join(best.select("node", F.col("cost").alias("_oc"), F.col("hops").alias("_oh")), "node", "left")
                     .where(F.col("_oc").isNull() | (F.col("cost") < F.col("_oc"))
                            | ((F.col("cost") == F.col("_oc")) & (F.col("hops") < F.col("_oh"))))
@@ -226,15 +226,15 @@ def label_propagation(und: DataFrame, rounds: int = 10) -> DataFrame:
     least label at that weight), both combined map-side, so a hub with many
     neighbours is never gathered in one place.  Output (node, label).
     """
-    e = _pinned(_cut(both_directions(und, "w")), "u")
-    labels = _cut(e.select(F.col("u").alias("node")).distinct().select("node", F.col("node").alias("label")))
+    e = _pinned(cut(both_directions(und, "w")), "u")
+    labels = cut(e.select(F.col("u").alias("node")).distinct().select("node", F.col("node").alias("label")))
     for _ in range(rounds):
         votes = (e.join(labels.select(F.col("node").alias("u"), F.col("label").alias("_l")), "u")
                  .groupBy(F.col("v").alias("node"), F.col("_l")).agg(F.sum("w").alias("_w")))
         top = votes.groupBy("node").agg(F.max("_w").alias("_mw"))
         pick = (votes.join(top, "node").where(F.col("_w") == F.col("_mw"))
                 .groupBy("node").agg(F.min("_l").alias("label")))
-        labels = _cut(pick)
+        labels = cut(pick)
     e.unpersist()
     return labels
 
@@ -243,12 +243,12 @@ def label_propagation(und: DataFrame, rounds: int = 10) -> DataFrame:
 
 def k_core(und: DataFrame, k: int = 3) -> DataFrame:
     """Nodes of the k-core (each with >= k neighbours inside it) and their core degree."""
-    e = _cut(und.select("a", "b"))
+    e = cut(und.select("a", "b"))
     while True:
         deg = degree_table(e)
         weak = deg.where(F.col("degree") < k).select(F.col("address").alias("_x"))
         if weak.limit(1).count() == 0:
             return deg.select(F.col("address").alias("node"), F.col("degree").alias("core_degree"))
         weak_b = weak.select(F.col("_x").alias("_y"))
-        e = _cut(e.join(weak, F.col("a") == F.col("_x"), "left_anti")
+        e = cut(e.join(weak, F.col("a") == F.col("_x"), "left_anti")
                  .join(weak_b, F.col("b") == F.col("_y"), "left_anti"))

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bridgeflow.graph import algorithms
+from bridgeflow.graph import algorithms, circles, funds
 from bridgeflow.graph import edges as gedges
+from bridgeflow.functions.text import norm_key
 from bridgeflow.functions.timeparts import utc_instant as utc_instant
-from bridgeflow.operators import curated, failure_model, flows, messages, overview, quality, sketches, trends
+from bridgeflow.operators import curated, failure_model, flows, journeys, messages, overview, quality, sketches, trends
 from bridgeflow.operators.quantiles import approx_quantiles, exact_quantiles
 from bridgeflow.plans import dashboard, merge, refresh
 from bridgeflow.session import work_dir
@@ -376,6 +377,11 @@ def volume_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.trend_fit(_data(spark, data_dir).valid_transfers)
 
 
+def transit_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where funds go from the chain on which they arrive: on to another, back, or nowhere within a week."""
+    return journeys.transit_journeys(_data(spark, data_dir).valued_transfers)
+
+
 def route_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily transfer forecast for the next 14 days per busy route (trend times weekday factor)."""
     return trends.forecast_routes(_data(spark, data_dir).valid_transfers)
@@ -445,6 +451,12 @@ def busiest_sender(valid: DataFrame) -> DataFrame:
         F.col("sender_key").alias("node"))
 
 
+def _seed(d: TransferData, address: str | None) -> DataFrame:
+    if address is None:
+        return busiest_sender(d.valid_transfers)
+    return d.spark.range(1).select(norm_key(F.lit(address)).alias("node"))
+
+
 def address_hops(spark: SparkSession, data_dir: str, max_hops: int = 3) -> DataFrame:
     """Fewest directed hops from the busiest sender to every address within three hops."""
     d = _data(spark, data_dir)
@@ -453,6 +465,35 @@ def address_hops(spark: SparkSession, data_dir: str, max_hops: int = 3) -> DataF
     return h.select(F.col("node").alias("address"), F.col("hops").cast("int"))
 
 
+def trace_funds_forward(spark: SparkSession, data_dir: str, seed: str | None = None, since="2025-01-01") -> DataFrame:
+    """Every address that money of ``seed`` can have reached since then, and by which transfer first.
+
+    Follows executed transfers forward in time; the busiest sender is the default seed.
+    """
+    d = _data(spark, data_dir)
+    moves = d.valid_transfers.where((F.col("status") == "executed") & F.col("recipient").isNotNull()).select(
+        F.col("sender_key").alias("src"), norm_key("recipient").alias("dst"), F.col("block_time").alias("at"), "tx_hash", "log_index")
+    found = funds.earliest_arrivals(moves, _seed(d, seed), since)
+    return found.select(F.col("node").alias("address"), "reached_at", F.col("from_node").alias("from_address"), "tx_hash",
+                        "log_index", "hops")
+
+
+def address_personal_pagerank(spark: SparkSession, data_dir: str, seed: str | None = None) -> DataFrame:
+    """Which addresses the funds of ``seed`` (by default the busiest sender) mostly end up with."""
+    d = _data(spark, data_dir)
+    paid = d.valued_transfers.where((F.col("usd_value") > 0) & F.col("recipient").isNotNull()).select(
+        F.col("sender_key").alias("src"), norm_key("recipient").alias("dst"), "usd_value").where("src != dst")
+    edges = paid.groupBy("src", "dst").agg(F.sum("usd_value").alias("weight"))
+    return funds.personal_pagerank(edges, _seed(d, seed)).select(F.col("node").alias("address"), "rank")
+
+
+def address_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of addresses in which money can get from each to every other and back."""
+    found = algorithms.cut(circles.strong_components(gedges.directed_edges(_data(spark, data_dir).valid_transfers)))
+    sizes = found.groupBy("component").agg(F.count("*").alias("size"))
+    return found.join(sizes, "component").select(F.col("node").alias("address"), "component", "size")
+
+
 def fastest_message_paths(spark: SparkSession, data_dir: str, seed: str = "aurelis") -> DataFrame:
     """Least total median delivery delay from one chain to every other, over multi-hop routes."""
     d = _data(spark, data_dir)
