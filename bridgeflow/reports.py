@@ -18,7 +18,7 @@ from bridgeflow.functions.text import norm_key
 from bridgeflow.functions.timeparts import utc_instant as utc_instant
 from bridgeflow.operators import curated, failure_model, flows, journeys, messages, overview, quality, sketches, trends
 from bridgeflow.operators.quantiles import approx_quantiles, exact_quantiles
-from bridgeflow.plans import dashboard, merge, refresh
+from bridgeflow.plans import dashboard, merge, refresh, route_store
 from bridgeflow.session import work_dir
 from bridgeflow.sources import params
 from bridgeflow.functions.timeparts import utc_day
@@ -611,6 +611,23 @@ def refresh_daily_route_stats(spark: SparkSession, data_dir: str, table: str | N
         "usd_volume", "senders")
 
 
+def stored_route_report(spark: SparkSession, data_dir: str, store: str | None = None, start="2025-06-01",
+                        end="2025-07-01", first_up_to="2025-06-15") -> DataFrame:
+    """Transfers and contract calls per route and period, answered from stored tables.
+
+    The tables are first built from deliveries up to ``first_up_to`` and then
+    brought up to date with the later ones.
+    """
+    d = _data(spark, data_dir)
+    early = _data(spark, data_dir)
+    known = F.col("ingested_at") <= utc_instant(first_up_to)
+    early.raw_transfers, early.raw_events = d.raw_transfers.where(known), d.raw_events.where(known)
+    tables = route_store.route_store(spark, store or work_dir(spark, "route-store"))
+    route_store.update(early, tables, early.raw_transfers, early.raw_events)
+    route_store.update(d, tables, d.raw_transfers.where(~known), d.raw_events.where(~known))
+    return route_store.route_report(tables, start, end)
+
+
 def overview_dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild every chart table of the dashboard; a rerun skips tables already stored."""
     out_dir = out_dir or work_dir(spark, f"dashboard-{_fingerprint(spark, data_dir)}", fresh=False)

@@ -7,7 +7,7 @@ import pytest
 from bridgeflow import reports
 from bridgeflow.graph import duckdb_statements as graph_sql
 from bridgeflow.operators import curated, flows, journeys, messages, overview, pricing, quality, trends
-from bridgeflow.plans import refresh
+from bridgeflow.plans import refresh, route_store
 from bridgeflow.streaming import duckdb_statements as stream_sql
 from compare import diff, duck_connection
 
@@ -64,6 +64,7 @@ CASES = {
     "daily_volume_anomalies": (reports.daily_volume_anomalies, trends.DAILY_VOLUME_ANOMALIES_SQL),
     "volume_trend_fit": (reports.volume_trend_fit, trends.VOLUME_TREND_FIT_SQL),
     "transit_journeys": (reports.transit_journeys, journeys.TRANSIT_JOURNEYS_SQL),
+    "stored_route_report": (reports.stored_route_report, route_store.STORED_ROUTE_REPORT_SQL),
     "chain_scorecard": (reports.chain_scorecard, graph_sql.CHAIN_SCORECARD_SQL),
     "merge_transfer_batch": (reports.merge_transfer_batch, curated.MERGE_TRANSFER_BATCH_SQL),
     "refresh_daily_route_stats": (reports.refresh_daily_route_stats, refresh.DAILY_ROUTE_STATS_SQL),
