@@ -64,20 +64,3 @@ def with_text(row: Column, columns: list[str], text: Column) -> list[Column]:
     """The input's columns out of ``row``, with a new text and its length."""
     new = {"text": text, "n_chars": F.char_length(text).cast("long")}
     return [new.get(c, row[c]).alias(c) for c in columns]
-
-
-def join_busy_keys(rows: DataFrame, keyed: DataFrame, key: list[str], counts: DataFrame, how: str = "inner",
-                   share: int = 2000) -> DataFrame:
-    """Join ``rows`` to the one row that their key has in ``keyed``, no matter how many share a key.
-
-    ``counts`` holds the rows ``n`` of each key.  A key with more than ``share``
-    rows gets as many copies of its row in ``keyed`` as it takes to spread them.
-    Only the 10,000 busiest keys need this: others have less than a 10,000th of all.
-    """
-    busy = counts.where(F.col("n") > share).orderBy(F.desc("n"), *key).limit(10_000).select(
-        *key, F.ceil(F.col("n") / share).cast("long").alias("_copies"))
-    busy = F.broadcast(rows.sparkSession.createDataFrame(busy.collect(), busy.schema))
-    copies = F.coalesce("_copies", F.lit(1))
-    copied = keyed.join(busy, key, "left").withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
-    spread = rows.join(busy, key, "left").withColumn("_copy", F.pmod(F.xxhash64(*rows.columns), copies))
-    return spread.drop("_copies").join(copied.drop("_copies"), [*key, "_copy"], how).drop("_copy")

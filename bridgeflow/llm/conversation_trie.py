@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bridgeflow.llm.common import join_busy_keys, stored
+from bridgeflow.llm.common import stored
+from bridgeflow.operators.busy_keys import BusyKeys
 
 #: Turns of one conversation, and conversations with one end, that are handled together.
 PART = 10_000
@@ -98,7 +99,8 @@ def with_parent(nodes: DataFrame) -> DataFrame:
     up = {"depth": "up_depth", "x": "up_x", "y": "up_y"}
     parents = nodes.where("n_children > 0").select(
         *NODE, F.col("conv_id").alias("parent_conv_id"), F.col("n_children").alias("n")).withColumnsRenamed(up)
-    return join_busy_keys(nodes.withColumn("up_depth", F.col("depth") - 1), parents.drop("n"), list(up.values()), parents, "left")
+    busy = BusyKeys.of(parents, list(up.values()))
+    return busy.join(nodes.withColumn("up_depth", F.col("depth") - 1), parents.drop("n"), "left")
 
 
 def prefix_trie(conversations: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
