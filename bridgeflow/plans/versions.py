@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bridgeflow.sources.files import read_stream_output
@@ -38,20 +41,27 @@ class VersionedStore:
 
     def read(self, table: str, days=None) -> DataFrame:
         """The current rows of a table, on all days or the given ones only."""
-        paths = [f"{folder}/day={day}" for (name, day), folders in self.files()[1].items()
-                 if name == table and (days is None or day in days) for folder in folders]
-        if not paths:
+        wanted: dict[str, list[dt.date]] = {}
+        for (name, day), folders in self.files()[1].items():
+            if name == table and (days is None or day in days):
+                for folder in folders:
+                    wanted.setdefault(folder, []).append(day)
+        if not wanted:
             return self.spark.createDataFrame([], self.schemas[table])
-        columns = self.schemas[table].fieldNames()
-        return self.spark.read.schema(self.schemas[table]).option("basePath", f"{self.path}/data").parquet(*paths).select(*columns)
+        stored = self.spark.read.schema(self.schemas[table]).option("basePath", f"{self.path}/data").parquet(
+            *(f"{self.path}/data/update={folder}" for folder in wanted))
+        # days of a folder that a later version replaced are skipped without being opened
+        current = reduce(or_, ((F.col("update") == folder) & F.col("day").isin(of) for folder, of in wanted.items()))
+        return stored.where(current).select(*self.schemas[table].fieldNames())
 
     def commit(self, changes: dict[str, tuple[set[dt.date], DataFrame]]) -> int:
         """Replace the given days of each table by new rows; rows of other days are added to theirs."""
         version, folders = self.files()
         for table, (days, rows) in changes.items():
-            folder = f"{self.path}/data/update={table}-{version + 1}-{uuid.uuid4().hex[:8]}"
-            rows.select(*self.schemas[table].fieldNames()).hint("rebalance", "day").write.partitionBy("day").parquet(folder)
-            written = read_stream_output(self.spark, folder, self.schemas[table]).select("day").distinct().collect()
+            folder = f"{table}-{version + 1}-{uuid.uuid4().hex[:8]}"
+            path = f"{self.path}/data/update={folder}"
+            rows.select(*self.schemas[table].fieldNames()).hint("rebalance", "day").write.partitionBy("day").parquet(path)
+            written = read_stream_output(self.spark, path, self.schemas[table]).select("day").distinct().collect()
             for day in days:
                 folders.pop((table, day), None)
             for r in written:
