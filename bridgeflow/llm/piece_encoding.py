@@ -30,7 +30,7 @@ UNITS = re.compile(" +[^ ]*|[^ ]+")
 
 
 class PieceCodec:
-    def __init__(self, model: bytes, remembered: int = 500_000):
+    def __init__(self, model: bytes, remembered: int = 200_000):
         spec = model_format.ModelProto.FromString(model)
         kinds = model_format.ModelProto.SentencePiece
         self.bytes = [i for i, p in enumerate(spec.pieces) if p.type == kinds.BYTE]
@@ -93,19 +93,27 @@ def codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
-    """``row, ids`` of every row; null and empty texts have no ids."""
+def encode_pieces(docs: DataFrame, model: bytes, decoded: bool = False) -> DataFrame:
+    """``row, ids`` of every row; null and empty texts have no ids.
+
+    Repeated rows are encoded each time, and an empty table stays empty.  With
+    ``decoded``, the text that the ids give comes along.
+    """
     def encode(batches):
         for batch in batches:
-            for a in range(0, len(batch), 1000):
-                part = batch.slice(a, 1000)
+            for a in range(0, len(batch), 500):
+                part = batch.slice(a, 500)
                 ids = [codec(model).encode(t or "") for t in part["text"].to_pylist()]
                 ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-                yield pa.record_batch([part["row"], pa.ListArray.from_arrays(
-                    pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))], ["row", "ids"])
+                columns = {"row": part["row"], "ids": pa.ListArray.from_arrays(
+                    pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))}
+                if decoded:
+                    columns["decoded"] = pa.array([codec(model).decode(np.frombuffer(i, np.int32).tolist()) for i in ids], pa.string())
+                yield pa.record_batch(columns)
 
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return rows.mapInArrow(encode, rows.select("row").schema.add("ids", T.ArrayType(T.IntegerType())))
+    schema = rows.select("row").schema.add("ids", T.ArrayType(T.IntegerType()))
+    return rows.mapInArrow(encode, schema.add("decoded", "string") if decoded else schema)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -123,6 +131,6 @@ def piece_encoding_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of every document, and whether decoding them gives its text back."""
     model = tokenizer_file("piece_bpe_32k.model")
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return encode_pieces(docs, model, decoded=True).select(
         "row.doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
         (F.coalesce("row.text", F.lit("")) == F.col("decoded")).alias("restored"))

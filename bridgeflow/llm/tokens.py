@@ -1,12 +1,15 @@
 """Token ids of whole texts under a byte-level BPE vocabulary.
 
 A task encodes texts with tiktoken from the vocabulary of a ``tokenizers`` file;
-both libraries give the same ids, tiktoken in a quarter of the time.
+both libraries give the same ids, tiktoken in a quarter of the time.  Its time grows
+with the square of a word, however, and it gives up on very long runs of blanks, so
+texts that have either are left to ``tokenizers``.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from functools import lru_cache
 
@@ -15,6 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: How byte-level BPE splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,6 +44,25 @@ def byte_level_encoding(tokenizer: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+LONG_RUN = 2000
+BLANK_RUN = re.compile(r"\s{%d}" % LONG_RUN)
+
+
+@lru_cache(maxsize=4)
+def plain_tokenizer(tokenizer: bytes) -> Tokenizer:
+    plain = Tokenizer.from_str(tokenizer.decode())
+    plain.no_truncation()
+    plain.no_padding()
+    return plain
+
+
+def token_ids(text: str, tokenizer: bytes) -> np.ndarray:
+    """Ids of a text without added special tokens."""
+    if len(text) >= LONG_RUN and (BLANK_RUN.search(text) or max(map(len, text.split()), default=0) >= LONG_RUN):
+        return np.array(plain_tokenizer(tokenizer).encode(text, add_special_tokens=False).ids, np.uint32)
+    return byte_level_encoding(tokenizer).encode_to_numpy(text, allowed_special="all")
+
+
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, ids binary"
 
 
@@ -52,11 +75,10 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, capacity: int, end_id: int,
     A null text is an empty one: a single piece with the end id.
     """
     def encode(batches):
-        encoding = byte_level_encoding(tokenizer)
         for batch in batches:
             out: dict[str, list] = {name: [] for name in ("doc_id", "piece", "start", "length", "ids_crc32", "ids")}
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(text.as_py(), tokenizer), end_id).astype("<u4")
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     data = ids[a:b].tobytes()

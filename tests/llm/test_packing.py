@@ -16,7 +16,7 @@ from bridgeflow.llm.best_fit_packing import best_fit_decreasing, pack_documents
 from bridgeflow.llm.common import tokenizer_file
 from bridgeflow.llm.grouped_packing import pack_by_groups, pack_into_sequences
 from bridgeflow.llm.sequences import CapacityTree
-from bridgeflow.llm.tokens import byte_level_encoding
+from bridgeflow.llm.tokens import byte_level_encoding, token_ids
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -105,6 +105,13 @@ def expected_ids(texts, end_id):
     return [[*reference.encode(t or "", add_special_tokens=False).ids, end_id] for t in texts]
 
 
+def test_very_long_runs_are_encoded_as_by_the_library():
+    blanks = " " * 1_000_000
+    for text in (blanks, f"one{blanks}two", "\n" * 5000 + "end", "ab" * 40_000, "7" * 3000 + " <|endoftext|> x"):
+        expected = reference_tokenizer().encode(text, add_special_tokens=False).ids
+        assert token_ids(text, tokenizer_file(VOCABULARY)).tolist() == expected
+
+
 def test_grouped_pieces_of_odd_texts(spark, odd_texts):
     ids = expected_ids(odd_texts, 2)
     docs = documents(spark, odd_texts).withColumnRenamed("lang", "length").withColumnRenamed("source", "rank")
