@@ -272,8 +272,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, sorted_most: in
         twice = found.groupBy("group", "string").agg(F.count("*").alias("n")).where("n > 1").select("group", "string")
         partial = partial.union(found.join(twice, ["group", "string"]).select(
             "doc_id", "text_key", "start", (F.col("start") + length).alias("end")))
-    removed = whole.union(partial).distinct().groupBy("doc_id", "text_key").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    removed = stored(spark, whole.union(partial).distinct().groupBy("doc_id", "text_key").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "removed")
 
     def cut_out(batches):
         for batch in batches:
