@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bridgeflow.functions.jsonfields import json_fields
+from bridgeflow.functions.text import norm_key
 from bridgeflow.functions.timeparts import hours_between, month_start, utc_day, whole_seconds_between
 from bridgeflow.operators.dimensions import resolve_chain
 
@@ -127,6 +128,45 @@ def delay_stats(pairs: DataFrame) -> DataFrame:
     )
 
 
+def retry_recovery(events: DataFrame) -> DataFrame:
+    """Per route: messages that hit an error, and how many of them were executed later, and how fast.
+
+    A message recovers with its earliest execution after its first error.
+    """
+    kind, t = F.col("event_kind"), F.col("event_time")
+    failed = events.withColumn("failed_at", F.min(F.when(kind == "error", t)).over(Window.partitionBy("message_id"))).where(
+        F.col("failed_at").isNotNull())
+    per_message = failed.groupBy("message_id").agg(
+        F.first("message_source_chain_id").alias("source_chain_id"),
+        F.first("message_destination_chain_id").alias("destination_chain_id"), F.first("failed_at").alias("failed_at"),
+        F.min(F.when((kind == "executed") & (t > F.col("failed_at")), t)).alias("recovered_at"))
+    seconds = whole_seconds_between("failed_at", "recovered_at").cast("double")
+    return per_message.groupBy("source_chain_id", "destination_chain_id").agg(
+        F.count("*").alias("failed"), F.count("recovered_at").alias("recovered"),
+        (F.count("recovered_at") / F.count("*")).alias("recovery_rate"),
+        F.percentile(seconds, F.lit(0.5)).alias("p50_seconds"), F.percentile(seconds, F.lit(0.95)).alias("p95_seconds"))
+
+
+def application_usage(events: DataFrame, calls: DataFrame) -> DataFrame:
+    """Calls, reach, delivery and errors of each contract, as a caller and as the one called.
+
+    ``calls`` are the messages with their first execution.  The contracts of a
+    message are those of its earliest call.
+    """
+    named = events.where(F.col("event_kind") == "called").groupBy("message_id").agg(F.min_by(
+        F.struct(norm_key("sender").alias("caller"), norm_key("destination_contract").alias("called")),
+        F.struct("event_time", "event_id")).alias("contracts"))
+    sides = F.explode(F.array(*(
+        F.struct(F.lit(role).alias("role"), F.col(chain).alias("chain_id"), F.col(f"contracts.{role}").alias("contract"),
+                 F.col(f"contracts.{other}").alias("counterpart"))
+        for role, other, chain in (("caller", "called", "source_chain_id"), ("called", "caller", "destination_chain_id")))))
+    return calls.join(named, "message_id").select("called_at", "executed_at", "error_before", sides.alias("side")).groupBy(
+        "side.role", "side.chain_id", "side.contract").agg(
+        F.count("*").alias("calls"), F.count_distinct("side.counterpart").alias("counterparts"),
+        F.count("executed_at").alias("delivered"), F.count_if("error_before").alias("with_error"),
+        F.min("called_at").alias("first_called_at"), F.max("called_at").alias("last_called_at"))
+
+
 def stuck_messages(events: DataFrame) -> DataFrame:
     """Messages with a call and no execution at all, with their last stage and age.
 
@@ -316,3 +356,34 @@ FROM kept WHERE event_kind = 'called' GROUP BY message_id
 
 
 STACK_ACTIVITY_SQL = _stack_activity_sql()
+
+MESSAGE_RETRY_RECOVERY_SQL = "WITH " + KEPT_EVENTS_CTE + """,
+failed AS (
+  SELECT message_id, any_value(message_source_chain_id) AS source_chain_id,
+         any_value(message_destination_chain_id) AS destination_chain_id, min(event_time) AS failed_at
+  FROM kept WHERE event_kind = 'error' GROUP BY message_id),
+recovery AS (
+  SELECT f.*, (SELECT min(event_time) FROM kept k WHERE k.message_id = f.message_id AND event_kind = 'executed'
+               AND event_time > failed_at) AS recovered_at FROM failed f)
+SELECT source_chain_id, destination_chain_id, count(*) AS failed, count(recovered_at) AS recovered,
+       count(recovered_at) / count(*) AS recovery_rate,
+       quantile_cont(CAST(datesub('second', failed_at, recovered_at) AS DOUBLE), 0.5) AS p50_seconds,
+       quantile_cont(CAST(datesub('second', failed_at, recovered_at) AS DOUBLE), 0.95) AS p95_seconds
+FROM recovery GROUP BY 1, 2
+"""
+
+APPLICATION_USAGE_SQL = "WITH " + FIRST_EXECUTION_CTE + """,
+named AS (
+  SELECT message_id, lower(trim(arg_min(sender, (event_time, event_id)))) AS caller,
+         lower(trim(arg_min(destination_contract, (event_time, event_id)))) AS called
+  FROM kept WHERE event_kind = 'called' GROUP BY message_id),
+sides AS (
+  SELECT 'caller' AS role, source_chain_id AS chain_id, caller AS contract, called AS counterpart, f.*
+  FROM first_exec f JOIN named USING (message_id)
+  UNION ALL
+  SELECT 'called', destination_chain_id, called, caller, f.* FROM first_exec f JOIN named USING (message_id))
+SELECT role, chain_id, contract, count(*) AS calls, count(DISTINCT counterpart) AS counterparts,
+       count(executed_at) AS delivered, count(*) FILTER (WHERE error_before) AS with_error,
+       min(called_at) AS first_called_at, max(called_at) AS last_called_at
+FROM sides GROUP BY 1, 2, 3
+"""

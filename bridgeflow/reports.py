@@ -304,6 +304,17 @@ def message_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.delay_stats(message_first_execution(spark, data_dir))
 
 
+def message_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how fast contract calls that hit an error are executed later, per route."""
+    return messages.retry_recovery(_data(spark, data_dir).kept_events)
+
+
+def application_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which contracts send or receive cross-chain calls, with their reach, delivery and errors."""
+    events = _data(spark, data_dir).kept_events
+    return messages.application_usage(events, messages.first_execution(events))
+
+
 def stuck_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Called messages never executed, with their last stage and age at the end of the data."""
     return messages.stuck_messages(_data(spark, data_dir).kept_events)

@@ -65,6 +65,8 @@ CASES = {
     "volume_trend_fit": (reports.volume_trend_fit, trends.VOLUME_TREND_FIT_SQL),
     "transit_journeys": (reports.transit_journeys, journeys.TRANSIT_JOURNEYS_SQL),
     "stored_route_report": (reports.stored_route_report, route_store.STORED_ROUTE_REPORT_SQL),
+    "message_retry_recovery": (reports.message_retry_recovery, messages.MESSAGE_RETRY_RECOVERY_SQL),
+    "application_usage": (reports.application_usage, messages.APPLICATION_USAGE_SQL),
     "chain_scorecard": (reports.chain_scorecard, graph_sql.CHAIN_SCORECARD_SQL),
     "merge_transfer_batch": (reports.merge_transfer_batch, curated.MERGE_TRANSFER_BATCH_SQL),
     "refresh_daily_route_stats": (reports.refresh_daily_route_stats, refresh.DAILY_ROUTE_STATS_SQL),
