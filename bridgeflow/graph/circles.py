@@ -68,7 +68,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
         start, end = (colours.withColumnsRenamed({"node": n, "colour": f"{n}_colour"}) for n in "uv")
         within = left.join(start, "u").join(end, "v").where("u_colour = v_colour")
         # backwards, the root's colour reaches its component; others keep a larger mark
-        marks = colours.select("node", F.when(F.col("node") == F.col("colour"), F.col("colour")).otherwise(F.lit(2**63 - 1)).alias("colour"))
+        marks = colours.select("node", F.when(F.col("node") == F.col("colour"), F.col("colour")).otherwise(
+            F.lit(2**63 - 1)).alias("colour"))
         back = spread_least(cut(within.select(F.col("v").alias("u"), F.col("u").alias("v"))), cut(marks))
         done = cut(back.where(F.col("colour") < 2**63 - 1))
         found.append(done)
