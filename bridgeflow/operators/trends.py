@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bridgeflow.functions.timeparts import date_lit, to_date
+from bridgeflow.functions.timeparts import date_lit, in_time_range, to_date
 from bridgeflow.operators.curated import CURATED_CTE
 from bridgeflow.operators.overview import _FILLED, _valued_sql
 
@@ -37,6 +37,30 @@ def volume_anomalies(series: DataFrame, window_days: int = 28, threshold: float
     return stats.select("*", z.alias("z")).where(F.abs(F.col("z")) >= threshold)
 
 
+def change_drivers(valued: DataFrame, before: tuple, after: tuple) -> DataFrame:
+    """Split the change of USD volume between two periods by its causes, per source chain and token.
+
+    The number of transfers changes first, at the old size and price, then the
+    size, then the price, so the three effects add up to the whole change.
+    Where a period has no transfers, the whole change is one of their number.
+    """
+    figures = []
+    for i, (start, end) in enumerate((before, after)):
+        inside = in_time_range(start, end)
+        figures += [F.count_if(inside).alias(f"n{i}"), F.sum(F.when(inside, F.col("amount"))).alias(f"amount{i}"),
+                    F.coalesce(F.sum(F.when(inside, F.col("usd_value"))), F.lit(0.0)).alias(f"usd{i}")]
+    either = in_time_range(*before) | in_time_range(*after)
+    sums = valued.where(F.col("usd_value").isNotNull() & either).groupBy("source_chain_id", "symbol").agg(*figures)
+    n0, n1, size0, size1 = F.col("n0"), F.col("n1"), F.col("amount0") / F.col("n0"), F.col("amount1") / F.col("n1")
+    price0, price1 = F.col("usd0") / F.col("amount0"), F.col("usd1") / F.col("amount1")
+    both = (n0 > 0) & (n1 > 0)
+    return sums.select(
+        "source_chain_id", "symbol", F.col("usd0").alias("usd_before"), F.col("usd1").alias("usd_after"),
+        F.round(F.when(both, (n1 - n0) * size0 * price0).otherwise(F.col("usd1") - F.col("usd0")), 2).alias("count_effect"),
+        F.round(F.when(both, n1 * (size1 - size0) * price0).otherwise(0.0), 2).alias("size_effect"),
+        F.round(F.when(both, n1 * size1 * (price1 - price0)).otherwise(0.0), 2).alias("price_effect"))
+
+
 def _day_index(start):
     return F.datediff(F.col("block_day"), date_lit(start))
 
@@ -137,3 +161,19 @@ FROM fit f JOIN (SELECT *, avg(y) OVER (PARTITION BY source_chain_id, destinatio
   USING (source_chain_id, destination_chain_id)
 GROUP BY f.source_chain_id, f.destination_chain_id, slope, intercept, vy
 """
+
+VOLUME_CHANGE_DRIVERS_SQL = _valued_sql("""
+, periods AS (
+  SELECT source_chain_id, symbol, amount, usd_value,
+         CASE WHEN block_time >= TIMESTAMPTZ '2025-06-01 00:00:00+00' THEN 1 ELSE 0 END AS period
+  FROM valued WHERE usd_value IS NOT NULL AND block_time >= TIMESTAMPTZ '2025-05-01 00:00:00+00'
+   AND block_time < TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+sums AS (
+  SELECT source_chain_id, symbol, period, count(*) AS n, avg(amount) AS s, sum(usd_value) / sum(amount) AS p, sum(usd_value) AS usd
+  FROM periods GROUP BY ALL)
+SELECT source_chain_id, symbol, coalesce(a.usd, 0) AS usd_before, coalesce(b.usd, 0) AS usd_after,
+       round(coalesce((b.n - a.n) * a.s * a.p, coalesce(b.usd, 0) - coalesce(a.usd, 0)), 2) AS count_effect,
+       round(coalesce(b.n * (b.s - a.s) * a.p, 0), 2) AS size_effect,
+       round(coalesce(b.n * b.s * (b.p - a.p), 0), 2) AS price_effect
+FROM (SELECT * FROM sums WHERE period = 0) a FULL JOIN (SELECT * FROM sums WHERE period = 1) b USING (source_chain_id, symbol)
+""")
