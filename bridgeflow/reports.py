@@ -12,13 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bridgeflow.graph import algorithms, circles, funds
+from bridgeflow.graph import algorithms, circles, clusters, funds, lookalikes
 from bridgeflow.graph import edges as gedges
 from bridgeflow.functions.text import norm_key
 from bridgeflow.functions.timeparts import utc_instant as utc_instant
-from bridgeflow.operators import curated, failure_model, flows, journeys, messages, overview, quality, sketches, trends
+from bridgeflow.operators import (
+    backlog,
+    curated,
+    failure_model,
+    flows,
+    journeys,
+    messages,
+    overview,
+    quality,
+    revisions,
+    shortfalls,
+    sketches,
+    trends,
+)
 from bridgeflow.operators.quantiles import approx_quantiles, exact_quantiles
-from bridgeflow.plans import dashboard, merge, refresh, route_store
+from bridgeflow.plans import audience, dashboard, merge, refresh, route_store
+from bridgeflow.plans.versions import VersionedStore
 from bridgeflow.session import work_dir
 from bridgeflow.sources import params
 from bridgeflow.functions.timeparts import utc_day
@@ -227,6 +241,12 @@ def token_bridge_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.bridge_balance(d.valid_transfers, d.tokens)
 
 
+def bridge_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times when more of a bridged token had left a chain than had ever arrived there."""
+    d = _data(spark, data_dir)
+    return shortfalls.bridge_shortfalls(d.resolved_transfers, d.tokens)
+
+
 def fee_revenue_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gateway fees in USD per month and route, with the volume they were charged on and the fee rate."""
     return flows.fee_revenue(_data(spark, data_dir).valued_transfers)
@@ -325,6 +345,11 @@ def orphan_executions(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.orphan_executions(_data(spark, data_dir).kept_events)
 
 
+def message_backlog(spark: SparkSession, data_dir: str, start="2025-01-01", end="2025-07-01") -> DataFrame:
+    """Calls waiting for delivery to each chain at the end of every hour, and how long the oldest has waited."""
+    return backlog.message_backlog(message_first_execution(spark, data_dir), start, end)
+
+
 def gas_paid_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepaid gas, payments, executions and gas used per month and route."""
     return messages.gas_by_route(_data(spark, data_dir).kept_events)
@@ -346,6 +371,18 @@ def stack_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # quality and trends ---------------------------------------------------------
 
+def figure_revisions(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
+    """Figures of each day as they were known 1 to 14 days later, against those known now."""
+    d = _data(spark, data_dir)
+    return revisions.figure_revisions(d.raw_transfers, d.aliases, d.tokens, d.clean_prices, d.price_bucket_seconds, days)
+
+
+def volume_change_drivers(spark: SparkSession, data_dir: str, before=("2025-05-01", "2025-06-01"),
+                          after=("2025-06-01", "2025-07-01")) -> DataFrame:
+    """How far more transfers, larger ones and dearer tokens changed USD volume between two periods."""
+    return trends.change_drivers(_data(spark, data_dir).valued_transfers, before, after)
+
+
 def data_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingest day: raw rows, exact repeats, status updates, late rows and quarantined transfers."""
     d = _data(spark, data_dir)
@@ -527,6 +564,18 @@ def address_communities(spark: SparkSession, data_dir: str, rounds: int = 10) ->
         F.col("node").alias("address"), F.col("label").alias("community"), "community_size")
 
 
+def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circles of addresses that send funds mostly among themselves, and how closed each circle is."""
+    edges = algorithms.cut(_address_edges(spark, data_dir))
+    found = clusters.modularity_clusters(edges, algorithms.label_propagation(edges))
+    return found.withColumnRenamed("node", "address")
+
+
+def sybil_sender_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of senders that repeat the same routes, tokens, amounts and timings, as wallet farms do."""
+    return lookalikes.sender_groups(_data(spark, data_dir).valid_transfers)
+
+
 def address_k_core(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Addresses of the 3-core of the address graph and their degree inside it."""
     c = algorithms.k_core(_address_edges(spark, data_dir), k)
@@ -622,6 +671,17 @@ def refresh_daily_route_stats(spark: SparkSession, data_dir: str, table: str | N
         "usd_volume", "senders")
 
 
+def _filled_route_store(spark: SparkSession, data_dir: str, path: str, first_up_to, with_calls: bool = True) -> VersionedStore:
+    """The route page's tables, built from deliveries up to ``first_up_to``, then updated with the later ones."""
+    d, early = _data(spark, data_dir), _data(spark, data_dir)
+    known = F.col("ingested_at") <= utc_instant(first_up_to)
+    early.raw_transfers, early.raw_events = d.raw_transfers.where(known), d.raw_events.where(known & F.lit(with_calls))
+    tables = route_store.route_store(spark, path)
+    route_store.update(early, tables, early.raw_transfers, early.raw_events)
+    route_store.update(d, tables, d.raw_transfers.where(~known), d.raw_events.where(~known & F.lit(with_calls)))
+    return tables
+
+
 def stored_route_report(spark: SparkSession, data_dir: str, store: str | None = None, start="2025-06-01",
                         end="2025-07-01", first_up_to="2025-06-15") -> DataFrame:
     """Transfers and contract calls per route and period, answered from stored tables.
@@ -629,16 +689,20 @@ def stored_route_report(spark: SparkSession, data_dir: str, store: str | None =
     The tables are first built from deliveries up to ``first_up_to`` and then
     brought up to date with the later ones.
     """
-    d = _data(spark, data_dir)
-    early = _data(spark, data_dir)
-    known = F.col("ingested_at") <= utc_instant(first_up_to)
-    early.raw_transfers, early.raw_events = d.raw_transfers.where(known), d.raw_events.where(known)
-    tables = route_store.route_store(spark, store or work_dir(spark, "route-store"))
-    route_store.update(early, tables, early.raw_transfers, early.raw_events)
-    route_store.update(d, tables, d.raw_transfers.where(~known), d.raw_events.where(~known))
+    tables = _filled_route_store(spark, data_dir, store or work_dir(spark, "route-store"), first_up_to)
     return route_store.route_report(tables, start, end)
 
 
+def stored_audience_report(spark: SparkSession, data_dir: str, store: str | None = None, start="2025-06-01", end="2025-07-01",
+                           earlier_start="2025-05-01", earlier_end="2025-06-01", first_up_to="2025-06-15") -> DataFrame:
+    """Senders, returning senders and typical transfer sizes per chain and period, from stored daily summaries."""
+    path = store or work_dir(spark, "audience")
+    transfers = _filled_route_store(spark, data_dir, f"{path}/transfers", first_up_to, with_calls=False)
+    summaries = audience.audience_store(spark, f"{path}/summaries")
+    audience.update_summaries(transfers, summaries)
+    return audience.audience_report(summaries, start, end, earlier_start, earlier_end)
+
+
 def overview_dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild every chart table of the dashboard; a rerun skips tables already stored."""
     out_dir = out_dir or work_dir(spark, f"dashboard-{_fingerprint(spark, data_dir)}", fresh=False)

@@ -6,7 +6,19 @@ import pytest
 
 from bridgeflow import reports
 from bridgeflow.graph import duckdb_statements as graph_sql
-from bridgeflow.operators import curated, flows, journeys, messages, overview, pricing, quality, trends
+from bridgeflow.operators import (
+    backlog,
+    curated,
+    flows,
+    journeys,
+    messages,
+    overview,
+    pricing,
+    quality,
+    revisions,
+    shortfalls,
+    trends,
+)
 from bridgeflow.plans import refresh, route_store
 from bridgeflow.streaming import duckdb_statements as stream_sql
 from compare import diff, duck_connection
@@ -67,6 +79,10 @@ CASES = {
     "stored_route_report": (reports.stored_route_report, route_store.STORED_ROUTE_REPORT_SQL),
     "message_retry_recovery": (reports.message_retry_recovery, messages.MESSAGE_RETRY_RECOVERY_SQL),
     "application_usage": (reports.application_usage, messages.APPLICATION_USAGE_SQL),
+    "message_backlog": (reports.message_backlog, backlog.MESSAGE_BACKLOG_SQL),
+    "bridge_shortfalls": (reports.bridge_shortfalls, shortfalls.BRIDGE_SHORTFALLS_SQL),
+    "figure_revisions": (reports.figure_revisions, revisions.FIGURE_REVISIONS_SQL),
+    "volume_change_drivers": (reports.volume_change_drivers, trends.VOLUME_CHANGE_DRIVERS_SQL),
     "chain_scorecard": (reports.chain_scorecard, graph_sql.CHAIN_SCORECARD_SQL),
     "merge_transfer_batch": (reports.merge_transfer_batch, curated.MERGE_TRANSFER_BATCH_SQL),
     "refresh_daily_route_stats": (reports.refresh_daily_route_stats, refresh.DAILY_ROUTE_STATS_SQL),
