@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 
@@ -31,6 +32,21 @@ def test_all_kinds_of_characters():
     assert TokenCounter(tokenizer_file(VOCABULARY)).counts(texts) == library_counts(texts)
 
 
+def test_words_put_together_from_tokens_runs_and_rare_letters():
+    """Such words meet many states, and merges that reach across the border of two tokens."""
+    rng = random.Random(5)
+    content = tokenizer_file(VOCABULARY)
+    tokens = [t.removesuffix("</w>") for t in json.loads(content)["model"]["vocab"]]
+    tokens = [t for t in tokens if t.isascii() and t.isalpha()]
+    words = ["".join(rng.choices(tokens, k=rng.randint(1, 5))) for _ in range(4000)]
+    words += ["".join(rng.choices("aehßü日本naoh", k=rng.randint(1, 25))) for _ in range(2000)]
+    words += [letter * n for letter in "aehz" for n in range(1, 60)]
+    expected = library_counts(words)
+    assert TokenCounter(content).counts(words) == expected
+    # forgetting compiled states changes nothing
+    assert [TokenCounter(content, limit=300).counts(words[:800])] == [expected[:800]]
+
+
 def test_table_with_odd_texts(spark, odd_texts):
     docs = documents(spark, odd_texts).withColumnRenamed("lang", "n_tokens")
     rows = {r.row.doc_id: (r.n_bytes, r.n_tokens) for r in count_tokens(docs, tokenizer_file(VOCABULARY)).collect()}
