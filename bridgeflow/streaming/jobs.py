@@ -7,7 +7,9 @@ without double counting: sinks are either Spark's exactly-once file sink or
 ``upsert_sink``, which overwrites a replayed micro-batch.
 
 Where Spark's built-in operators give the wanted semantics they are used
-(windows, watermark deduplication, stream-stream interval joins).  Three
+(windows, watermark deduplication, stream-stream interval joins).  Watermark
+deduplication keeps any row of a micro-batch, so each micro-batch is first
+reduced to the earliest delivery of a key.  Three
 rules have no built-in form and run in ``applyInPandasWithState``:
 exact "suppress re-deliveries within a day of the last emitted one",
 sessions that can still merge when late rows arrive (Spark's session window
@@ -21,6 +23,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bridgeflow.sources.files import read_stream_output
 from bridgeflow.functions.text import norm_key
-from bridgeflow.functions.timeparts import MICROS_PER_SECOND
+from bridgeflow.functions.timeparts import MICROS_PER_SECOND, whole_seconds_between
 from bridgeflow.operators.dimensions import resolve_chain
 from bridgeflow.streaming.sinks import read_upserts, run_available, upsert_sink
 
@@ -37,14 +40,40 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
 # shared stream steps -----------------------------------------------------------
 
+DELIVERY_KEY = ["tx_hash", "log_index"]
+
+
+def _earliest_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The row with the smallest ``ingested_at`` of each transfer key."""
+    held, rows, kept = [], 0, 0
+
+    def reduced() -> pa.Table:
+        table = pa.Table.from_batches(held).sort_by("ingested_at")
+        return table.filter(pa.array(~table.select(DELIVERY_KEY).to_pandas().duplicated()))
+
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows > 2 * kept + 100_000:  # repeats go in time, so that few are held
+            held = reduced().to_batches()
+            rows = kept = sum(b.num_rows for b in held)
+    if held:
+        yield from reduced().to_batches()
+
+
 def valid_first_arrivals(feed: DataFrame, aliases: DataFrame, tokens: DataFrame,
                          delay: str = "14 days") -> DataFrame:
     """First arrival of every transfer key, kept when valid by the curation rules.
 
-    The watermark on block_time bounds the deduplication state: a key is
+    Of the deliveries in one micro-batch the one with the smallest ``ingested_at``
+    goes on, valid or not; later micro-batches hold later deliveries, which are
+    dropped.  The watermark on block_time bounds the deduplication state: a key is
     forgotten once the watermark passes its block_time plus ``delay``.
     """
-    first = feed.withWatermark("block_time", delay).dropDuplicatesWithinWatermark(["tx_hash", "log_index"])
+    needed = feed.select(*DELIVERY_KEY, "block_time", "ingested_at", "source_chain", "destination_chain", "sender",
+                         "denom", "amount_raw")
+    earliest = needed.repartition(*DELIVERY_KEY).mapInArrow(_earliest_deliveries, needed.schema)
+    first = earliest.withWatermark("block_time", delay).dropDuplicatesWithinWatermark(DELIVERY_KEY)
     df = resolve_chain(first, aliases, "source_chain", "source_chain_id")
     df = resolve_chain(df, aliases, "destination_chain", "destination_chain_id")
     tok = tokens.select(F.col("denom").alias("_denom"), "symbol", "decimals")
@@ -251,15 +280,15 @@ def _distinct_events(feed: DataFrame, delay: str) -> DataFrame:
 
 COMPLETION_SCHEMA = T.StructType([
     T.StructField("message_id", T.StringType()), T.StructField("called_at", T.TimestampType()),
-    T.StructField("executed_at", T.TimestampType())])
+    T.StructField("executed_at", T.TimestampType()), T.StructField("delay_seconds", T.LongType())])
 
 
 def message_completion(feed: DataFrame, output: str, checkpoint: str, limit: str = "24 hours",
                        delay: str = "14 days") -> DataFrame:
     """Stream-stream interval join of calls with executions within ``limit``.
 
-    Pairs are emitted as executions arrive (exactly-once file sink); calls
-    are stored too, so the final view gives per message its earliest call,
+    Pairs are emitted with their delay as executions arrive (exactly-once file
+    sink); calls are stored too, so the final view gives per message its earliest call,
     its earliest paired execution and the delay between them.
     """
     spark = feed.sparkSession
@@ -270,7 +299,8 @@ def message_completion(feed: DataFrame, output: str, checkpoint: str, limit: str
         F.col("message_id").alias("_mid"), F.col("event_time").alias("executed_at"))
     pairs = calls.join(execs, F.expr(
         f"_mid = message_id AND executed_at > called_at AND executed_at <= called_at + INTERVAL {limit}"), "inner")
-    run_available(pairs.select("message_id", "called_at", "executed_at").writeStream.outputMode("append")
+    run_available(pairs.select("message_id", "called_at", "executed_at", whole_seconds_between("called_at", "executed_at")
+                               .alias("delay_seconds")).writeStream.outputMode("append")
                   .format("parquet").option("path", f"{output}/pairs"), f"{checkpoint}/pairs")
     run_available(calls.writeStream.outputMode("append").format("parquet").option("path", f"{output}/calls"),
                   f"{checkpoint}/calls")
@@ -280,8 +310,7 @@ def message_completion(feed: DataFrame, output: str, checkpoint: str, limit: str
     first_call = c.groupBy("message_id").agg(F.min("called_at").alias("called_at"))
     return first_exec.join(first_call, "message_id").select(
         "message_id", "called_at", "executed_at",
-        F.floor((F.unix_micros("executed_at") - F.unix_micros("called_at")) / F.lit(MICROS_PER_SECOND))
-        .cast("long").alias("delay_seconds"))
+        whole_seconds_between("called_at", "executed_at").alias("delay_seconds"))
 
 
 ALERT_OUT = T.StructType([

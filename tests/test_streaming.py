@@ -15,6 +15,7 @@ from bridgeflow.streaming import jobs
 from bridgeflow.streaming import duckdb_statements as stream_sql
 from bridgeflow.streaming.sinks import read_feed
 from compare import diff, duck_connection
+from rawdata import transfer, ts, write_tables
 
 
 def split_feed(spark, data_dir, table, order_col, out, parts):
@@ -74,6 +75,17 @@ def test_sliding_hourly_and_sessions_equal_batch(spark, sf0001, transfer_feed, d
     assert not diff(sessions, duck, stream_sql.STREAM_SENDER_SESSIONS_SQL)
 
 
+@pytest.mark.parametrize("first_valid", [True, False])
+def test_first_arrival_decides_within_one_batch(spark, tmp_path, first_valid):
+    """Made-up deliveries of one transfer, the later one stored first; only the earlier one counts."""
+    amounts = (5_000_000, 0) if first_valid else (0, 5_000_000)
+    rows = [transfer("0xa", 0, ts(1), "alpha", "beta", "0xs", "r", "uusdx", amount, "executed", ts(day))
+            for day, amount in ((3, amounts[1]), (2, amounts[0]), (4, amounts[1]))]
+    data = write_tables(spark, str(tmp_path / "raw"), transfers=rows)
+    got = [(r.transfers, r.amount) for r in reports.stream_daily_route_volume(spark, data).collect()]
+    assert got == ([(1, 5.0)] if first_valid else [])
+
+
 def test_restart_does_not_double_count(spark, sf0001, transfer_feed, duck, tmp_path):
     partial = str(tmp_path / "partial")
     os.makedirs(partial)
