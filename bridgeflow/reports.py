@@ -19,6 +19,7 @@ from bridgeflow.functions.timeparts import utc_instant as utc_instant
 from bridgeflow.operators import (
     backlog,
     curated,
+    delivery_times,
     failure_model,
     flows,
     journeys,
@@ -350,6 +351,17 @@ def message_backlog(spark: SparkSession, data_dir: str, start="2025-01-01", end=
     return backlog.message_backlog(message_first_execution(spark, data_dir), start, end)
 
 
+def delivery_time_estimates(spark: SparkSession, data_dir: str, start="2025-02-01") -> DataFrame:
+    """A typical and a cautious delivery time for every call, from what was known when its day began."""
+    data = _data(spark, data_dir)
+    return delivery_times.delivery_time_estimates(messages.first_execution(data.kept_events), data.raw_events, start)
+
+
+def delivery_estimate_quality(spark: SparkSession, data_dir: str, start="2025-02-01") -> DataFrame:
+    """How often deliveries kept to their estimates, and how far the typical one was off."""
+    return delivery_times.estimate_quality(delivery_time_estimates(spark, data_dir, start))
+
+
 def gas_paid_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepaid gas, payments, executions and gas used per month and route."""
     return messages.gas_by_route(_data(spark, data_dir).kept_events)

@@ -9,6 +9,7 @@ from bridgeflow.graph import duckdb_statements as graph_sql
 from bridgeflow.operators import (
     backlog,
     curated,
+    delivery_times,
     flows,
     journeys,
     messages,
@@ -79,6 +80,8 @@ CASES = {
     "stored_route_report": (reports.stored_route_report, route_store.STORED_ROUTE_REPORT_SQL),
     "message_retry_recovery": (reports.message_retry_recovery, messages.MESSAGE_RETRY_RECOVERY_SQL),
     "application_usage": (reports.application_usage, messages.APPLICATION_USAGE_SQL),
+    "delivery_time_estimates": (reports.delivery_time_estimates, delivery_times.DELIVERY_TIME_ESTIMATES_SQL),
+    "delivery_estimate_quality": (reports.delivery_estimate_quality, delivery_times.DELIVERY_ESTIMATE_QUALITY_SQL),
     "message_backlog": (reports.message_backlog, backlog.MESSAGE_BACKLOG_SQL),
     "bridge_shortfalls": (reports.bridge_shortfalls, shortfalls.BRIDGE_SHORTFALLS_SQL),
     "figure_revisions": (reports.figure_revisions, revisions.FIGURE_REVISIONS_SQL),
