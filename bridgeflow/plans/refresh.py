@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,7 +11,7 @@ from bridgeflow.operators import curated, pricing
 from bridgeflow.operators.curated import CURATED_COLUMNS, EXTRA_COLUMNS, TRANSFER_KEY
 from bridgeflow.operators.dimensions import checked_broadcast
 from bridgeflow.session import ensure_checkpoint_dir
-from bridgeflow.sources.files import read_or_none, read_stored
+from bridgeflow.sources.files import is_complete, read_or_none, read_stored
 
 DAILY_ROUTE_STATS_SCHEMA = T.StructType([
     T.StructField("source_chain_id", T.LongType()), T.StructField("destination_chain_id", T.LongType()),
@@ -31,6 +31,27 @@ def daily_route_stats(valued: DataFrame) -> DataFrame:
         F.count_distinct("sender_key").alias("senders"))
 
 
+PRICE_STATE_SCHEMA = "symbol string, price_day date, digest decimal(38,0), noted_at timestamp"
+
+
+def price_digests(prices: DataFrame) -> DataFrame:
+    """One small row per token and day that changes with any price observed on it."""
+    return prices.groupBy("symbol", utc_day("observed_at").alias("price_day")).agg(
+        F.sum(F.xxhash64("observed_at", "price_usd").cast("decimal(38,0)")).alias("digest"))
+
+
+def changed_prices(prices: DataFrame, noted: DataFrame, last_day) -> tuple[DataFrame, DataFrame]:
+    """New digests of the days whose prices differ from those ``noted``, and the days valued with such prices.
+
+    A price is in use until its token's next one, on the next day with a price at the latest.
+    """
+    before = noted.groupBy("symbol", "price_day").agg(F.max_by("digest", "noted_at").alias("noted"))
+    both = price_digests(prices).join(before, ["symbol", "price_day"], "full").where("digest IS NOT NULL OR noted IS NOT NULL")
+    changed = both.withColumn("until", F.lead("price_day").over(Window.partitionBy("symbol").orderBy("price_day"))).where(
+        ~F.col("digest").eqNullSafe(F.col("noted"))).checkpoint()
+    last = F.greatest(F.lit(last_day).cast("date"), "price_day")
+    days = changed.select(F.explode(F.sequence("price_day", F.coalesce("until", last))).alias("block_day")).distinct()
+    return changed.select("symbol", "price_day", "digest", F.current_timestamp().alias("noted_at")), days
 
 
 def refresh_daily_route_stats(raw: DataFrame, aliases: DataFrame, tokens: DataFrame, prices: DataFrame,
@@ -39,8 +60,9 @@ def refresh_daily_route_stats(raw: DataFrame, aliases: DataFrame, tokens: DataFr
 
     The first run builds every day.  Later runs look only at raw rows that
     arrived (ingested_at) after the previous run's high-water mark, and
-    recompute and rewrite just the old and new block days of their transfers; the
-    partitions of other days are left untouched.  ``up_to`` limits the rows
+    recompute and rewrite just the old and new block days of their transfers, and
+    the days valued with prices that have come or changed since; the partitions of
+    other days are left untouched.  ``up_to`` limits the rows
     considered to those ingested at or before it (a snapshot time).
     ``bucket_seconds`` is the time bucket of the as-of price join (sized from
     the rows in scope when not given).  Returns {"days_written": n, "high_water": timestamp}.
@@ -52,13 +74,19 @@ def refresh_daily_route_stats(raw: DataFrame, aliases: DataFrame, tokens: DataFr
     state_path = f"{table.rstrip('/')}_refresh_state"
     state = read_or_none(spark, state_path)
     high_water = state.agg(F.max("high_water")).first()[0] if state is not None else None
-    mark = raw.agg(F.max("ingested_at")).first()[0]
+    mark, last_day = raw.agg(F.max("ingested_at"), F.max(utc_day("block_time"))).first()
+    price_path = f"{table.rstrip('/')}_price_state"
+    noted = (read_stored(spark, price_path, PRICE_STATE_SCHEMA) if is_complete(spark, price_path)
+             else spark.createDataFrame([], PRICE_STATE_SCHEMA))
+    new_digests, repriced = changed_prices(prices, noted, last_day)
     scope, days = raw, None
     if high_water is not None:
         arrived = raw.where(F.col("ingested_at") > F.lit(high_water)).select(*TRANSFER_KEY).distinct()
         # old and new days of the arrived transfers, and every delivery that bears on these days
         day = utc_day("block_time")
-        days = raw.join(arrived, TRANSFER_KEY, "left_semi").select(day.alias("block_day")).distinct().checkpoint()
+        moved = raw.join(arrived, TRANSFER_KEY, "left_semi").select(day.alias("block_day"))
+        repriced = raw.select(day.alias("block_day")).distinct().join(repriced, "block_day", "left_semi")
+        days = moved.union(repriced).distinct().checkpoint()
         concerned = raw.join(checked_broadcast(days), day == F.col("block_day"), "left_semi").select(*TRANSFER_KEY).distinct()
         scope = raw.join(concerned, TRANSFER_KEY, "left_semi")
         if days.isEmpty():
@@ -73,6 +101,7 @@ def refresh_daily_route_stats(raw: DataFrame, aliases: DataFrame, tokens: DataFr
         stats = stats.unionByName(emptied, allowMissingColumns=True)
     (stats.hint("rebalance", "block_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("block_day").parquet(table))
+    new_digests.write.mode("append").parquet(price_path)
     spark.createDataFrame([(mark,)], "high_water timestamp").write.mode("append").parquet(state_path)
     written = stats if days is None else days
     return {"days_written": written.select("block_day").distinct().count(), "high_water": mark}

@@ -85,3 +85,22 @@ def test_trend_keeps_every_route_and_forecast_follows_the_data(spark, tmp_path):
     # the weekly pattern goes on: closer than the plain mean of four a day
     error = sum(abs(n - (1 + k % 7 + 1 if k % 7 < 6 else 1)) for k, (_, n) in enumerate(sorted(forecast.items())))
     assert error < sum(abs(4 - n) for n in range(1, 8))
+
+
+def test_refresh_takes_up_late_and_withdrawn_prices(spark, tmp_path):
+    """Made-up prices: one arrives late, one is withdrawn; days valued with neither stay as they are."""
+    rows = [transfer(f"0x{day}", 0, ts(day), "alpha", "beta", "0xs", "r", "uusdx", 5_000_000, "executed", ts(day, 1))
+            for day in (2, 4, 6, 8)]
+    table = str(tmp_path / "table")
+
+    def refreshed(name, prices):
+        d = TransferData(spark, write_tables(spark, str(tmp_path / name), transfers=rows, prices=prices))
+        result = refresh.refresh_daily_route_stats(d.raw_transfers, d.aliases, d.tokens, d.clean_prices, table)
+        stored = refresh.stored_daily_route_stats(spark, table).select("block_day", "usd_volume").collect()
+        return result["days_written"], [r.usd_volume for r in sorted(stored)]
+
+    first, late, last = price("USDX", ts(1), 1.0), price("USDX", ts(3), 2.0), price("USDX", ts(7), 3.0)
+    assert refreshed("a", [first, last]) == (4, [5.0, 5.0, 5.0, 15.0])
+    assert refreshed("b", [first, late, last]) == (2, [5.0, 10.0, 10.0, 15.0])
+    assert refreshed("c", [first, late, last]) == (0, [5.0, 10.0, 10.0, 15.0])
+    assert refreshed("d", [first, late]) == (1, [5.0, 10.0, 10.0, 10.0])
