@@ -1,9 +1,10 @@
 """Graph algorithms as iterated DataFrame plans.
 
 Each round is one Spark job built from joins and aggregations; no graph is
-ever gathered on the driver or in one task.  Lineage is cut every round with
-a reliable checkpoint (or a written table in the checkpoint folder), so a
-lost executor costs at most one round.  Only scalars come back to the driver
+ever gathered on the driver or in one task.  Nodes may be of any type; numbers
+(``edges.with_ids``) take far less room in the shuffles than addresses.  Lineage is cut every round with
+a table written to the checkpoint folder, so a lost executor costs at most
+one round.  Only scalars come back to the driver
 (a stop test per round).
 
 Skew: a hub address (one router sends a tenth of all transfers) has a huge
@@ -22,14 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bridgeflow.graph.edges import both_directions, degree_table
-from bridgeflow.session import ensure_checkpoint_dir, work_dir
+from bridgeflow.session import stored, work_dir
 from bridgeflow.sources.files import read_or_none
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and drop its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store ``df`` in the checkpoint folder and drop its lineage and shuffle files."""
+    return stored(df.sparkSession, df, "step")
 
 
 ROWS_PER_PINNED_PARTITION = 1_000_000
@@ -38,8 +38,8 @@ ROWS_PER_PINNED_PARTITION = 1_000_000
 def _pinned(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition a reused table by ``key`` and keep it in executor memory/disk.
 
-    The input is a checkpointed table, so a lost cached block is rebuilt from
-    the checkpoint files, not from the whole lineage.  Joins on ``key``
+    The input is a stored table, so a lost cached block is rebuilt from its
+    files, not from the whole lineage.  Joins on ``key``
     against it then shuffle only the other side.  The partition count follows
     the table's size (about a million rows each), not a fixed setting.
     """
@@ -222,8 +222,8 @@ def label_propagation(und: DataFrame, rounds: int = 10) -> DataFrame:
 
     Start: every node labelled by itself.  Each round every node takes the
     label with the largest total edge weight among its neighbours' labels,
-    ties to the smallest label.  Two aggregations per round (max weight, then
-    least label at that weight), both combined map-side, so a hub with many
+    ties to the smallest label.  Two aggregations per round (weight of each
+    label, then the best label), both combined map-side, so a hub with many
     neighbours is never gathered in one place.  Output (node, label).
     """
     e = _pinned(cut(both_directions(und, "w")), "u")
@@ -231,10 +231,8 @@ def label_propagation(und: DataFrame, rounds: int = 10) -> DataFrame:
     for _ in range(rounds):
         votes = (e.join(labels.select(F.col("node").alias("u"), F.col("label").alias("_l")), "u")
                  .groupBy(F.col("v").alias("node"), F.col("_l")).agg(F.sum("w").alias("_w")))
-        top = votes.groupBy("node").agg(F.max("_w").alias("_mw"))
-        pick = (votes.join(top, "node").where(F.col("_w") == F.col("_mw"))
-                .groupBy("node").agg(F.min("_l").alias("label")))
-        labels = cut(pick)
+        best = votes.groupBy("node").agg(F.min(F.struct((-F.col("_w")).alias("_less"), "_l")).alias("_best"))
+        labels = cut(best.select("node", F.col("_best._l").alias("label")))
     e.unpersist()
     return labels
 

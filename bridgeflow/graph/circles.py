@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bridgeflow.graph.algorithms import cut
+from bridgeflow.graph.edges import in_order
 from bridgeflow.operators.busy_keys import BusyKeys
 
 EDGES_PER_TASK = 100_000
 
 
-def in_order(nodes: DataFrame) -> DataFrame:
-    """Add ``id``, a number that grows with ``node``: cheaper to compare and move than text."""
-    return cut(nodes.repartitionByRange("node").sortWithinPartitions("node").withColumn("id", F.monotonically_increasing_id()))
-
-
 def without_dead_ends(edges: DataFrame) -> DataFrame:
     """Drop edges that lie on no circle, as nothing leads to their start or on from their end.
 

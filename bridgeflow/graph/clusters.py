@@ -8,12 +8,13 @@ between the two and d the weight at the pair ends of a cluster.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bridgeflow.graph.algorithms import connected_components
+from bridgeflow.graph.algorithms import connected_components, cut
 from bridgeflow.graph.edges import both_directions
-from bridgeflow.session import work_dir
 
 
 def modularity_clusters(und: DataFrame, start: DataFrame) -> DataFrame:
@@ -25,26 +26,28 @@ def modularity_clusters(und: DataFrame, start: DataFrame) -> DataFrame:
     stays connected.  Output: node, cluster (its smallest node), size, inside and
     outside (weight of the pairs within it, and with one end in it).
     """
-    und = _stored(und)
+    und = cut(und)
     ends = start.select("node", "label")
     same = und.join(ends.toDF("a", "_la"), "a").join(ends.toDF("b", "_lb"), "b").where("_la = _lb").select("a", "b")
-    member = _stored(connected_components(same, ends.select(F.col("node").alias("address"))).toDF("node", "cluster"))
+    member = cut(connected_components(same, ends.select(F.col("node").alias("address"))).toDF("node", "cluster"))
     total = und.agg(F.sum("w")).first()[0]
     if total is None:
         return member.select("node", "cluster", *(F.lit(0).cast("long").alias(c) for c in ("size", "inside", "outside")))
 
-    links = _stored(_between_clusters(und, member.toDF("old", "cluster")))
-    turn = 0
+    links = cut(_between_clusters(und, member.toDF("old", "cluster")))
+    turn, joined = 0, []
     while True:
-        chosen = _stored(_best_partners(links, float(total)))
+        chosen = cut(_best_partners(links, float(total)))
         if chosen.isEmpty():
             break
-        joins = _stored(_joins(chosen, float(total), turn))
+        joins = cut(_joins(chosen, float(total), turn))
         turn += 1
         if joins.isEmpty():
             continue
-        member = _stored(_renamed(member, "cluster", joins))
-        links = _stored(_between_clusters(links, joins))
+        joined.append(joins)
+        links = cut(_between_clusters(links, joins))
+    if joined:  # a cluster joins another only once, so all turns together rename each at most once
+        member = cut(_renamed(member, "cluster", _final_names(reduce(DataFrame.unionByName, joined))))
 
     names = member.groupBy("cluster").agg(F.min("node").alias("name"), F.count("*").alias("size"))
     weights = both_directions(links, "w").groupBy(F.col("u").alias("cluster")).agg(
@@ -55,15 +58,16 @@ def modularity_clusters(und: DataFrame, start: DataFrame) -> DataFrame:
     return member.join(about, "cluster").select("node", F.col("name").alias("cluster"), "size", "inside", "outside")
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """Write a table to the work folder and read it back.
-
-    Unlike a checkpoint, it does not remember which conditions its rows meet:
-    these multiply with every turn until planning takes longer than the work.
-    """
-    path = work_dir(rows.sparkSession, "clusters")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _final_names(names: DataFrame) -> DataFrame:
+    """Follow renames (old, cluster) to their end, twice as far in every round."""
+    moved = True
+    while moved:
+        further = names.select(F.col("old").alias("cluster"), F.col("cluster").alias("_next"))
+        names = cut(names.join(further, "cluster", "left").select(
+            "old", F.coalesce("_next", "cluster").alias("cluster"), F.col("_next").isNotNull().alias("_moved")))
+        moved = not names.where("_moved").isEmpty()
+        names = names.drop("_moved")
+    return names
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:

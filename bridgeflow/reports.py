@@ -34,7 +34,7 @@ from bridgeflow.operators import (
 from bridgeflow.operators.quantiles import approx_quantiles, exact_quantiles
 from bridgeflow.plans import audience, dashboard, merge, refresh, route_store
 from bridgeflow.plans.versions import VersionedStore
-from bridgeflow.session import work_dir
+from bridgeflow.session import stored, work_dir
 from bridgeflow.sources import params
 from bridgeflow.functions.timeparts import utc_day
 from bridgeflow.sources.files import input_fingerprint, read_or_none, read_stored, table_path

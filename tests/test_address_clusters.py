@@ -8,6 +8,8 @@ from collections import defaultdict
 
 import pytest
 
+from bridgeflow import reports
+from bridgeflow.graph import algorithms, clusters, funds
 from bridgeflow.graph.algorithms import label_propagation
 from bridgeflow.graph.clusters import modularity_clusters
 
@@ -70,3 +72,19 @@ def test_planted_circles_and_guarantees(spark, seed):
 def test_no_pairs(spark):
     empty = spark.createDataFrame([], EDGES)
     assert modularity_clusters(empty, label_propagation(empty)).collect() == []
+
+
+@pytest.mark.parametrize("report", [
+    "address_clusters",
+])
+def test_rounds_move_numbers_instead_of_addresses(spark, sf0001, monkeypatch, report):
+    steps, cut = [], algorithms.cut
+
+    def noted(rows):
+        steps.append(dict(rows.dtypes))
+        return cut(rows)
+
+    for module in (algorithms, clusters, funds):
+        monkeypatch.setattr(module, "cut", noted, raising=False)
+    assert getattr(reports, report)(spark, sf0001).first()[0]
+    assert len(steps) > 3 and not any("string" in kind for types in steps for kind in types.values())
