@@ -570,9 +570,10 @@ def fastest_message_paths(spark: SparkSession, data_dir: str, seed: str = "aurel
 
 def address_communities(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
     """Address communities by repeatable weighted label propagation, with community sizes."""
-    labels = algorithms.label_propagation(_address_edges(spark, data_dir), rounds)
+    edges, names = gedges.with_ids(_address_edges(spark, data_dir), "a", "b")
+    labels = algorithms.label_propagation(edges, rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
-    return labels.join(sizes, "label").select(
+    return gedges.named(labels.join(sizes, "label"), names, "node", "label").select(
         F.col("node").alias("address"), F.col("label").alias("community"), "community_size")
 
 
