@@ -475,14 +475,15 @@ def address_components(spark: SparkSession, data_dir: str, state_dir: str | None
     if state_dir is None:
         state_dir = work_dir(spark, f"address-components-{_fingerprint(spark, data_dir)}", fresh=False)
     table = f"{state_dir}/component_table"
-    stored = read_or_none(spark, table)
-    if stored is not None:
-        return stored
-    labels = algorithms.connected_components(
-        gedges.undirected_edges(d.valid_transfers), gedges.self_only_addresses(d.valid_transfers), state_dir)
+    done = read_or_none(spark, table)
+    if done is not None:
+        return done
+    pairs, names = gedges.stored_pairs(d.valid_transfers, state_dir)
+    apart = pairs.where("a = b").select(F.col("a").alias("address"))
+    labels = algorithms.connected_components(pairs.where("a != b"), apart, state_dir)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    labels.join(sizes, "component").select(F.col("node").alias("address"), "component", "size") \
-        .write.mode("overwrite").parquet(table)
+    gedges.named(labels.join(sizes, "component"), names, "node", "component").select(
+        F.col("node").alias("address"), "component", "size").write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
 
 

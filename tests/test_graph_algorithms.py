@@ -161,3 +161,10 @@ def test_components_resume_after_a_stop(spark, tmp_path):
     resumed = algorithms.connected_components(und(spark, chain), state_dir=partial)
     assert {r.component for r in resumed.collect()} == {"n000"}
     assert resumed.count() == 41
+
+
+def test_address_components_store_numbers_by_round(spark, sf0001, tmp_path):
+    state = str(tmp_path / "state")
+    found = reports.address_components(spark, sf0001, state)
+    assert found.where("component <= address").count() == found.count() > 0
+    assert dict(spark.read.parquet(f"{state}/round=0").dtypes) == {"node": "bigint", "label": "bigint"}
