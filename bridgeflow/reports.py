@@ -580,9 +580,9 @@ def address_communities(spark: SparkSession, data_dir: str, rounds: int = 10) ->
 
 def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Circles of addresses that send funds mostly among themselves, and how closed each circle is."""
-    edges = algorithms.cut(_address_edges(spark, data_dir))
+    edges, names = gedges.with_ids(_address_edges(spark, data_dir), "a", "b")
     found = clusters.modularity_clusters(edges, algorithms.label_propagation(edges))
-    return found.withColumnRenamed("node", "address")
+    return gedges.named(found, names, "node", "cluster").select(F.col("node").alias("address"), "cluster", "size", "inside", "outside")
 
 
 def sybil_sender_groups(spark: SparkSession, data_dir: str) -> DataFrame:
