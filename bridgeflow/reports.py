@@ -512,9 +512,9 @@ def busiest_sender(valid: DataFrame) -> DataFrame:
         F.col("sender_key").alias("node"))
 
 
-def _seed(d: TransferData, address: str | None) -> DataFrame:
+def _seed(d: TransferData, address: str | None, transfers: DataFrame) -> DataFrame:
     if address is None:
-        return busiest_sender(d.valid_transfers)
+        return busiest_sender(transfers)
     return d.spark.range(1).select(norm_key(F.lit(address)).alias("node"))
 
 
@@ -532,9 +532,11 @@ def trace_funds_forward(spark: SparkSession, data_dir: str, seed: str | None = N
     Follows executed transfers forward in time; the busiest sender is the default seed.
     """
     d = _data(spark, data_dir)
-    moves = d.valid_transfers.where((F.col("status") == "executed") & F.col("recipient").isNotNull()).select(
+    transfers = stored(spark, d.valid_transfers.select(
+        "sender_key", "recipient", "status", "block_time", "tx_hash", "log_index"), "transfers")
+    moves = transfers.where((F.col("status") == "executed") & F.col("recipient").isNotNull()).select(
         F.col("sender_key").alias("src"), norm_key("recipient").alias("dst"), F.col("block_time").alias("at"), "tx_hash", "log_index")
-    found = funds.earliest_arrivals(moves, _seed(d, seed), since)
+    found = funds.earliest_arrivals(moves, _seed(d, seed, transfers), since)
     return found.select(F.col("node").alias("address"), "reached_at", F.col("from_node").alias("from_address"), "tx_hash",
                         "log_index", "hops")
 
@@ -542,10 +544,13 @@ def trace_funds_forward(spark: SparkSession, data_dir: str, seed: str | None = N
 def address_personal_pagerank(spark: SparkSession, data_dir: str, seed: str | None = None) -> DataFrame:
     """Which addresses the funds of ``seed`` (by default the busiest sender) mostly end up with."""
     d = _data(spark, data_dir)
-    paid = d.valued_transfers.where((F.col("usd_value") > 0) & F.col("recipient").isNotNull()).select(
+    transfers = stored(spark, d.valued_transfers.select("sender_key", "recipient", "usd_value"), "transfers")
+    paid = transfers.where((F.col("usd_value") > 0) & F.col("recipient").isNotNull()).select(
         F.col("sender_key").alias("src"), norm_key("recipient").alias("dst"), "usd_value").where("src != dst")
-    edges = paid.groupBy("src", "dst").agg(F.sum("usd_value").alias("weight"))
-    return funds.personal_pagerank(edges, _seed(d, seed)).select(F.col("node").alias("address"), "rank")
+    start = stored(spark, _seed(d, seed, transfers), "seed")
+    edges, names = gedges.with_ids(paid.groupBy("src", "dst").agg(F.sum("usd_value").alias("weight")), "src", "dst", start)
+    ranks = funds.personal_pagerank(edges, gedges.numbered(start, names, "node"))
+    return gedges.named(ranks, names, "node").select(F.col("node").alias("address"), "rank")
 
 
 def address_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,7 @@ def test_no_pairs(spark):
 @pytest.mark.parametrize("report", [
     "address_clusters",
     "address_communities",
+    "address_personal_pagerank",
 ])
 def test_rounds_move_numbers_instead_of_addresses(spark, sf0001, monkeypatch, report):
     steps, cut = [], algorithms.cut
