@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bridgeflow.functions.timeparts import utc_instant
 from bridgeflow.graph.algorithms import cut
+from bridgeflow.graph.edges import in_order, named, numbered
 from bridgeflow.operators.busy_keys import BusyKeys
 
 EDGES_PER_TASK = 100_000
@@ -25,18 +26,23 @@ def earliest_arrivals(transfers: DataFrame, seed: DataFrame, since) -> DataFrame
     Columns ``node, reached_at, from_node, tx_hash, log_index, hops``; of equally
     early transfers the one with the smallest key counts.
     """
-    start = seed.select("node", utc_instant(since).alias("reached_at"), F.lit(True).alias("is_seed"))
-    moves = cut(transfers.select("src", "dst", "at", "tx_hash", "log_index").where(F.col("src") != F.col("dst")))
+    # rounds move numbers only: those of transfers are in the order that decides between them
+    sent = in_order(transfers.where(F.col("src") != F.col("dst")).select(
+        F.struct("at", "tx_hash", "log_index", "src", "dst").alias("node"))).select("node.*", F.col("id").alias("transfer"))
+    names = in_order(sent.select(F.col("src").alias("node")).union(sent.select("dst")).union(seed.select("node")).distinct())
+    start = cut(numbered(seed.select("node"), names, "node").select(
+        "node", utc_instant(since).alias("reached_at"), F.lit(True).alias("is_seed")))
+    moves = cut(numbered(sent.select("src", "dst", "at", "transfer"), names, "src", "dst"))
     busy = BusyKeys.of(moves.groupBy("src").agg(F.count("*").alias("n")), ["src"], EDGES_PER_TASK)
     moves = cut(busy.spread(moves.join(start.select(F.col("node").alias("dst")), "dst", "left_anti")))  # never back
-    first = "struct<at:timestamp,tx_hash:string,log_index:int,from_node:string>"
+    first = "struct<at:timestamp,transfer:long,from_node:long>"
     reached = cut(start.select("node", F.lit(None).cast(first).alias("first")))
     changed = start
     while not changed.isEmpty():
         senders = busy.copied(changed.withColumnRenamed("node", "src"))
         in_time = (F.col("at") > F.col("reached_at")) | (F.col("is_seed") & (F.col("at") == F.col("reached_at")))
         found = moves.join(senders, ["src", "_copy"]).where(in_time).groupBy(F.col("dst").alias("node")).agg(
-            F.min(F.struct("at", "tx_hash", "log_index", F.col("src").alias("from_node"))).alias("new"))
+            F.min(F.struct("at", "transfer", F.col("src").alias("from_node"))).alias("new"))
         merged = cut(reached.join(found, "node", "full").select(
             "node", F.least("first", "new").alias("first"),
             (F.col("new").isNotNull() & (F.col("first").isNull() | (F.col("new") < F.col("first")))).alias("better"),
@@ -44,8 +50,10 @@ def earliest_arrivals(transfers: DataFrame, seed: DataFrame, since) -> DataFrame
         reached = merged.select("node", "first")
         changed = merged.where("better and earlier").select(
             "node", F.col("first.at").alias("reached_at"), F.lit(False).alias("is_seed"))
-    return with_hops(reached.select("node", F.col("first.at").alias("reached_at"), "first.from_node", "first.tx_hash",
-                                    "first.log_index")).withColumn("reached_at", F.coalesce("reached_at", utc_instant(since)))
+    tree = with_hops(reached.select("node", F.col("first.at").alias("reached_at"), "first.from_node", "first.transfer"))
+    found = named(tree.join(sent.select("transfer", "tx_hash", "log_index"), "transfer", "left"), names, "node", "from_node")
+    return found.select("node", F.coalesce("reached_at", utc_instant(since)).alias("reached_at"), "from_node", "tx_hash",
+                        "log_index", "hops")
 
 
 def with_hops(tree: DataFrame) -> DataFrame:

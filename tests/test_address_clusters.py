@@ -78,6 +78,7 @@ def test_no_pairs(spark):
     "address_clusters",
     "address_communities",
     "address_personal_pagerank",
+    "trace_funds_forward",
 ])
 def test_rounds_move_numbers_instead_of_addresses(spark, sf0001, monkeypatch, report):
     steps, cut = [], algorithms.cut
