@@ -489,8 +489,8 @@ def address_components(spark: SparkSession, data_dir: str, state_dir: str | None
 
 def address_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted PageRank of addresses on the sender-to-recipient graph."""
-    e = gedges.directed_edges(_data(spark, data_dir).valid_transfers)
-    return algorithms.pagerank(e).select(F.col("node").alias("address"), "rank")
+    e, names = gedges.with_ids(gedges.directed_edges(_data(spark, data_dir).valid_transfers), "src", "dst")
+    return gedges.named(algorithms.pagerank(e), names, "node").select(F.col("node").alias("address"), "rank")
 
 
 def chain_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

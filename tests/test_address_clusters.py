@@ -79,6 +79,7 @@ def test_no_pairs(spark):
     "address_communities",
     "address_personal_pagerank",
     "trace_funds_forward",
+    "address_pagerank",
 ])
 def test_rounds_move_numbers_instead_of_addresses(spark, sf0001, monkeypatch, report):
     steps, cut = [], algorithms.cut
