@@ -24,7 +24,7 @@ from typing import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -33,7 +33,7 @@ from bridgeflow.sources.files import read_stream_output
 from bridgeflow.functions.text import norm_key
 from bridgeflow.functions.timeparts import MICROS_PER_SECOND, whole_seconds_between
 from bridgeflow.operators.dimensions import resolve_chain
-from bridgeflow.streaming.sinks import read_upserts, run_available, upsert_sink
+from bridgeflow.streaming.sinks import carried_sink, latest_upserts, read_upserts, run_available, upsert_sink
 
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
@@ -218,48 +218,42 @@ def sender_sessions(valid: DataFrame, output: str, checkpoint: str, gap_minutes:
 DEDUP_OUT = T.StructType([
     T.StructField("tx_hash", T.StringType()), T.StructField("log_index", T.IntegerType()),
     T.StructField("status", T.StringType()), T.StructField("ing_us", T.LongType())])
-DEDUP_STATE = T.StructType([T.StructField("last_emitted_us", T.LongType())])
 
 
-def _dedup_updater(window_us: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = state.get[0] if state.exists else None
-        parts = [pdf for pdf in batches]
-        rows = pd.concat(parts).sort_values("ing_us", kind="stable") if parts else pd.DataFrame()
-        emitted = []
-        for rec in rows.itertuples(index=False):
-            if last is None or last < rec.ing_us - window_us:
-                emitted.append((rec.tx_hash, rec.log_index, rec.status, rec.ing_us))
-                last = rec.ing_us
-        wm_ms = state.getCurrentWatermarkMs()
-        if last is not None and (last + window_us) // 1000 + 1 > wm_ms:
-            state.update((int(last),))
-            state.setTimeoutTimestamp(int(last + window_us) // 1000 + 1)
-        elif state.exists:
-            state.remove()
-        if emitted:
-            yield pd.DataFrame(emitted, columns=[f.name for f in DEDUP_OUT.fields])
-    return update
+def _new_deliveries(rows: DataFrame, stored: DataFrame, window_us: int) -> DataFrame:
+    """Rows to emit, given those that earlier micro-batches emitted (``stored``)."""
+    first = rows.agg(F.min("ing_us")).first()[0]
+    if first is None:
+        return rows
+    recent = stored.where(F.col("ing_us") >= first - window_us)
+    both = rows.withColumn("_out", F.lit(False)).unionByName(recent.select(*rows.columns, F.lit(True).alias("_out")))
+    by_key = both.groupBy(*DELIVERY_KEY).agg(
+        F.max(F.when(F.col("_out"), F.col("ing_us"))).alias("_last"),
+        F.sort_array(F.collect_list(F.when(~F.col("_out"), F.struct("ing_us", "status")))).alias("_new"))
+
+    def go_on(done, row):
+        waits = done["last"] >= row["ing_us"] - window_us
+        return F.when(F.coalesce(waits, F.lit(False)), done).otherwise(F.struct(
+            row["ing_us"].alias("last"), F.concat(done["rows"], F.array(row)).alias("rows")))
+
+    none_yet = F.struct(F.col("_last").alias("last"), F.array().cast("array<struct<ing_us:bigint,status:string>>").alias("rows"))
+    return by_key.select(*DELIVERY_KEY, F.explode(F.aggregate("_new", none_yet, go_on)["rows"]).alias("_row")).select(
+        *DELIVERY_KEY, "_row.status", "_row.ing_us")
 
 
 def dedup_deliveries(feed: DataFrame, output: str, checkpoint: str, window: str = "1 day") -> DataFrame:
     """Emit each delivery unless one of the same key was emitted within ``window`` before it.
 
     Exact repeats never come out twice; a status update arriving more than a
-    day after the last emitted delivery comes out again.  State per key is
-    one timestamp, dropped once the watermark (ingested_at - window) passes
-    it by the window.  Output is appended to an exactly-once file sink.
+    day after the last emitted delivery comes out again.  The output itself says
+    what was emitted: a micro-batch reads those of its rows that are at most
+    ``window`` older than its own.  A replayed micro-batch replaces its output.
     """
     spark = feed.sparkSession
     window_us = _interval_us(window)
-    prepared = feed.withWatermark("ingested_at", window).select(
-        "tx_hash", "log_index", "status", "ingested_at", F.unix_micros("ingested_at").alias("ing_us"))
-    out = prepared.groupBy("tx_hash", "log_index").applyInPandasWithState(
-        _dedup_updater(window_us), DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    run_available(out.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
+    rows = feed.select("tx_hash", "log_index", "status", F.unix_micros("ingested_at").alias("ing_us"))
+    sink = carried_sink(output, DEDUP_OUT, lambda batch, stored: _new_deliveries(batch, stored, window_us))
+    run_available(rows.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
     stored = read_stream_output(spark, output, DEDUP_OUT)
     return stored.select("tx_hash", "log_index", "status", F.timestamp_micros("ing_us").alias("ingested_at"))
 

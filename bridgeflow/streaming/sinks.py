@@ -12,6 +12,8 @@ would never emit.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,16 +45,37 @@ def upsert_sink(output_path: str):
     return write
 
 
+def carried_sink(output_path: str, schema: T.StructType, step: Callable[[DataFrame, DataFrame], DataFrame],
+                 last_only: bool = False):
+    """Like ``upsert_sink``, for rules that also need rows which earlier micro-batches stored.
+
+    ``step`` gets the micro-batch and the output of all earlier ones (or of the
+    one before only), with their ``batch_id``, and returns the rows to store.  A
+    replay reads the same earlier output, as later folders do not count.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored = read_stream_output(batch.sparkSession, output_path, T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())]))
+        n = F.col("batch_id")
+        rows = step(batch, stored.where(n == batch_id - 1 if last_only else n < batch_id))
+        rows.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+    return write
+
+
+def latest_upserts(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Of each key the row of the latest micro-batch, tombstones removed."""
+    w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
+    latest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
+    if "_deleted" in latest.columns:
+        latest = latest.where(~F.col("_deleted")).drop("_deleted")
+    return latest
+
+
 def read_upserts(spark: SparkSession, output_path: str, key: list[str], schema: T.StructType | None = None) -> DataFrame:
     """Latest row per key over all stored micro-batches, tombstones removed."""
     df = spark.read.parquet(output_path) if schema is None else read_stream_output(spark, output_path, schema)
     if "batch_id" not in df.columns:  # no batch stored yet
         return df
-    w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    latest = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
-    if "_deleted" in latest.columns:
-        latest = latest.where(~F.col("_deleted")).drop("_deleted")
-    return latest
+    return latest_upserts(df, key)
 
 
 def run_available(query_builder, checkpoint: str, query_name: str | None = None):
