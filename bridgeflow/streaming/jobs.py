@@ -131,13 +131,11 @@ SESSION_OUT = T.StructType([
     T.StructField("sender_key", T.StringType()), T.StructField("session_start_us", T.LongType()),
     T.StructField("last_us", T.LongType()), T.StructField("transfers", T.LongType()),
     T.StructField("_deleted", T.BooleanType())])
-SESSION_STATE = T.StructType([
-    T.StructField("starts", T.ArrayType(T.LongType())), T.StructField("lasts", T.ArrayType(T.LongType())),
-    T.StructField("counts", T.ArrayType(T.LongType()))])
+SESSION_KEY = ["sender_key", "session_start_us"]
 
 
 def _merge_sessions(spans: list[tuple[int, int, int]], gap_us: int) -> list[tuple[int, int, int]]:
-    """Merge (start, last, count) spans whose gap is at most ``gap_us`` (vectorised)."""
+    """The session rule for the (start, last, count) spans of one sender: merge those with gaps of at most ``gap_us``."""
     if not spans:
         return []
     arr = np.asarray(spans, dtype=np.int64)
@@ -151,40 +149,34 @@ def _merge_sessions(spans: list[tuple[int, int, int]], gap_us: int) -> list[tupl
                     np.add.reduceat(counts, heads).tolist()))
 
 
-def _session_updater(gap_us: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sender = key[0]
-        old = []
-        if state.exists:
-            starts, lasts, counts = state.get
-            old = list(zip(starts, lasts, counts))
-        if state.hasTimedOut:
-            keep = [s for s in old if s[1] + gap_us >= state.getCurrentWatermarkMs() * 1000]
-            if keep:
-                state.update((tuple(s[0] for s in keep), tuple(s[1] for s in keep), tuple(s[2] for s in keep)))
-                state.setTimeoutTimestamp(int(min(s[1] for s in keep) + gap_us) // 1000 + 1)
-            else:
-                state.remove()
-            return
-        new_points = []
-        for pdf in batches:
-            t = pdf["t_us"].to_numpy(dtype=np.int64)
-            new_points.extend(zip(t.tolist(), t.tolist(), [1] * len(t)))
-        sessions = _merge_sessions(old + new_points, gap_us)
-        old_by_start = {s[0]: s for s in old}
-        new_starts = {s[0] for s in sessions}
-        rows = [(sender, s[0], s[1], s[2], False) for s in sessions if old_by_start.get(s[0]) != s]
-        rows += [(sender, s[0], s[1], s[2], True) for s in old if s[0] not in new_starts]
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        keep = [s for s in sessions if s[1] + gap_us >= wm_us]
-        if keep:
-            state.update((tuple(s[0] for s in keep), tuple(s[1] for s in keep), tuple(s[2] for s in keep)))
-            state.setTimeoutTimestamp(int(min(s[1] for s in keep) + gap_us) // 1000 + 1)
-        elif state.exists:
-            state.remove()
-        if rows:
-            yield pd.DataFrame(rows, columns=[f.name for f in SESSION_OUT.fields])
-    return update
+def _changed_sessions(points: DataFrame, stored: DataFrame, gap_us: int) -> DataFrame:
+    """Sessions that new ``points`` (sender_key, t_us) begin, extend or merge, and those that are gone by it.
+
+    ``stored`` has the versions of sessions of earlier micro-batches.
+    """
+    # only sessions that end no earlier than a gap before the first new point can change
+    first = points.agg(F.min("t_us")).first()[0]
+    if first is None:
+        return points.sparkSession.createDataFrame([], SESSION_OUT)
+    known = latest_upserts(stored.where(F.col("last_us") >= first - gap_us), SESSION_KEY)
+    spans = points.select("sender_key", F.col("t_us").alias("start"), F.col("t_us").alias("last"), F.lit(1).cast("long").alias("n"),
+                          F.lit(False).alias("old")).unionByName(
+        known.select("sender_key", F.col("session_start_us").alias("start"), F.col("last_us").alias("last"),
+                     F.col("transfers").alias("n"), F.lit(True).alias("old")))
+    by_start = Window.partitionBy("sender_key").orderBy("start", "last")
+    reach = F.max("last").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start") - reach > gap_us, F.lit(True))
+    sessions = spans.withColumn("_begins", begins).withColumn("_session", F.count_if("_begins").over(
+        by_start.rowsBetween(Window.unboundedPreceding, 0))).groupBy("sender_key", "_session").agg(
+        F.min("start").alias("start"), F.max("last").alias("last"), F.sum("n").alias("n"), F.bool_and("old").alias("_same"),
+        F.collect_list(F.when(F.col("old"), F.struct("start", "last", "n"))).alias("_old")).where("not _same")
+    gone = F.filter("_old", lambda s: s["start"] != F.col("start"))
+    rows = F.concat(F.array(F.struct("start", "last", "n", F.lit(False).alias("gone"))),
+                    F.transform(gone, lambda s: F.struct(s["start"].alias("start"), s["last"].alias("last"), s["n"].alias("n"),
+                                                         F.lit(True).alias("gone"))))
+    return sessions.select("sender_key", F.explode(rows).alias("s")).select(
+        "sender_key", F.col("s.start").alias("session_start_us"), F.col("s.last").alias("last_us"), F.col("s.n").alias("transfers"),
+        F.col("s.gone").alias("_deleted"))
 
 
 SESSIONS_SCHEMA = T.StructType([
@@ -197,17 +189,15 @@ def sender_sessions(valid: DataFrame, output: str, checkpoint: str, gap_minutes:
 
     Each session is emitted whenever it changes (and withdrawn when a late row
     merges it into another); the final table holds session_start, session_end
-    (last transfer + gap) and transfers.  Sessions leave the state once the
-    watermark has passed their end.
+    (last transfer + gap) and transfers.  A micro-batch looks back no further
+    than a gap before its earliest transfer, which the watermark bounds.
     """
     spark = valid.sparkSession
     gap_us = gap_minutes * MICROS_PER_MINUTE
-    prepared = valid.select("sender_key", "block_time", F.unix_micros("block_time").alias("t_us"))
-    out = prepared.groupBy("sender_key").applyInPandasWithState(
-        _session_updater(gap_us), SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    run_available(out.writeStream.outputMode("update").foreachBatch(upsert_sink(output)), checkpoint)
-    final = read_upserts(spark, output, ["sender_key", "session_start_us"],
-                         T.StructType(SESSION_OUT.fields[:4]))
+    points = valid.select("sender_key", F.unix_micros("block_time").alias("t_us"))
+    sink = carried_sink(output, SESSION_OUT, lambda batch, stored: _changed_sessions(batch, stored, gap_us))
+    run_available(points.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+    final = read_upserts(spark, output, SESSION_KEY, T.StructType(SESSION_OUT.fields[:4]))
     return final.select(
         "sender_key", F.timestamp_micros("session_start_us").alias("session_start"),
         F.timestamp_micros(F.col("last_us") + F.lit(gap_us)).alias("session_end"), "transfers")

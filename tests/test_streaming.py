@@ -121,6 +121,23 @@ def test_dedup_deliveries_rule(spark, sf0001, transfer_feed, tmp_path):
     assert got_rows == _dedup_brute_force([tuple(r) for r in raw], 86_400_000_000)
 
 
+def test_late_transfers_merge_stored_sessions(spark, tmp_path):
+    """Made-up transfers: those of each later micro-batch fall between and after the sessions stored before."""
+    minute, start = 60_000_000, 1_750_000_000_000_000
+    batches = [[0, 50, 200], [25, 210], [75, 76, 400], [100, 230]]
+    schema = "sender_key string, m long"
+    folder = str(tmp_path / "in")
+    for i, minutes in enumerate(batches):
+        spark.createDataFrame([("s", m) for m in minutes] + [("other", minutes[0])], schema).coalesce(1).write.mode("append").parquet(folder)
+        feed = spark.readStream.schema(schema).parquet(folder).select(
+            "sender_key", F.timestamp_micros(F.col("m") * minute + start).alias("block_time"))
+        got = jobs.sender_sessions(feed, str(tmp_path / "o"), str(tmp_path / "c")).where("sender_key = 's'").select(
+            F.unix_micros("session_start"), F.unix_micros("session_end"), "transfers").collect()
+        points = [(start + m * minute,) * 2 + (1,) for of in batches[:i + 1] for m in of]
+        expected = jobs._merge_sessions(points, 30 * minute)
+        assert sorted(map(tuple, got)) == [(a, b + 30 * minute, n) for a, b, n in expected]
+
+
 def test_message_streams_equal_batch(spark, sf0001, event_feed, duck, tmp_path):
     done = jobs.message_completion(read_feed(spark, event_feed, MESSAGE_EVENTS, 1), str(tmp_path / "m"),
                                    str(tmp_path / "mc"))
