@@ -10,11 +10,12 @@ Where Spark's built-in operators give the wanted semantics they are used
 (windows, watermark deduplication, stream-stream interval joins).  Watermark
 deduplication keeps any row of a micro-batch, so each micro-batch is first
 reduced to the earliest delivery of a key.  Three
-rules have no built-in form and run in ``applyInPandasWithState``:
-exact "suppress re-deliveries within a day of the last emitted one",
-sessions that can still merge when late rows arrive (Spark's session window
-has no update mode), and alerts that fire when the watermark passes a
-per-message deadline.  Their state per key is a handful of values.
+rules have no built-in form: exact "suppress re-deliveries within a day of the
+last emitted one", sessions that can still merge when late rows arrive (Spark's
+session window has no update mode), and alerts that fire when the watermark
+passes a per-message deadline.  They run as joinless queries on each micro-batch
+together with the rows of earlier ones that can still matter, which
+``carried_sink`` reads back from what the stream has stored.
 """
 
 from __future__ import annotations
@@ -22,12 +23,10 @@ from __future__ import annotations
 from typing import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bridgeflow.sources.files import read_stream_output
 from bridgeflow.functions.text import norm_key
@@ -297,54 +296,41 @@ def message_completion(feed: DataFrame, output: str, checkpoint: str, limit: str
         whole_seconds_between("called_at", "executed_at").alias("delay_seconds"))
 
 
-ALERT_OUT = T.StructType([
-    T.StructField("message_id", T.StringType()), T.StructField("called_us", T.LongType()),
-    T.StructField("deadline_us", T.LongType()), T.StructField("last_kind_before_deadline", T.StringType())])
-ALERT_STATE = T.StructType([
-    T.StructField("times", T.ArrayType(T.LongType())), T.StructField("kinds", T.ArrayType(T.StringType()))])
+ALERT_LOG = T.StructType([
+    T.StructField("message_id", T.StringType()),
+    T.StructField("events", T.ArrayType(T.StructType([
+        T.StructField("t", T.LongType()), T.StructField("stage", T.IntegerType()), T.StructField("kind", T.StringType())]))),
+    T.StructField("called_us", T.LongType()), T.StructField("deadline_us", T.LongType()),
+    T.StructField("last_kind_before_deadline", T.StringType()), T.StructField("seen_us", T.LongType()),
+    T.StructField("waiting", T.BooleanType())])
 
 # order of life-cycle stages, to break ties between events at one instant
-_STAGE_RANK = {"called": 0, "gas_paid": 1, "approved": 2, "error": 3, "executed": 4}
-
-
-def _alert_updater(deadline_us: int):
-    def decide(message_id, times, kinds):
-        calls = [t for t, k in zip(times, kinds) if k == "called"]
-        if not calls:
-            return None
-        called = min(calls)
-        deadline = called + deadline_us
-        if any(k == "executed" and t <= deadline for t, k in zip(times, kinds)):
-            return None
-        before = [(t, _STAGE_RANK.get(k, 9), k) for t, k in zip(times, kinds) if t <= deadline]
-        last_kind = max(before)[2]
-        return (message_id, called, deadline, last_kind)
-
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        message_id = key[0]
-        times, kinds = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-        if state.hasTimedOut:
-            alert = decide(message_id, times, kinds)
-            state.remove()
-            if alert:
-                yield pd.DataFrame([alert], columns=[f.name for f in ALERT_OUT.fields])
-            return
-        seen = set(zip(times, kinds))
-        for pdf in batches:
-            for t, k in zip(pdf["t_us"].tolist(), pdf["event_kind"].tolist()):
-                if (int(t), k) not in seen:
-                    seen.add((int(t), k))
-                    times.append(int(t))
-                    kinds.append(k)
-        state.update((times, kinds))
-        calls = [t for t, k in zip(times, kinds) if k == "called"]
-        if calls:
-            # fires once the watermark (milliseconds) reaches the deadline
-            fire_at_ms = (min(calls) + deadline_us + 999) // 1000 - 1
-        else:
-            fire_at_ms = max(times) // 1000
-        state.setTimeoutTimestamp(int(max(fire_at_ms, state.getCurrentWatermarkMs() + 1)))
-    return update
+_STAGES = ["called", "gas_paid", "approved", "error", "executed"]
+
+
+def _alerts_and_waiting(rows: DataFrame, stored: DataFrame, deadline_us: int, delay_us: int) -> DataFrame:
+    """Messages whose alert fires now, and those that still wait for the watermark, with their events.
+
+    ``rows``: new events (message_id, kind, t); ``stored``: what the micro-batch before left waiting.
+    """
+    before, new = stored.agg(F.max("seen_us")).first()[0], rows.agg(F.max("t")).first()[0]
+    if before is None and new is None:
+        return rows.sparkSession.createDataFrame([], ALERT_LOG)
+    seen = max(t for t in (before, new) if t is not None)
+    # as in Spark: that of the micro-batches before, in whole milliseconds
+    watermark = 0 if before is None else (before - delay_us) // 1000 * 1000
+    stage = F.coalesce(*(F.when(F.col("kind") == k, i) for i, k in enumerate(_STAGES)), F.lit(9))
+    events = rows.select("message_id", F.struct("t", stage.alias("stage"), "kind").alias("event")).unionByName(
+        stored.select("message_id", F.explode("events").alias("event")))
+    messages = events.groupBy("message_id").agg(F.collect_set("event").alias("events"), F.max("event.t").alias("_latest"), F.min(
+        F.when(F.col("event.kind") == "called", F.col("event.t"))).alias("called_us")).withColumn(
+        "deadline_us", F.col("called_us") + deadline_us)
+    in_time = F.filter("events", lambda e: e["t"] <= F.col("deadline_us"))
+    late = ~F.exists(in_time, lambda e: e["kind"] == "executed")
+    waiting = F.coalesce(F.col("deadline_us"), F.col("_latest")) > watermark
+    return messages.withColumn("waiting", waiting).where(F.col("waiting") | (F.col("called_us").isNotNull() & late)).select(
+        "message_id", "events", "called_us", "deadline_us", F.array_max(in_time)["kind"].alias("last_kind_before_deadline"),
+        F.lit(seen).alias("seen_us"), "waiting")
 
 
 ALERTS_SCHEMA = T.StructType([
@@ -356,18 +342,17 @@ def stuck_message_alerts(feed: DataFrame, output: str, checkpoint: str, deadline
                          delay: str = "2 days") -> DataFrame:
     """Alert once the watermark passes call + ``deadline`` without an execution by then.
 
-    State per message is its few distinct events; it is dropped when the
-    alert decision is made (or, for messages whose call never came, once
-    the watermark passes their latest event).
+    What waits are the few distinct events of each message, until the alert
+    decision is made (or, for messages whose call never came, until the
+    watermark passes their latest event).
     """
     spark = feed.sparkSession
-    deadline_us = _interval_us(deadline)
-    prepared = _distinct_events(feed, delay).select(
-        "message_id", "event_kind", "event_time", F.unix_micros("event_time").alias("t_us"))
-    out = prepared.groupBy("message_id").applyInPandasWithState(
-        _alert_updater(deadline_us), ALERT_OUT, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    run_available(out.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
-    stored = read_stream_output(spark, output, ALERT_OUT)
+    deadline_us, delay_us = _interval_us(deadline), _interval_us(delay)
+    rows = _distinct_events(feed, delay).select(
+        "message_id", F.col("event_kind").alias("kind"), F.unix_micros("event_time").alias("t"))
+    sink = carried_sink(output, ALERT_LOG, lambda batch, stored: _alerts_and_waiting(
+        batch, stored.where("waiting"), deadline_us, delay_us), last_only=True)
+    run_available(rows.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+    stored = read_stream_output(spark, output, ALERT_LOG).where("not waiting")
     return stored.select("message_id", F.timestamp_micros("called_us").alias("called_at"),
                          F.timestamp_micros("deadline_us").alias("deadline"), "last_kind_before_deadline")
-

@@ -121,6 +121,17 @@ def test_dedup_deliveries_rule(spark, sf0001, transfer_feed, tmp_path):
     assert got_rows == _dedup_brute_force([tuple(r) for r in raw], 86_400_000_000)
 
 
+def test_rules_over_earlier_rows_run_on_whole_batches(spark, sf0001, transfer_feed, event_feed, tmp_path, monkeypatch):
+    """No Python call for each key: they take most of the time once keys are many."""
+    def refuse(*args):
+        raise AssertionError("state by key in Python")
+
+    monkeypatch.setattr("pyspark.sql.GroupedData.applyInPandasWithState", refuse)
+    jobs.dedup_deliveries(read_feed(spark, transfer_feed, TOKEN_TRANSFERS), str(tmp_path / "d"), str(tmp_path / "dc"))
+    jobs.sender_sessions(_valid(spark, sf0001, transfer_feed, None), str(tmp_path / "s"), str(tmp_path / "sc"))
+    jobs.stuck_message_alerts(read_feed(spark, event_feed, MESSAGE_EVENTS), str(tmp_path / "a"), str(tmp_path / "ac"))
+
+
 def test_late_transfers_merge_stored_sessions(spark, tmp_path):
     """Made-up transfers: those of each later micro-batch fall between and after the sessions stored before."""
     minute, start = 60_000_000, 1_750_000_000_000_000
