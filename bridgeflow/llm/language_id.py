@@ -18,6 +18,8 @@ from bridgeflow.llm.common import read_documents
 WINDOW = 64
 HIDDEN = 16
 BLANK = 32
+#: Bounds the memory of a task, whatever the size of its Arrow batches.
+DOCUMENTS_AT_ONCE = 256
 
 
 def windows_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,30 +149,30 @@ def identify(docs: DataFrame, network: ByteGru | None) -> DataFrame:
     """
     def predict(batches):
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            known = [i for i, t in enumerate(texts) if network and t and any(map(str.isalpha, t))]
-            languages, scores = ["und"] * len(texts), [0.0] * len(texts)
-            if known:
-                found = network.document_probabilities([texts[i].encode() for i in known])
-                for i, best, score in zip(known, found.argmax(axis=1).tolist(), found.max(axis=1).tolist()):
-                    languages[i], scores[i] = network.languages[best], min(score, 1.0)
-            yield pa.record_batch([batch["row"], pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                                  ["row", "lang_pred", "score"])
+            for start in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                yield answers(batch["row"].slice(start, DOCUMENTS_AT_ONCE))
 
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    schema = rows.select("row").schema.add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(predict, schema)
+    def answers(rows: pa.StructArray) -> pa.RecordBatch:
+        texts = rows.field("text").to_pylist()
+        known = [i for i, t in enumerate(texts) if network and t and any(map(str.isalpha, t))]
+        languages, scores = ["und"] * len(texts), [0.0] * len(texts)
+        if known:
+            found = network.document_probabilities([texts[i].encode() for i in known])
+            for i, best, score in zip(known, found.argmax(axis=1).tolist(), found.max(axis=1).tolist()):
+                languages[i], scores[i] = network.languages[best], min(score, 1.0)
+        return pa.record_batch([rows, pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "score"])
 
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.mapInArrow(predict, rows.select("row").schema.add("lang_pred", "string").add("score", "double"))
 
-def least_score(docs: DataFrame, network: ByteGru, sample_rows: int = 2_000) -> float:
-    """Lowest score of a right answer on at most ``sample_rows`` labelled documents that are never learned from.
 
-    0 without such documents.
+def least_score(found: DataFrame) -> float:
+    """Lowest score of a right answer on all labelled documents that are never learned from.
+
+    ``found`` is what ``identify`` returned.  0 without such documents.
     """
-    labelled = docs.where(held_out()).where("lang is not null and doc_id is not null")
-    ids = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).distinct()
-    found = identify(labelled.join(F.broadcast(ids), "doc_id", "left_semi"), network)
-    return found.where("lang_pred = row.lang").agg(F.min("score")).first()[0] or 0.0
+    asked = found.select("row.doc_id", "row.lang", "lang_pred", "score").where(held_out())
+    return asked.where("lang_pred = lang").agg(F.min("score")).first()[0] or 0.0
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:

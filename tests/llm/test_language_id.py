@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 from textdata import SCHEMA, documents
 
-from bridgeflow.llm.language_id import ByteGru, held_out, identify, train_on
+from bridgeflow.llm.language_id import ByteGru, held_out, identify, least_score, train_on
 
 
 def test_gradients_equal_finite_differences():
@@ -57,3 +58,10 @@ def test_no_labels_and_empty_table(spark):
     assert train_on(docs) is None
     assert identify(docs, None).first().lang_pred == "und"
     assert identify(docs.limit(0), None).count() == 0
+
+
+def test_least_score_counts_every_held_out_document(spark):
+    found = spark.range(9_000).selectExpr(
+        "named_struct('doc_id', id, 'lang', if(id % 5 = 0, null, 'aa')) as row", "if(id % 7 = 0, 'bb', 'aa') as lang_pred", "1 - id / 10000 as score")
+    right = [i for i in range(9_000) if i % 5 and i % 7 and zlib.crc32(str(i).encode()) % 3 == 1]
+    assert len(right) > 2_000 and least_score(found) == 1 - max(right) / 10_000
