@@ -195,11 +195,18 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, sorted_most: in
             yield pa.record_batch([pa.array(c, pa.int64()) for c in out[:5]] + [pa.array(c, pa.int32()) for c in out[5:]],
                                   ["doc_id", "text_key", "place", "name", "around", "left", "right"])
 
+    def find_names(batches):
+        for batch in batches:
+            texts = (text.as_buffer().to_pybytes() for text in batch["text"])
+            found = [anchors_of(data, length)[1] for data in texts if len(data) >= length]
+            yield pa.record_batch([np.concatenate([np.empty(0, np.int64), *found])], ["name"])
+
     anchors = rows.select(F.col("doc_id").cast("long"), "text_key", "text").mapInArrow(
         find, "doc_id long, text_key long, place long, name long, around long, left int, right int")
-    anchors = stored(spark, anchors, "anchors")
-    # most names occur once; the counts are combined before the shuffle, so a common name is no large task
-    again = anchors.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
+    # Most names occur once.  They are found first, by themselves, so that only the other anchors are stored.
+    # The counts are combined before the shuffle, so a common name is no large task.
+    again = rows.select("text").mapInArrow(find_names, "name long").groupBy("name").agg(
+        F.count("*").alias("n")).where("n > 1").select("name")
     anchors = stored(spark, anchors.join(again, "name"), "repeated-anchors")
     alike = stored(spark, anchors.groupBy("name", "around").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "place", "left", "right")).alias("one")), "alike")
@@ -249,8 +256,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, sorted_most: in
         if held:
             yield spans(held)
 
-    partial = sides(members.where("not large")).repartition("group").sortWithinPartitions("group").mapInArrow(
-        compare, "doc_id long, text_key long, start long, end long")
+    # stored by itself, so the texts shuffled for it are gone before the spans are put together
+    partial = stored(spark, sides(members.where("not large")).repartition("group").sortWithinPartitions("group").mapInArrow(
+        compare, "doc_id long, text_key long, start long, end long"), "compared")
 
     def strings(batches):
         for batch in batches:

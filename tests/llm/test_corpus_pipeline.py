@@ -66,6 +66,15 @@ def test_unlabelled_texts_stay_or_go_by_their_score(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(400), *range(1000, 1020)}
 
 
+def test_languages_are_told_without_a_stored_copy(spark, monkeypatch):
+    def no_copy(*_):
+        raise AssertionError("the documents were stored")
+
+    monkeypatch.setattr(corpus_pipeline, "stored", no_copy)
+    docs = made_up_languages(spark)
+    assert corpus_pipeline.known_language(spark, docs, "").count() == docs.count()
+
+
 def test_cuts_fall_between_characters_and_the_rest_stays(spark):
     rng = random.Random(3)
     passage = "".join(rng.choices("abcdefgh ", k=250))

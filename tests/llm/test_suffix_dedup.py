@@ -96,3 +96,17 @@ def test_sort_orders_and_measures():
     order, common = deep_shallow_sort(strings)
     assert [strings[i] for i in order] == sorted(strings)
     assert common[1:].tolist() == [common_length(a, b) for a, b in zip(sorted(strings), sorted(strings)[1:])]
+
+
+def test_texts_without_common_passages_leave_nothing_stored(spark, monkeypatch):
+    rng, stored, rows = random.Random(8), suffix_dedup.stored, []
+
+    def counted(spark, df, name):
+        out = stored(spark, df, name)
+        rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(suffix_dedup, "stored", counted)
+    texts = ["".join(rng.choices("abcdefgh ", k=2000)) for _ in range(5)]
+    assert result(remove_repeated_passages(documents(spark, texts))) == expected(texts, 200)
+    assert rows and not any(rows)
