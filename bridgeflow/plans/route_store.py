@@ -2,15 +2,16 @@
 
 Valued transfers and contract calls are stored by UTC day.  An update looks at
 the transfers and messages that new deliveries mention, works out their present
-state from all deliveries, and rewrites the days on which they were or are.  A
+state from all deliveries, adds it, and rewrites the days on which they were.  A
 price that came late or was corrected also rewrites the days that it values.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +34,8 @@ CALLS = T.StructType([
 PRICES = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("observed_at", T.TimestampType()),
     T.StructField("price_usd", T.DoubleType()), T.StructField("day", T.DateType())])
+#: Numbers of keys that every task may be given: 16 MB.
+MOST_NUMBERS = 2_000_000
 #: Files of the raw feeds that were read, filed under the day of their last change.
 INPUTS = T.StructType([T.StructField("file", T.StringType()), T.StructField("day", T.DateType())])
 
@@ -64,33 +67,56 @@ def revalued_days(old: DataFrame, new: DataFrame) -> tuple[set, DataFrame]:
     return days_of(by_day.where("changed is not null")), spans
 
 
+def number_of(*key: str) -> Column:
+    """A number for each key, much shorter than the key itself; null if a part of it is.
+
+    Keys that share a number are brought up to date together, so this changes no result.
+    """
+    return F.when(reduce(and_, (F.col(c).isNotNull() for c in key)), F.xxhash64(*key)).alias("number")
+
+
+def touched(rows: DataFrame, numbers: DataFrame, key: list[str], how: str = "left_semi") -> DataFrame:
+    """The rows whose key is (or with ``left_anti`` is not) among the numbers."""
+    return rows.withColumn("number", number_of(*key)).join(checked_broadcast(numbers, MOST_NUMBERS), "number", how).drop("number")
+
+
+def replaced(stored: DataFrame, numbers: DataFrame, key: list[str]) -> DataFrame:
+    """``number, day`` of the stored rows that new deliveries mention."""
+    return cut(stored.select(number_of(*key), "day").join(checked_broadcast(numbers, MOST_NUMBERS), "number", "left_semi"))
+
+
 def update(data: TransferData, store: VersionedStore, new_transfers: DataFrame, new_events: DataFrame,
            inputs: DataFrame | None = None) -> int:
     """Bring the store up to date with new deliveries, which ``data`` holds along with all earlier ones.
 
-    Returns the version written.  One update may run at a time.
+    Days that lose rows or take other prices are written anew; on other days the
+    new rows are added.  Returns the version written.  One update may run at a time.
     """
-    keys = cut(new_transfers.select(*TRANSFER_KEY).distinct())
-    deliveries = data.raw_transfers.join(checked_broadcast(keys), TRANSFER_KEY, "left_semi")
-    fresh = cut(curated.valid_transfers(curated.resolve_transfers(
-        curated.current_transfers(deliveries), data.aliases, data.tokens)).withColumnRenamed("block_day", "day"))
+    keys = cut(new_transfers.select(number_of(*TRANSFER_KEY)).distinct())
+    fresh = curated.valid_transfers(curated.resolve_transfers(
+        curated.current_transfers(touched(data.raw_transfers, keys, TRANSFER_KEY)), data.aliases, data.tokens)).withColumnRenamed(
+        "block_day", "day")
     prices = data.clean_prices.select("symbol", "observed_at", "price_usd", utc_day("observed_at").alias("day"))
     price_days, spans = revalued_days(store.read("prices"), prices)
 
     stored = store.read("transfers")
-    revalued = stored.select("day").distinct().join(
+    revalued = days_of(stored.select("day").distinct().join(
         F.broadcast(spans.withColumnRenamed("day", "start")),  # a row for each token and day at most
-        (F.col("day") >= F.col("start")) & (F.col("until").isNull() | (F.col("day") <= F.col("until"))), "left_semi")
-    days = days_of(stored.join(checked_broadcast(keys), TRANSFER_KEY, "left_semi"), fresh, revalued)
-    kept = store.read("transfers", days).drop("price_usd", "usd_value").join(checked_broadcast(keys), TRANSFER_KEY, "left_anti")
-    transfers = pricing.value_transfers(kept.unionByName(fresh), data.clean_prices, data.price_bucket_seconds)
-
-    ids = cut(new_events.select("message_id").distinct())
-    events = data.raw_events.join(checked_broadcast(ids), "message_id", "left_semi")
-    new_calls = cut(messages.first_execution(messages.kept_events(events, data.aliases)).withColumn("day", utc_day("called_at")))
-    call_days = days_of(store.read("calls").join(checked_broadcast(ids), "message_id", "left_semi"), new_calls)
-    calls = store.read("calls", call_days).join(checked_broadcast(ids), "message_id", "left_anti").unionByName(
-        new_calls.select(*CALLS.fieldNames()))
+        (F.col("day") >= F.col("start")) & (F.col("until").isNull() | (F.col("day") <= F.col("until"))), "left_semi"))
+    old = replaced(stored, keys, TRANSFER_KEY)
+    days = days_of(old) | revalued
+    gone = old.select("number").distinct()
+    to_value = touched(store.read("transfers", revalued), gone, TRANSFER_KEY, "left_anti").drop("price_usd", "usd_value")
+    transfers = pricing.value_transfers(to_value.unionByName(fresh), data.clean_prices, data.price_bucket_seconds).select(
+        *TRANSFERS.fieldNames()).unionByName(touched(store.read("transfers", days - revalued), gone, TRANSFER_KEY, "left_anti"))
+
+    ids = cut(new_events.select(number_of("message_id")).distinct())
+    new_calls = messages.first_execution(messages.kept_events(touched(data.raw_events, ids, ["message_id"]), data.aliases)).withColumn(
+        "day", utc_day("called_at")).select(*CALLS.fieldNames())
+    old_calls = replaced(store.read("calls"), ids, ["message_id"])
+    call_days = days_of(old_calls)
+    calls = touched(store.read("calls", call_days), old_calls.select("number").distinct(), ["message_id"], "left_anti").unionByName(
+        new_calls)
 
     changes = {"transfers": (days, transfers), "calls": (call_days, calls),
                "prices": (price_days, prices.where(F.col("day").isin(price_days)) if price_days else prices.limit(0))}
@@ -111,7 +137,7 @@ def update_from_files(data: TransferData, store: VersionedStore) -> int:
     names = checked_broadcast(unread.select("name"))  # file names as Spark writes them are unique
 
     def new_rows(feed: DataFrame) -> DataFrame:
-        return feed.join(names, F.col("_metadata.file_name") == F.col("name"), "left_semi")
+        return feed.select("*", F.col("_metadata.file_name").alias("name")).join(names, "name", "left_semi").drop("name")
 
     return update(data, store, new_rows(data.raw_transfers), new_rows(data.raw_events), unread.select("file", "day"))
 

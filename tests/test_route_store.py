@@ -89,3 +89,13 @@ def test_only_days_of_the_period_are_read(stored):
     _, store = stored
     files = store.read("transfers", {ts(9).date()}).select(F.input_file_name().alias("f")).distinct().collect()
     assert files and all("day=2025-01-09" in r.f for r in files)
+
+
+def test_new_rows_are_added_without_rewriting_their_day(spark, stored):
+    folder, store = stored
+    before = store.files()[1]
+    add(spark, folder, "token_transfers", [move("g", 2, 20)])
+    route_store.update_from_files(TransferData(spark, folder), store)
+    after = store.files()[1]
+    assert all(set(folders) <= set(after[key]) for key, folders in before.items())
+    assert {r.tx_hash for r in store.read("transfers").where(F.dayofmonth("day") == 2).collect()} == {"a", "g"}
