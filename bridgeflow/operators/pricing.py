@@ -11,12 +11,14 @@ unbucketed as-of join exactly.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgeflow.operators.dimensions import checked_broadcast
 from bridgeflow.functions.text import norm_symbol
-from bridgeflow.functions.timeparts import MICROS_PER_SECOND, whole_seconds_between
+from bridgeflow.functions.timeparts import MICROS_PER_SECOND, utc_day, whole_seconds_between
 
 DEFAULT_BUCKET_SECONDS = 6 * 3600
 MIN_BUCKET_SECONDS = 60
@@ -24,6 +26,9 @@ MIN_BUCKET_SECONDS = 60
 TARGET_ROWS_PER_BUCKET = 1_000_000
 # share of all rows a single token is assumed to carry at worst
 HOT_KEY_SHARE = 1 / 3
+SECONDS_PER_DAY = 24 * 3600
+# rows of all tokens that one task should value and store at most
+TARGET_ROWS_PER_DAY_PART = 500_000
 
 
 def choose_bucket_seconds(rows: int, span_seconds: float) -> int:
@@ -46,6 +51,13 @@ def bucket_seconds_for(transfers: DataFrame) -> int:
     return choose_bucket_seconds(int(row["n"] or 0), float(row["us"] or 0) / 1e6)
 
 
+def day_part_seconds(transfers: DataFrame) -> int:
+    """A whole day, or an equal part of it, in which ``transfers`` has no more rows than one task should value and store."""
+    busiest = transfers.groupBy(utc_day("block_time").alias("day")).count().agg(F.max("count")).first()[0] or 1
+    halvings = math.ceil(math.log2(max(1.0, busiest / TARGET_ROWS_PER_DAY_PART)))
+    return max(MIN_BUCKET_SECONDS, SECONDS_PER_DAY >> halvings)
+
+
 def clean_prices(raw_prices: DataFrame, tokens: DataFrame) -> DataFrame:
     """One usable price per (symbol, observed_at).
 
@@ -70,7 +82,7 @@ def _bucket(ts_col: str, bucket_seconds: int):
 
 def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: str, right_time: str,
               values: list[str], bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-              prefix: str = "") -> DataFrame:
+              prefix: str = "", keep_times_together: bool = False) -> DataFrame:
     """Left as-of join: each left row gets the right row with the same ``by``
     and the greatest ``right_time <= left_time`` (nulls when none).
 
@@ -83,7 +95,8 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: str, right_
     side alone (one per key and bucket between two right buckets), so the
     left side is read and shuffled exactly once.  Left rows after a key's
     last right bucket take that key's latest right row from a one-row-per-key
-    table.
+    table.  With ``keep_times_together`` one task has all keys of a time bucket,
+    so that the result can be stored by time without being shuffled again.
     """
     match_fields = [right_time, *values]
     match = F.struct(*[F.col(c) for c in match_fields])
@@ -110,7 +123,8 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: str, right_
     # carry rows (null time) sort first; right rows before left rows at one instant (<=)
     w = (Window.partitionBy("_k", "_b").orderBy(F.col("_t").asc_nulls_first(), "_side")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    hits = (lrows.unionByName(rrows, allowMissingColumns=True).unionByName(carry, allowMissingColumns=True)
+    rows = lrows.unionByName(rrows, allowMissingColumns=True).unionByName(carry, allowMissingColumns=True)
+    hits = ((rows.repartition("_b") if keep_times_together else rows)
             .withColumn("_hit", F.last("_m", ignorenulls=True).over(w))
             .where(F.col("_side") == 1))
     tail = per_bucket.groupBy(F.col("_k").alias("_tk")).agg(
@@ -122,7 +136,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: str, right_
 
 
 def value_transfers(valid: DataFrame, prices: DataFrame,
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS, keep_times_together: bool = False) -> DataFrame:
     """Valid transfers with price_usd, usd_value and price_age_seconds.
 
     The price is the clean price of the transfer's token with the greatest
@@ -131,7 +145,7 @@ def value_transfers(valid: DataFrame, prices: DataFrame,
     """
     p = prices.select("symbol", F.col("observed_at").alias("price_observed_at"), "price_usd")
     out = asof_join(valid, p, "symbol", "block_time", "price_observed_at", ["price_usd"],
-                    bucket_seconds=bucket_seconds)
+                    bucket_seconds=bucket_seconds, keep_times_together=keep_times_together)
     return out.select(
         "*",
         (F.col("amount") * F.col("price_usd")).alias("usd_value"),

@@ -20,7 +20,7 @@ from bridgeflow.graph.algorithms import cut
 from bridgeflow.operators import curated, messages, pricing
 from bridgeflow.operators.curated import TRANSFER_KEY
 from bridgeflow.operators.dimensions import checked_broadcast
-from bridgeflow.plans.versions import VersionedStore
+from bridgeflow.plans.versions import VersionedStore, by_day
 from bridgeflow.sources.files import table_path
 from bridgeflow.tables import TransferData
 
@@ -76,8 +76,16 @@ def number_of(*key: str) -> Column:
 
 
 def touched(rows: DataFrame, numbers: DataFrame, key: list[str], how: str = "left_semi") -> DataFrame:
-    """The rows whose key is (or with ``left_anti`` is not) among the numbers."""
-    return rows.withColumn("number", number_of(*key)).join(checked_broadcast(numbers, MOST_NUMBERS), "number", how).drop("number")
+    """The rows whose key is (or with ``left_anti`` is not) among the numbers, with their ``number``."""
+    return rows.withColumn("number", number_of(*key)).join(checked_broadcast(numbers, MOST_NUMBERS), "number", how)
+
+
+def current_transfers(deliveries: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The latest delivery of every transfer among the numbers.
+
+    Grouped by number first: where the lookup had to shuffle the deliveries, they stay where they are.
+    """
+    return curated.latest_per_key(touched(deliveries, numbers, TRANSFER_KEY), ["number", *TRANSFER_KEY], "ingested_at")
 
 
 def replaced(stored: DataFrame, numbers: DataFrame, key: list[str]) -> DataFrame:
@@ -94,8 +102,7 @@ def update(data: TransferData, store: VersionedStore, new_transfers: DataFrame,
     """
     keys = cut(new_transfers.select(number_of(*TRANSFER_KEY)).distinct())
     fresh = curated.valid_transfers(curated.resolve_transfers(
-        curated.current_transfers(touched(data.raw_transfers, keys, TRANSFER_KEY)), data.aliases, data.tokens)).withColumnRenamed(
-        "block_day", "day")
+        current_transfers(data.raw_transfers, keys), data.aliases, data.tokens)).withColumnRenamed("block_day", "day")
     prices = data.clean_prices.select("symbol", "observed_at", "price_usd", utc_day("observed_at").alias("day"))
     price_days, spans = revalued_days(store.read("prices"), prices)
 
@@ -106,23 +113,25 @@ def update(data: TransferData, store: VersionedStore, new_transfers: DataFrame,
     old = replaced(stored, keys, TRANSFER_KEY)
     days = days_of(old) | revalued
     gone = old.select("number").distinct()
-    to_value = touched(store.read("transfers", revalued), gone, TRANSFER_KEY, "left_anti").drop("price_usd", "usd_value")
-    transfers = pricing.value_transfers(to_value.unionByName(fresh), data.clean_prices, data.price_bucket_seconds).select(
-        *TRANSFERS.fieldNames()).unionByName(touched(store.read("transfers", days - revalued), gone, TRANSFER_KEY, "left_anti"))
+    to_value = touched(store.read("transfers", revalued), gone, TRANSFER_KEY, "left_anti").drop("number", "price_usd", "usd_value")
+    valued = pricing.value_transfers(to_value.unionByName(fresh), data.clean_prices, pricing.day_part_seconds(data.raw_transfers),
+                                     keep_times_together=True)
+    kept = touched(store.read("transfers", days - revalued), gone, TRANSFER_KEY, "left_anti")
+    transfers = valued.select(*TRANSFERS.fieldNames()).unionByName(by_day(kept.select(*TRANSFERS.fieldNames())))
 
     ids = cut(new_events.select(number_of("message_id")).distinct())
     new_calls = messages.first_execution(messages.kept_events(touched(data.raw_events, ids, ["message_id"]), data.aliases)).withColumn(
         "day", utc_day("called_at")).select(*CALLS.fieldNames())
     old_calls = replaced(store.read("calls"), ids, ["message_id"])
     call_days = days_of(old_calls)
-    calls = touched(store.read("calls", call_days), old_calls.select("number").distinct(), ["message_id"], "left_anti").unionByName(
-        new_calls)
+    calls = touched(store.read("calls", call_days), old_calls.select("number").distinct(), ["message_id"], "left_anti").drop(
+        "number").unionByName(new_calls)
 
     changes = {"transfers": (days, transfers), "calls": (call_days, calls),
                "prices": (price_days, prices.where(F.col("day").isin(price_days)) if price_days else prices.limit(0))}
     if inputs is not None:
         changes["inputs"] = (set(), inputs)
-    return store.commit(changes)
+    return store.commit(changes, arranged=("transfers",))
 
 
 def update_from_files(data: TransferData, store: VersionedStore) -> int:

@@ -24,6 +24,11 @@ MANIFEST = T.StructType([
     T.StructField("folder", T.StringType())])
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """The same rows, those of a day in one task or a few, so that each day is stored in few files."""
+    return rows.hint("rebalance", "day")
+
+
 class VersionedStore:
     """Tables below ``path``, each with a ``day`` column, that switch to a new version together."""
 
@@ -54,13 +59,17 @@ class VersionedStore:
         current = reduce(or_, ((F.col("update") == folder) & F.col("day").isin(of) for folder, of in wanted.items()))
         return stored.where(current).select(*self.schemas[table].fieldNames())
 
-    def commit(self, changes: dict[str, tuple[set[dt.date], DataFrame]]) -> int:
-        """Replace the given days of each table by new rows; rows of other days are added to theirs."""
+    def commit(self, changes: dict[str, tuple[set[dt.date], DataFrame]], arranged: tuple[str, ...] = ()) -> int:
+        """Replace the given days of each table by new rows; rows of other days are added to theirs.
+
+        The new rows of tables named in ``arranged`` lie together by day already.
+        """
         version, folders = self.files()
         for table, (days, rows) in changes.items():
             folder = f"{table}-{version + 1}-{uuid.uuid4().hex[:8]}"
             path = f"{self.path}/data/update={folder}"
-            rows.select(*self.schemas[table].fieldNames()).hint("rebalance", "day").write.partitionBy("day").parquet(path)
+            rows = rows.select(*self.schemas[table].fieldNames())
+            (rows if table in arranged else by_day(rows)).write.partitionBy("day").parquet(path)
             written = read_stream_output(self.spark, path, self.schemas[table]).select("day").distinct().collect()
             for day in days:
                 folders.pop((table, day), None)

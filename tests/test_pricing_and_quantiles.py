@@ -51,6 +51,37 @@ def test_asof_join_matches_brute_force(spark, bucket_seconds):
         assert got[i] == want, (i, s, o)
 
 
+def test_asof_join_can_keep_the_rows_of_a_day_in_one_task(spark):
+    day = 86400
+    moved = _frame(spark, [(i, f"S{i % 5}", EPOCH + dt.timedelta(hours=i)) for i in range(240)], "id long, symbol string, t timestamp")
+    prices = _frame(spark, [(f"S{i}", EPOCH + dt.timedelta(days=i), float(i)) for i in range(5)],
+                    "symbol string, observed_at timestamp, price double")
+    apart = asof_join(moved, prices, "symbol", "t", "observed_at", ["price"], bucket_seconds=day)
+    together = asof_join(moved, prices, "symbol", "t", "observed_at", ["price"], bucket_seconds=day, keep_times_together=True)
+    assert sorted(together.collect()) == sorted(apart.collect())
+
+    def tasks_per_day(df):
+        return {r.day: len(set(r.tasks)) for r in df.select(F.to_date("t").alias("day"), F.spark_partition_id().alias("task")).groupBy(
+            "day").agg(F.collect_list("task").alias("tasks")).collect()}
+
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        assert set(tasks_per_day(together).values()) == {1}
+        assert max(tasks_per_day(apart).values()) > 1
+    finally:
+        spark.conf.set(coalesce, before)
+
+
+def test_busy_days_are_stored_in_parts(spark, monkeypatch):
+    from bridgeflow.operators import pricing
+    moved = spark.range(90).select((F.lit(EPOCH) + F.make_interval(days=F.when(F.col("id") < 80, 0).otherwise(1))).alias("block_time"))
+    assert pricing.day_part_seconds(moved) == pricing.day_part_seconds(moved.limit(0)) == 86400
+    monkeypatch.setattr(pricing, "TARGET_ROWS_PER_DAY_PART", 20)
+    assert pricing.day_part_seconds(moved) == 86400 // 4
+
+
 def test_clean_prices_rules(spark):
     t0 = EPOCH
     raw = _frame(spark, [

@@ -99,3 +99,32 @@ def test_new_rows_are_added_without_rewriting_their_day(spark, stored):
     after = store.files()[1]
     assert all(set(folders) <= set(after[key]) for key, folders in before.items())
     assert {r.tx_hash for r in store.read("transfers").where(F.dayofmonth("day") == 2).collect()} == {"a", "g"}
+
+
+@pytest.fixture()
+def many_changes(spark, monkeypatch):
+    """More changed transfers than every task may be given, as in a large delivery."""
+    monkeypatch.setattr(route_store, "MOST_NUMBERS", 0)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    yield
+    spark.conf.set(limit, before)
+
+
+def test_many_changes_equal_a_rebuild(spark, scratch, stored, many_changes):
+    folder, store = stored
+    add(spark, folder, "token_transfers", [move("a", 6, 7), move("b", 3, 7, src="nowhere"), move("d", 9, 8, status="refunded"),
+                                           move("e", 4, 1)])
+    route_store.update_from_files(TransferData(spark, folder), store)
+    assert rows_of(route_store.route_report(store, *PERIOD)) == rebuilt(spark, folder, scratch, "many")
+    assert {r.tx_hash: r.day.day for r in store.read("transfers").collect()} == {"a": 6, "c": 9, "d": 9, "e": 4}
+
+
+def test_many_changes_are_shuffled_once_to_find_the_latest_deliveries(spark, stored, many_changes):
+    deliveries = TransferData(spark, stored[0]).raw_transfers
+    numbers = deliveries.select(route_store.number_of(*route_store.TRANSFER_KEY))
+    found = route_store.current_transfers(deliveries, numbers)
+    assert {r.tx_hash for r in found.collect()} == {"a", "b", "c", "d"}
+    plan = route_store.current_transfers(deliveries, numbers)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2, plan  # the deliveries and the numbers
